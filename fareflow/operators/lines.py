@@ -31,19 +31,18 @@ LONG_TRIP_MIN_SECONDS = 1200
 def parse_trip_lines(lines: DataFrame) -> DataFrame:
     """Type every line and classify it.
 
-    Returns ``line_id, file_name, line_no, n_fields, vendor_id, pickup, dropoff,
-    passenger_count, rate_code, reason`` with one row per input line. ``reason`` is
+    Returns ``line_id, file_name, line_no, text, n_fields, vendor_id, pickup,
+    dropoff, passenger_count, rate_code, reason`` with one row per input line;
+    ``text`` is the line less one trailing carriage return. ``reason`` is
     null for a valid trip. ``passenger_count`` is null when field 3 is missing or
     not an integer, and ``rate_code`` is the raw text of field 5, or null when the
     line has fewer than six fields.
     """
-    parts = lines.select(
-        "line_id", "file_name", "line_no",
-        split_fields(strip_one_cr(F.col("line"))).alias("_fields"),
-    )
+    texts = lines.select("line_id", "file_name", "line_no", strip_one_cr(F.col("line")).alias("text"))
+    parts = texts.withColumn("_fields", split_fields(F.col("text")))
     fields = F.col("_fields")
     typed = parts.select(
-        "line_id", "file_name", "line_no",
+        "line_id", "file_name", "line_no", "text",
         F.size(fields).alias("n_fields"),
         strict_long(field(fields, 0)).alias("vendor_id"),
         strict_time(field(fields, 1)).alias("pickup"),

@@ -49,18 +49,18 @@ _USABLE = "vendor_id IS NOT NULL AND pickup IS NOT NULL AND dropoff IS NOT NULL"
 _AIRPORT = f"{_USABLE} AND rate_code = '2' AND passenger_count >= 2"
 
 
-def _airport_records_sql(table: str) -> str:
+def _airport_records_sql(table: str, ctes: str = "") -> str:
     return f"""
-WITH counted AS (SELECT *, {ny_epoch_sql('pickup')} AS event_s FROM {table} WHERE {_AIRPORT})
+WITH {ctes}counted AS (SELECT *, {ny_epoch_sql('pickup')} AS event_s FROM {table} WHERE {_AIRPORT})
 SELECT vendor_id, arg_min(pickup, record_id) AS first_pickup, arg_max(dropoff, record_id) AS last_dropoff,
        CAST(sum(passenger_count) AS BIGINT) AS passengers
 FROM counted GROUP BY vendor_id, event_s // 3600
 """
 
 
-def _large_records_sql(table: str) -> str:
+def _large_records_sql(table: str, ctes: str = "") -> str:
     return f"""
-WITH kept AS (
+WITH {ctes}kept AS (
   SELECT *, {ny_epoch_sql('pickup')} AS event_s FROM {table}
   WHERE {_USABLE} AND date_diff('second', pickup, dropoff) >= 1200
 )
@@ -85,8 +85,8 @@ SELECT * EXCLUDE (_rank) FROM (
 WHERE _rank = 1
 """
 
-AIRPORT_ALARMS_DEDUP_SQL = f"WITH deduped AS ({FIRST_COPIES_SQL}) {_airport_records_sql('deduped')}"
-LARGE_TRIPS_DEDUP_SQL = f"WITH deduped AS ({FIRST_COPIES_SQL}) {_large_records_sql('deduped')}"
+AIRPORT_ALARMS_DEDUP_SQL = _airport_records_sql("deduped", f"deduped AS ({FIRST_COPIES_SQL}), ")
+LARGE_TRIPS_DEDUP_SQL = _large_records_sql("deduped", f"deduped AS ({FIRST_COPIES_SQL}), ")
 
 AIRPORT_ALARMS_ALL_WINDOWS_SQL = f"""
 WITH counted AS (SELECT *, {ny_epoch_sql('pickup')} AS event_s FROM trip_records WHERE {_AIRPORT})

@@ -75,10 +75,14 @@ def _normal(value):
         if value is pd.NaT:
             return None
         return value.tz_convert("UTC").tz_localize(None) if value.tzinfo else value
-    if isinstance(value, float):
-        return round(value, 6)
+    if hasattr(value, "asDict"):
+        return tuple(_normal(v) for v in value.asDict().values())
+    if isinstance(value, dict):
+        return tuple(_normal(v) for v in value.values())
     if hasattr(value, "item"):
-        return value.item()
+        value = value.item()
+    if isinstance(value, float):
+        return int(value) if value.is_integer() else round(value, 6)
     return value
 
 
