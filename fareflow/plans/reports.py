@@ -70,20 +70,29 @@ def large_trips_from_trips(trips: DataFrame, order_col: str, min_duration_s: int
     return long_trip_report(window_summary(kept, window_s, order_col, with_passengers=False), min_trips)
 
 
-def airport_alarms(lines: DataFrame, rate_code: str = AIRPORT_RATE_CODE,
-                   min_passengers: int = AIRPORT_MIN_PASSENGERS, window_s: int = ONE_HOUR_S,
-                   zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Airport report over raw trip lines, first and last by ``line_id``."""
-    counted = valid_lines(parse_trip_lines(lines)).where(airport_line_predicate(rate_code, min_passengers))
+def airport_alarms_from_parsed(parsed: DataFrame, rate_code: str = AIRPORT_RATE_CODE,
+                               min_passengers: int = AIRPORT_MIN_PASSENGERS, window_s: int = ONE_HOUR_S,
+                               zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Airport report over parsed lines (see ``parse_trip_lines``), first and last by ``line_id``."""
+    counted = valid_lines(parsed).where(airport_line_predicate(rate_code, min_passengers))
     return airport_alarms_from_trips(counted, "line_id", window_s, zone)
 
 
-def large_trips(lines: DataFrame, min_duration_s: int = LONG_TRIP_MIN_SECONDS,
-                min_trips: int = LONG_TRIP_MIN_TRIPS, window_s: int = THREE_HOURS_S,
-                zone: str = DEFAULT_ZONE) -> DataFrame:
+def large_trips_from_parsed(parsed: DataFrame, min_duration_s: int = LONG_TRIP_MIN_SECONDS,
+                            min_trips: int = LONG_TRIP_MIN_TRIPS, window_s: int = THREE_HOURS_S,
+                            zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Long-trip report over parsed lines, first and last by ``line_id``."""
+    return large_trips_from_trips(valid_lines(parsed), "line_id", min_duration_s, min_trips, window_s, zone)
+
+
+def airport_alarms(lines: DataFrame, **options) -> DataFrame:
+    """Airport report over raw trip lines, first and last by ``line_id``."""
+    return airport_alarms_from_parsed(parse_trip_lines(lines), **options)
+
+
+def large_trips(lines: DataFrame, **options) -> DataFrame:
     """Long-trip report over raw trip lines, first and last by ``line_id``."""
-    valid = valid_lines(parse_trip_lines(lines))
-    return large_trips_from_trips(valid, "line_id", min_duration_s, min_trips, window_s, zone)
+    return large_trips_from_parsed(parse_trip_lines(lines), **options)
 
 
 def airport_alarms_records(records: DataFrame, rate_code: str = AIRPORT_RATE_CODE,

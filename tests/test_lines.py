@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_as_sql
+from compare import assert_same_as_sql
 
 from fareflow.operators import lines as L
 from fareflow.operators import lines_sql as LS

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
-from conftest import assert_same_as_sql, duck_for
+from compare import assert_same_as_sql, duck_for
 from pyspark.sql import functions as F
 
 from fareflow.operators import approx as A
