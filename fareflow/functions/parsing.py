@@ -32,9 +32,12 @@ def strip_one_cr(text: Column) -> Column:
     return F.when(text.endswith("\r"), text.substr(F.lit(1), F.length(text) - 1)).otherwise(text)
 
 
-def split_fields(text: Column) -> Column:
-    """Split at every comma, keeping empty fields, including trailing ones."""
-    return F.split(text, ",", -1)
+def split_fields(text: Column, limit: int = -1) -> Column:
+    """Split at every comma, keeping empty fields, including trailing ones.
+
+    With a positive ``limit`` the last piece holds the rest of the line unsplit.
+    """
+    return F.split(text, ",", limit)
 
 
 def field(fields: Column, index: int) -> Column:

@@ -22,33 +22,46 @@ from fareflow.functions.timing import DEFAULT_ZONE, clock_duration_seconds, even
 # Quarantine reasons, in the order the checks run.
 REJECT_REASONS = ("too_few_fields", "bad_vendor", "bad_pickup", "bad_dropoff")
 
+# Fields 0 to 5 are read; a seventh piece holds the rest of the line.
+MAX_FIELDS = 7
+
 # Default thresholds of the two reports.
 AIRPORT_RATE_CODE = "2"
 AIRPORT_MIN_PASSENGERS = 2
 LONG_TRIP_MIN_SECONDS = 1200
 
 
-def parse_trip_lines(lines: DataFrame) -> DataFrame:
+def parse_trip_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Type every line and classify it.
 
     Returns ``line_id, file_name, line_no, text, n_fields, vendor_id, pickup,
-    dropoff, passenger_count, rate_code, reason`` with one row per input line;
-    ``text`` is the line less one trailing carriage return. ``reason`` is
-    null for a valid trip. ``passenger_count`` is null when field 3 is missing or
-    not an integer, and ``rate_code`` is the raw text of field 5, or null when the
-    line has fewer than six fields.
+    dropoff, passenger_count, rate_code, reason`` with one row per input line.
+    ``text`` is the line less one trailing carriage return. ``reason`` is null for
+    a valid trip. ``passenger_count`` is null when field 3 is missing or not an
+    integer. ``rate_code`` is the raw text of field 5, or null when the line has
+    fewer than six fields. ``n_fields`` counts fields up to 7, which is all the
+    checks need, so a long trailing remark is never split into pieces.
+
+    The split and typed fields come out of one-row generators. Catalyst does not
+    push filters through a generator, so each line is split and each field typed
+    exactly once, however many later predicates refer to them. Without this, a
+    pushed-down filter would repeat the split for every reference. Columns named
+    in ``keep`` are carried through unchanged.
     """
-    texts = lines.select("line_id", "file_name", "line_no", strip_one_cr(F.col("line")).alias("text"))
-    parts = texts.withColumn("_fields", split_fields(F.col("text")))
+    carried = ["line_id", "file_name", "line_no", *keep]
+    texts = lines.select(*carried, strip_one_cr(F.col("line")).alias("text"))
+    split = texts.select("*", F.explode(F.array(split_fields(F.col("text"), MAX_FIELDS))).alias("_fields"))
     fields = F.col("_fields")
-    typed = parts.select(
-        "line_id", "file_name", "line_no", "text",
-        F.size(fields).alias("n_fields"),
-        strict_long(field(fields, 0)).alias("vendor_id"),
-        strict_time(field(fields, 1)).alias("pickup"),
-        strict_time(field(fields, 2)).alias("dropoff"),
-        strict_long(field(fields, 3)).alias("passenger_count"),
-        field(fields, 5).alias("rate_code"),
+    typed = split.select(
+        *carried, "text",
+        F.inline(F.array(F.struct(
+            F.size(fields).alias("n_fields"),
+            strict_long(field(fields, 0)).alias("vendor_id"),
+            strict_time(field(fields, 1)).alias("pickup"),
+            strict_time(field(fields, 2)).alias("dropoff"),
+            strict_long(field(fields, 3)).alias("passenger_count"),
+            field(fields, 5).alias("rate_code"),
+        ))),
     )
     return typed.withColumn("reason", reject_reason())
 

@@ -49,3 +49,14 @@ def write_report_csv(report: DataFrame, path: str, single_file: bool = True,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
+
+
+def read_report_csv(spark, path: str, schema: T.StructType):
+    """Read a headerless report CSV back with ``schema``.
+
+    Values are read as text and converted with casts, so zoneless times come
+    back exactly as written in any session time zone.
+    """
+    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    raw = spark.read.schema(text_schema).option("header", False).csv(path)
+    return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
