@@ -120,3 +120,9 @@ SELECT t.line_id, t.file_name, f.first_line_id
 FROM trips t JOIN firsts f ON t.text = f.text
 WHERE t.line_id > f.first_line_id
 """
+
+SCAN_TRIP_FILES_SQL = """
+SELECT file_name, CASE WHEN ends_with(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS line,
+       count(*) AS copies
+FROM trip_lines GROUP BY 1, 2
+"""
