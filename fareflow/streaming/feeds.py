@@ -20,12 +20,29 @@ from fareflow.sources.tables import TRIP_LINES_SCHEMA, TRIP_RECORDS_SCHEMA
 LINE_BATCH_SCHEMA = T.StructType([*TRIP_LINES_SCHEMA.fields, T.StructField("batch_no", T.LongType())])
 
 
+PARTITION_COLUMN = "batch_no"
+
+
 def read_deliveries(spark: SparkSession, landing: str, schema: T.StructType,
                     files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet deliveries under ``landing``, one (or ``files_per_batch``) file per micro-batch."""
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing))
+    """Stream the Parquet deliveries under ``landing``, one (or ``files_per_batch``) file per micro-batch.
+
+    ``batch_no`` comes from the ``batch_no=<b>`` folder, and Spark places a
+    partition column after the file columns. The schema handed to the source
+    therefore lists it last, and the result is put back in ``schema``'s order by
+    name. Otherwise a query started on an empty landing folder, before Spark has
+    seen a partition folder, would match the columns by position and shift them.
+    """
+    names = [f.name for f in schema.fields]
+    if PARTITION_COLUMN in names:
+        source_schema = T.StructType([*(f for f in schema.fields if f.name != PARTITION_COLUMN),
+                                      schema[PARTITION_COLUMN]])
+    else:
+        source_schema = schema
+    stream = (spark.readStream.schema(source_schema)
+              .option("maxFilesPerTrigger", files_per_batch)
+              .parquet(landing))
+    return stream.select(*names)
 
 
 def read_record_deliveries(spark: SparkSession, landing: str) -> DataFrame:

@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from fareflow.functions.content import content_columns, same_content
+from fareflow.functions.content import content_columns
 from fareflow.functions.timing import window_start
-from fareflow.operators.dedup import first_copies
 from fareflow.operators.lines import valid_lines
 from fareflow.sinks.csv import formatted, write_report_csv
 from fareflow.streaming.reports import parsed_with_batch, window_end_s, with_event_time
@@ -95,22 +94,30 @@ def snapshot_writer(table: DataFrame, output: str, checkpoint: str) -> DataStrea
 def dedup_stream_writer(records: DataFrame, output: str, checkpoint: str) -> DataStreamWriter:
     """Pass each trip on once: the first-taken copy of every content, never forgetting a copy.
 
-    Within a batch the smallest ``record_id`` wins. A copy whose content was
-    passed in an earlier epoch is dropped by a null-safe anti-join against the
-    output table.
+    Records are taken by delivery batch, then by ``record_id``. The stream is a
+    keyed aggregation on the full content (grouping treats nulls as equal and
+    compares the ``surcharges`` struct field by field) in update mode. Its state
+    store keeps, per trip, the first-taken copy and the latest batch that
+    carried one, so a micro-batch only looks up the keys it holds. Every key in
+    a micro-batch comes out updated; it is new exactly when its first copy
+    belongs to the batch being taken. That needs one delivery per micro-batch,
+    which is what the delivery readers give.
     """
+    content = content_columns(records)
+    taken = F.struct("batch_no", "record_id")
+    firsts = records.groupBy(*content).agg(
+        F.min(taken).alias("_first"),
+        F.max("batch_no").alias("_latest_batch"),
+        F.min_by("received_at", taken).alias("received_at"),
+    )
+    restored = {"record_id": F.col("_first.record_id"), "batch_no": F.col("_first.batch_no")}
+    columns = [restored.get(c, F.col(c)).alias(c) for c in records.columns]
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = first_copies(batch)
-        seen = _read_if_present(spark, output)
-        if seen is not None:
-            content = content_columns(fresh)
-            earlier = seen.where(F.col("epoch") < epoch_id).select(*content)
-            fresh = fresh.join(earlier, same_content(fresh, earlier, content), "left_anti")
+        fresh = batch.where(F.col("_first.batch_no") == F.col("_latest_batch")).select(*columns)
         fresh.write.mode("overwrite").parquet(f"{output}/epoch={epoch_id}")
 
-    return records.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    return firsts.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
 
 
 def ingest_stream_writer(lines: DataFrame, trips_output: str, rejects_output: str,

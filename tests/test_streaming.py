@@ -107,7 +107,7 @@ def test_streaming_dedup_keeps_first_taken_copy_forever(spark):
         feeds.run_until_caught_up(jobs.dedup_stream_writer(src, f"{work}/out", f"{work}/ck"))
 
     run()
-    _land_records(spark, landing, 1, [_record(20, 1, 1, t0, t1), _record(21, 1, 2, t0, t1)])
+    _land_records(spark, landing, 1, [_record(20, 1, 1, t0, t1), _record(12, 1, 1, t0, t1), _record(21, 1, 2, t0, t1)])
     run()
     run()
     kept = jobs.read_epochs_or_empty(spark, f"{work}/out", TRIP_RECORDS_SCHEMA).collect()
@@ -131,3 +131,27 @@ def test_complete_mode_rewrites_whole_report(spark):
     assert sorted((str(r.first_pickup), r.passengers) for r in rows) == [
         ("2019-06-01 00:10:00", 6), ("2019-06-01 02:30:00", 8), ("2019-06-01 03:00:00", 6)]
     assert len([p for p in os.listdir(f"{work}/out") if p.startswith("part-")]) == 1
+
+
+def test_record_stream_started_on_empty_landing_keeps_columns_in_place(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing = f"{work}/landing"
+    os.makedirs(landing)
+    src = feeds.read_record_deliveries(spark, landing)
+    query = (jobs.report_csv_writer(S.airport_alarms_stream(src, "records"), f"{work}/out", f"{work}/ck")
+             .trigger(processingTime="0 seconds").start())
+    try:
+        for batch, rows in enumerate([
+            [_record(1, 0, 1, dt.datetime(2019, 6, 1, 0, 5), dt.datetime(2019, 6, 1, 0, 40), passengers=3),
+             _record(2, 0, 1, dt.datetime(2019, 6, 1, 0, 10), dt.datetime(2019, 6, 1, 0, 20), passengers=1)],
+            [_record(3, 1, 1, dt.datetime(2019, 6, 1, 2, 10), dt.datetime(2019, 6, 1, 2, 30))],
+        ]):
+            # Land as a partitioned writer would: batch_no only in the folder name.
+            (spark.createDataFrame(rows, TRIP_RECORDS_SCHEMA).drop("batch_no").coalesce(1)
+             .write.parquet(f"{landing}/batch_no={batch}"))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    rows = read_report_csv(spark, f"{work}/out", AIRPORT_SCHEMA).collect()
+    assert [(r.vendor_id, str(r.first_pickup), str(r.last_dropoff), r.passengers) for r in rows] == [
+        (1, "2019-06-01 00:05:00", "2019-06-01 00:40:00", 3)]
