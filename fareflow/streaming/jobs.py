@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from fareflow.functions.content import content_columns
 from fareflow.functions.timing import window_start
@@ -82,13 +82,26 @@ def complete_report_writer(report: DataFrame, output: str, checkpoint: str) -> D
     return report.writeStream.outputMode("complete").foreachBatch(handle).option("checkpointLocation", checkpoint)
 
 
-def snapshot_writer(table: DataFrame, output: str, checkpoint: str) -> DataStreamWriter:
-    """Rewrite a complete-mode aggregate as Parquet after every batch."""
+def latest_rows_writer(table: DataFrame, output: str, checkpoint: str) -> DataStreamWriter:
+    """Append the rows a keyed streaming aggregate changed in each batch (update mode).
+
+    Each epoch writes only the keys its batch touched to ``<output>/epoch=<id>``,
+    so the cost of a batch follows the batch, not the size of the table.
+    ``read_latest_rows`` gives the current table.
+    """
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        batch.write.mode("overwrite").parquet(f"{output}/epoch={epoch_id}")
+
+    return table.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
+
 
-    return table.writeStream.outputMode("complete").foreachBatch(handle).option("checkpointLocation", checkpoint)
+def read_latest_rows(spark: SparkSession, output: str, keys: list[str], schema: StructType) -> DataFrame:
+    """The current table behind ``latest_rows_writer``: per key, the row of the latest epoch."""
+    rows = read_epochs_or_empty(spark, output, StructType([*schema.fields, StructField("epoch", LongType())]))
+    values = [f.name for f in schema.fields if f.name not in keys]
+    latest = rows.groupBy(*keys).agg(*[F.max_by(c, "epoch").alias(c) for c in values])
+    return latest.select(*[f.name for f in schema.fields])
 
 
 def dedup_stream_writer(records: DataFrame, output: str, checkpoint: str) -> DataStreamWriter:

@@ -118,7 +118,8 @@ def approx_distinct_airport_trips(records: DataFrame, rsd: float = 0.01, window_
     Two records are the same trip when their content (every column except the
     delivery columns) agrees. The HyperLogLog++ sketch per window hashes that
     content, so state stays a few kilobytes per window. Run it without a
-    watermark (complete or update mode), so no record is dropped as late.
+    watermark, in update mode, so no record is dropped as late and each batch
+    emits only the windows it touched.
     """
     content = [c for c in records.columns if c not in DELIVERY_COLUMNS]
     counted = records.where(airport_predicate()).select(

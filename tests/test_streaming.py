@@ -155,3 +155,30 @@ def test_record_stream_started_on_empty_landing_keeps_columns_in_place(spark):
     rows = read_report_csv(spark, f"{work}/out", AIRPORT_SCHEMA).collect()
     assert [(r.vendor_id, str(r.first_pickup), str(r.last_dropoff), r.passengers) for r in rows] == [
         (1, "2019-06-01 00:05:00", "2019-06-01 00:40:00", 3)]
+
+
+def test_distinct_airport_trips_stream_updates_only_touched_windows(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing = f"{work}/landing"
+    early, late = dt.datetime(2019, 6, 1, 0, 5), dt.datetime(2019, 6, 1, 5, 5)
+    _land_records(spark, landing, 0, [
+        _record(1, 0, 1, early, early + dt.timedelta(minutes=30)),
+        _record(2, 0, 1, early, early + dt.timedelta(minutes=31)),
+        _record(3, 0, 2, late, late + dt.timedelta(minutes=30)),
+        _record(6, 0, 2, early, early + dt.timedelta(minutes=20)),
+    ])
+    # Batch 1 re-delivers trip 1 and adds one new trip to the late window of vendor 2.
+    _land_records(spark, landing, 1, [
+        _record(4, 1, 1, early, early + dt.timedelta(minutes=30)),
+        _record(5, 1, 2, late, late + dt.timedelta(minutes=45)),
+    ])
+    src = feeds.read_record_deliveries(spark, landing)
+    feeds.run_until_caught_up(jobs.latest_rows_writer(S.approx_distinct_airport_trips(src), f"{work}/out",
+                                                      f"{work}/ck"))
+    schema = T.StructType([T.StructField("vendor_id", T.LongType()), T.StructField("window_start_s", T.LongType()),
+                           T.StructField("trips", T.LongType())])
+    rows = jobs.read_latest_rows(spark, f"{work}/out", ["vendor_id", "window_start_s"], schema).collect()
+    assert sorted((r.vendor_id, r.trips) for r in rows) == [(1, 2), (2, 1), (2, 2)]
+    second = jobs.read_epochs_or_empty(spark, f"{work}/out/epoch=1", schema).collect()
+    assert sorted((r.vendor_id, r.trips) for r in second) == [(1, 2), (2, 2)]
+    assert len(second) == 2
