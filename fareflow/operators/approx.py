@@ -16,8 +16,10 @@ from fareflow.operators.records import usable
 
 # Relative rank error of percentile_approx is 1 / accuracy.
 QUANTILE_ACCURACY = 10000
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# Relative standard deviation of the distinct-count sketch. A 5% error then sits
+# 2.5 deviations out, so about 99% of groups land within it, and the sketch is a
+# quarter of the size needed for 1%. Small groups are counted almost exactly.
+DISTINCT_RSD = 0.02
 
 
 def approx_duration_quantiles(records: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
