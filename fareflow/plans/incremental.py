@@ -226,7 +226,8 @@ def ingest_new_files(spark: SparkSession, lines: DataFrame, files: DataFrame, st
     names = [f for _, f in pending]
     commit = _commit_id(sorted({b for b, _ in pending}), ",".join(names))
     chosen = spark.createDataFrame([(f,) for f in names], "file_name STRING")
-    parsed = parse_trip_lines(lines.join(chosen, "file_name", "left_semi"))
+    # The names of one run's files are a short list; as an IN filter it reaches the Parquet scan.
+    parsed = parse_trip_lines(lines.where(F.col("file_name").isin(names)))
     valid_lines(parsed).select(
         F.col("line_id").alias("seq"), "vendor_id", "pickup", "dropoff", "passenger_count", "rate_code",
     ).write.mode("overwrite").parquet(f"{store}/trips/commit={commit}")
