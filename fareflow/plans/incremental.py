@@ -7,10 +7,10 @@ Each store is a folder with committed parts and a commit log:
   and is written only after the data of that run is complete.
 
 A run reads only parts whose commit is in the log, so an interrupted run leaves
-nothing visible. Its rerun overwrites the same ``commit=<id>`` folder, because
-the id is derived from the batches it applies. Batches already in the log are
-skipped, so applying a batch twice changes nothing, and a restart resumes at
-the first unapplied batch.
+nothing visible. Every run writes new folders under a new commit id and never
+replaces or removes earlier ones; a rerun after an interruption simply commits
+under another id. Batches already in the log are skipped, so applying a batch
+twice changes nothing, and a restart resumes at the first unapplied batch.
 
 The list of pending batch numbers is metadata (one value per delivery), so it
 is the only thing brought to the driver.
@@ -18,7 +18,7 @@ is the only thing brought to the driver.
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -62,13 +62,17 @@ def _pending_batches(spark: SparkSession, batches: DataFrame, store: str, max_ba
     return numbers[:max_batches] if max_batches else numbers
 
 
-def _commit_id(batches: list[int], extra: str = "") -> str:
-    digest = hashlib.sha1((",".join(map(str, batches)) + extra).encode()).hexdigest()[:10]
-    return f"{batches[0]:06d}-{batches[-1]:06d}-{digest}"
+def _commit_id(batches: list[int]) -> str:
+    """A new commit id; ids sort by the first and last batch they apply."""
+    return f"{batches[0]:06d}-{batches[-1]:06d}-{uuid.uuid4().hex[:10]}"
+
+
+def _write_new(rows: DataFrame, path: str) -> None:
+    rows.write.mode("errorifexists").parquet(path)
 
 
 def _write_log(spark: SparkSession, store: str, commit: str, rows: DataFrame) -> None:
-    rows.write.mode("overwrite").parquet(f"{store}/_log/commit={commit}")
+    _write_new(rows, f"{store}/_log/commit={commit}")
 
 
 # Content-keyed trips table
@@ -95,7 +99,7 @@ def merge_record_batches(spark: SparkSession, records: DataFrame, store: str,
     if existing is not None:
         known = existing.select(*content)
         fresh = fresh.join(known, same_content(fresh, known, content), "left_anti")
-    fresh.write.mode("overwrite").parquet(f"{store}/trips/commit={commit}")
+    _write_new(fresh, f"{store}/trips/commit={commit}")
     _write_log(spark, store, commit, spark.createDataFrame([(b,) for b in pending], "batch_no BIGINT"))
     return pending
 
@@ -153,7 +157,7 @@ def _upsert_windows(spark: SparkSession, records: DataFrame, store: str, trips:
     delta = _delta_summary(trips.where(F.col("batch_no").isin(pending)), window_s, zone, with_passengers)
     current = latest_summary(spark, store)
     merged = delta if current is None else _merge_summaries(current, delta)
-    merged.write.mode("overwrite").parquet(f"{store}/summary/commit={commit}")
+    _write_new(merged, f"{store}/summary/commit={commit}")
     _write_log(spark, store, commit, spark.createDataFrame([(b,) for b in pending], "batch_no BIGINT"))
     return pending
 
@@ -224,15 +228,15 @@ def ingest_new_files(spark: SparkSession, lines: DataFrame, files: DataFrame, st
     if not pending:
         return []
     names = [f for _, f in pending]
-    commit = _commit_id(sorted({b for b, _ in pending}), ",".join(names))
+    commit = _commit_id(sorted({b for b, _ in pending}))
     chosen = spark.createDataFrame([(f,) for f in names], "file_name STRING")
     # The names of one run's files are a short list; as an IN filter it reaches the Parquet scan.
     parsed = parse_trip_lines(lines.where(F.col("file_name").isin(names)))
-    valid_lines(parsed).select(
+    _write_new(valid_lines(parsed).select(
         F.col("line_id").alias("seq"), "vendor_id", "pickup", "dropoff", "passenger_count", "rate_code",
-    ).write.mode("overwrite").parquet(f"{store}/trips/commit={commit}")
-    parsed.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line_no", "reason").write.mode(
-        "overwrite").parquet(f"{store}/rejects/commit={commit}")
+    ), f"{store}/trips/commit={commit}")
+    _write_new(parsed.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line_no", "reason"),
+               f"{store}/rejects/commit={commit}")
     _write_log(spark, store, commit, chosen)
     return names
 

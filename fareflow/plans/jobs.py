@@ -10,6 +10,9 @@ Command line::
 ``--on-error skip`` (the default) leaves malformed lines out and reports how
 many there were, by reason, measured during the same pass that writes the
 report. ``--on-error fail`` stops the job at the first malformed line.
+
+Each run writes a new ``run=<UTC time>-<random>`` folder under ``--output`` and
+prints it. The newest run is the current report; earlier runs stay untouched.
 """
 
 from __future__ import annotations
@@ -35,7 +38,7 @@ from fareflow.operators.lines import (
 from fareflow.operators.records import airport_predicate, usable
 from fareflow.operators.windows import ONE_HOUR_S, THREE_HOURS_S
 from fareflow.plans.reports import LONG_TRIP_MIN_TRIPS, airport_alarms_from_parsed, large_trips_from_parsed
-from fareflow.sinks.csv import write_report_csv
+from fareflow.sinks.csv import latest_partition, new_run_path, write_report_run
 from fareflow.sources.text import read_text_lines
 
 ON_ERROR_MODES = ("skip", "fail")
@@ -82,14 +85,15 @@ def guard_malformed(parsed: DataFrame, on_error: str) -> tuple[DataFrame, Observ
 
 
 def run_report(spark: SparkSession, report: str, input_path: str, output_path: str, on_error: str = "skip",
-               input_format: str = "text", single_file: bool = True, **options) -> dict:
-    """Build one report from trip lines and write it; return the line counts seen.
+               input_format: str = "text", single_file: bool = True, **options) -> tuple[str, dict]:
+    """Build one report from trip lines and write it as a new run under ``output_path``.
 
-    The returned counts are empty under ``fail``.
+    Returns the run's folder and the line counts seen; the counts are empty
+    under ``fail``.
     """
     parsed, observation = guard_malformed(parse_trip_lines(read_lines(spark, input_path, input_format)), on_error)
-    write_report_csv(REPORT_BUILDERS[report](parsed, **options), output_path, single_file)
-    return dict(observation.get) if observation is not None else {}
+    run = write_report_run(REPORT_BUILDERS[report](parsed, **options), output_path, single_file)
+    return run, (dict(observation.get) if observation is not None else {})
 
 
 def _both_reports(trips: DataFrame, order_col: str, airport: F.Column, min_duration_s: int, min_trips: int,
@@ -145,14 +149,20 @@ def both_record_report_lines(records: DataFrame, rate_code: str = AIRPORT_RATE_C
                          min_duration_s, min_trips, zone)
 
 
-def write_both_reports(report_lines: DataFrame, output_path: str) -> None:
-    """Write each report's lines into its own folder, ``report=<name>``, one file each."""
-    (report_lines.repartition("report").write.mode("overwrite").partitionBy("report").text(output_path))
+def write_both_reports(report_lines: DataFrame, output_path: str) -> str:
+    """Write each report's lines as a new run, one folder ``report=<name>`` and one file each.
+
+    Returns the run's folder under ``output_path``.
+    """
+    run = new_run_path(output_path)
+    report_lines.repartition("report").write.mode("errorifexists").partitionBy("report").text(run)
+    return run
 
 
 def read_both_reports(spark: SparkSession, output_path: str) -> DataFrame:
-    """Read back what ``write_both_reports`` wrote, as ``report, line``."""
-    return spark.read.text(output_path).select("report", F.col("value").alias("line"))
+    """The newest run of ``write_both_reports`` under ``output_path``, as ``report, line``."""
+    rows = spark.read.text(output_path)
+    return latest_partition(rows, "run").select("report", F.col("value").alias("line"))
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -166,12 +176,12 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"fareflow-{args.report}").getOrCreate()
     if args.report == "both":
-        write_both_reports(both_report_lines(read_lines(spark, args.input, args.input_format)), args.output)
-        print(json.dumps({"report": "both", "output": args.output}))
+        run = write_both_reports(both_report_lines(read_lines(spark, args.input, args.input_format)), args.output)
+        print(json.dumps({"report": "both", "output": run}))
         return
-    counts = run_report(spark, args.report, args.input, args.output, args.on_error, args.input_format,
-                        not args.parallel_output)
-    print(json.dumps({"report": args.report, "output": args.output, "lines": counts}))
+    run, counts = run_report(spark, args.report, args.input, args.output, args.on_error, args.input_format,
+                             not args.parallel_output)
+    print(json.dumps({"report": args.report, "output": run, "lines": counts}))
 
 
 if __name__ == "__main__":

@@ -3,10 +3,16 @@
 Values are formatted before writing: times as ``yyyy-MM-dd HH:mm:ss``, integers in
 plain decimal, no quotes. The writer therefore never formats a timestamp
 itself, and the session time zone cannot leak into the text.
+
+Output is never replaced in place. Each run of a report goes to a new
+``run=<UTC time>-<random>`` folder, and readers take the newest run.
 """
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,10 +40,21 @@ def report_lines(report: DataFrame) -> DataFrame:
     return report.select(F.concat_ws(",", *[_as_text(report, c) for c in report.columns]).alias("line"))
 
 
+def new_run_path(output_root: str) -> str:
+    """A folder for one more run under ``output_root``: ``run=<UTC time>-<random>``.
+
+    Run names sort in the order the runs started, so the newest run is the
+    greatest. Earlier runs are left as they are; nothing is deleted.
+    """
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    return f"{output_root.rstrip('/')}/run={stamp}-{uuid.uuid4().hex[:8]}"
+
+
 def write_report_csv(report: DataFrame, path: str, single_file: bool = True,
                      partition_by: list[str] | None = None) -> None:
-    """Write ``report`` as headerless CSV under ``path``, replacing earlier output.
+    """Write ``report`` as headerless CSV into the new folder ``path``.
 
+    The folder must not exist yet; the writer never replaces output.
     ``single_file`` sends the (small, already aggregated) result through one
     writer task. ``repartition(1)`` is used instead of ``coalesce(1)``, so the
     aggregation itself stays parallel.
@@ -45,18 +62,48 @@ def write_report_csv(report: DataFrame, path: str, single_file: bool = True,
     out = formatted(report)
     if single_file:
         out = out.repartition(1)
-    writer = out.write.mode("overwrite").option("header", False).option("emptyValue", "")
+    writer = out.write.mode("errorifexists").option("header", False).option("emptyValue", "")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
 
 
+def write_report_run(report: DataFrame, output_root: str, single_file: bool = True) -> str:
+    """Write ``report`` as a new run under ``output_root`` and return the run's folder.
+
+    The newest run is the current report (``read_latest_report``); it
+    supersedes earlier runs without removing them.
+    """
+    path = new_run_path(output_root)
+    write_report_csv(report, path, single_file)
+    return path
+
+
+def _text_schema(schema: T.StructType) -> T.StructType:
+    return T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+
+
+def _typed(raw: DataFrame, schema: T.StructType) -> DataFrame:
+    return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def read_report_csv(spark, path: str, schema: T.StructType):
     """Read a headerless report CSV back with ``schema``.
 
     Values are read as text and converted with casts, so zoneless times come
     back exactly as written in any session time zone.
     """
-    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    raw = spark.read.schema(text_schema).option("header", False).csv(path)
-    return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+    raw = spark.read.schema(_text_schema(schema)).option("header", False).csv(path)
+    return _typed(raw, schema)
+
+
+def latest_partition(rows: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``column`` holds its greatest value (a scalar subquery, no driver round trip)."""
+    return rows.where(F.col(column) == rows.select(F.max(column)).scalar())
+
+
+def read_latest_report(spark, output_root: str, schema: T.StructType):
+    """The newest run written by ``write_report_run`` under ``output_root``, typed with ``schema``."""
+    text_schema = T.StructType([*_text_schema(schema).fields, T.StructField("run", T.StringType())])
+    raw = spark.read.schema(text_schema).option("header", False).csv(output_root)
+    return _typed(latest_partition(raw, "run"), schema)

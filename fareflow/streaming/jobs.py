@@ -3,8 +3,10 @@
 * Append reports use Spark's CSV file sink, whose commit log makes every closed
   window appear exactly once, even across restarts.
 * Side outputs and tables that depend on earlier batches use ``foreachBatch``.
-  Each epoch writes its own ``epoch=<id>`` folder in overwrite mode, so a
-  replayed epoch replaces its partial output instead of adding to it.
+  Each epoch writes a new ``epoch=<id>/attempt=<random>`` folder and never
+  replaces one. A replayed epoch holds the same rows as its first attempt, and
+  an attempt that failed before its write committed leaves no visible files,
+  so readers take one attempt per epoch (``read_epochs_or_empty``).
 * The late-row side output keeps the running maximum event time per epoch,
   and from it the watermark that was in force during each batch. That matches
   what the watermarked aggregation drops.
@@ -12,11 +14,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from fareflow.functions.content import content_columns
 from fareflow.functions.timing import window_start
@@ -25,6 +29,15 @@ from fareflow.sinks.csv import formatted, write_report_csv
 from fareflow.streaming.reports import parsed_with_batch, window_end_s, with_event_time
 
 
+def epoch_path(output: str, epoch_id: int) -> str:
+    """A new folder for one attempt at writing ``epoch_id`` under ``output``."""
+    return f"{output}/epoch={epoch_id}/attempt=a{uuid.uuid4().hex[:12]}"
+
+
+def _write_epoch(rows: DataFrame, output: str, epoch_id: int) -> None:
+    rows.write.mode("errorifexists").parquet(epoch_path(output, epoch_id))
+
+
 def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -63,21 +76,24 @@ def late_rows_writer(trips: DataFrame, size_s: int, columns: list[str], output:
         if previous is not None:
             closed_until = previous - delay_s
             late = batch.where(window_end_s(F.col("event_s"), size_s) <= F.lit(closed_until))
-            late.select(*columns).write.mode("overwrite").parquet(f"{output}/epoch={epoch_id}")
+            _write_epoch(late.select(*columns), output, epoch_id)
         batch_max = batch.agg(F.max("event_s")).first()[0]
         known = [v for v in (previous, batch_max) if v is not None]
         running = max(known) if known else None
-        (spark.createDataFrame([(running,)], "max_event_s BIGINT")
-         .write.mode("overwrite").parquet(f"{state_path}/epoch={epoch_id}"))
+        _write_epoch(spark.createDataFrame([(running,)], "max_event_s BIGINT"), state_path, epoch_id)
 
     return timed.writeStream.foreachBatch(handle).option("checkpointLocation", f"{checkpoint}/query")
 
 
 def complete_report_writer(report: DataFrame, output: str, checkpoint: str) -> DataStreamWriter:
-    """Rewrite the whole report as one headerless CSV file after every batch (complete mode)."""
+    """Write the whole report as one headerless CSV file after every batch (complete mode).
+
+    Each batch writes a new version under ``epoch=<id>/attempt=<random>``; the
+    greatest epoch is the current report (``read_complete_report``).
+    """
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        write_report_csv(batch, output)
+        write_report_csv(batch, epoch_path(output, epoch_id))
 
     return report.writeStream.outputMode("complete").foreachBatch(handle).option("checkpointLocation", checkpoint)
 
@@ -91,7 +107,7 @@ def latest_rows_writer(table: DataFrame, output: str, checkpoint: str) -> DataSt
     """
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/epoch={epoch_id}")
+        _write_epoch(batch, output, epoch_id)
 
     return table.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
 
@@ -127,8 +143,8 @@ def dedup_stream_writer(records: DataFrame, output: str, checkpoint: str) -> Dat
     columns = [restored.get(c, F.col(c)).alias(c) for c in records.columns]
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        fresh = batch.where(F.col("_first.batch_no") == F.col("_latest_batch")).select(*columns)
-        fresh.write.mode("overwrite").parquet(f"{output}/epoch={epoch_id}")
+        _write_epoch(batch.where(F.col("_first.batch_no") == F.col("_latest_batch")).select(*columns), output,
+                     epoch_id)
 
     return firsts.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
 
@@ -140,21 +156,39 @@ def ingest_stream_writer(lines: DataFrame, trips_output: str, rejects_output: st
     def handle(batch: DataFrame, epoch_id: int) -> None:
         parsed = parsed_with_batch(batch).persist()
         try:
-            valid_lines(parsed).select(
+            _write_epoch(valid_lines(parsed).select(
                 F.col("line_id").alias("seq"), "vendor_id", "pickup", "dropoff", "passenger_count", "rate_code",
-            ).write.mode("overwrite").parquet(f"{trips_output}/epoch={epoch_id}")
-            parsed.where(F.col("reason").isNotNull()).select(
+            ), trips_output, epoch_id)
+            _write_epoch(parsed.where(F.col("reason").isNotNull()).select(
                 "line_id", "file_name", "line_no", "reason", *(["batch_no"] if "batch_no" in parsed.columns else []),
-            ).write.mode("overwrite").parquet(f"{rejects_output}/epoch={epoch_id}")
+            ), rejects_output, epoch_id)
         finally:
             parsed.unpersist()
 
     return lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
 
 
+def one_attempt_per_epoch(rows: DataFrame) -> DataFrame:
+    """Keep the rows of the first visible attempt of every epoch."""
+    first = rows.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
+    return rows.join(first, ["epoch", "attempt"], "left_semi")
+
+
 def read_epochs_or_empty(spark: SparkSession, output: str, schema: StructType) -> DataFrame:
-    """All rows a ``foreachBatch`` sink wrote under ``output``, as ``schema`` (empty if it wrote none)."""
+    """All rows a ``foreachBatch`` sink wrote under ``output``, as ``schema`` (empty if it wrote none).
+
+    Each epoch counts once, however many attempts wrote it.
+    """
     rows = _read_if_present(spark, output)
     if rows is None:
         return spark.createDataFrame([], schema)
-    return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    return one_attempt_per_epoch(rows).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
+def read_complete_report(spark: SparkSession, output: str, schema: StructType) -> DataFrame:
+    """The newest version written by ``complete_report_writer``, typed with ``schema``."""
+    text = StructType([*(StructField(f.name, StringType()) for f in schema.fields),
+                       StructField("epoch", LongType()), StructField("attempt", StringType())])
+    rows = one_attempt_per_epoch(spark.read.schema(text).option("header", False).csv(output))
+    return rows.where(F.col("epoch") == rows.select(F.max("epoch")).scalar()).select(
+        *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])

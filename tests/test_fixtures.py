@@ -12,14 +12,20 @@ import tempfile
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fareflow.operators.lines import parse_trip_lines, timed_trip_lines
 from fareflow.plans import jobs
 from fareflow.plans.reports import airport_alarms, large_trips
-from fareflow.sinks.csv import report_lines
+from fareflow.sinks.csv import read_latest_report, report_lines
 from fareflow.sources.tables import TRIP_LINES_SCHEMA
 from fareflow.sources.text import read_text_lines
 
+AIRPORT_SCHEMA = T.StructType([
+    T.StructField("vendor_id", T.LongType()), T.StructField("first_pickup", T.TimestampNTZType()),
+    T.StructField("last_dropoff", T.TimestampNTZType()), T.StructField("passengers", T.LongType()),
+])
+
 F1 = """1,2019-06-01 00:05:00,2019-06-01 01:30:00,2,x,2
 2,2019-06-01 00:10:00,2019-06-01 00:50:00,3,x,2,N,132,48
 1,2019-06-01 00:20:00,2019-06-01 00:55:00,1,x,2
@@ -163,27 +169,32 @@ def _write_text(folder: str, name: str, text: str) -> str:
     return path
 
 
-def test_text_job_writes_one_headerless_file_and_overwrites(spark):
+def test_text_job_writes_one_headerless_file_per_run_and_keeps_earlier_runs(spark):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     src = os.path.join(work, "in")
     _write_text(src, "a.csv", "vendor_id,pickup,dropoff,passenger_count,x,rate_code\r\n" + F1.replace("\n", "\r\n"))
     out = os.path.join(work, "out")
-    counts = jobs.run_report(spark, "airport_alarms", src, out)
+    first_run, counts = jobs.run_report(spark, "airport_alarms", src, out)
     assert counts["lines"] == 9 and counts["malformed"] == 1 and counts["bad_vendor"] == 1
-    parts = glob.glob(os.path.join(out, "part-*"))
+    parts = glob.glob(os.path.join(first_run, "part-*"))
     assert len(parts) == 1
     with open(parts[0]) as handle:
         written = sorted(handle.read().splitlines())
-    assert written == sorted([
+    first_lines = sorted([
         "1,2019-06-01 00:05:00,2019-06-01 01:20:00,5",
         "2,2019-06-01 00:10:00,2019-06-01 00:50:00,3",
         "1,2019-06-01 01:00:00,2019-06-01 01:40:00,4",
     ])
+    assert written == first_lines
     _write_text(src, "a.csv", F4)
-    jobs.run_report(spark, "airport_alarms", src, out)
-    parts = glob.glob(os.path.join(out, "part-*"))
-    with open(parts[0]) as handle:
+    second_run, _ = jobs.run_report(spark, "airport_alarms", src, out)
+    with open(glob.glob(os.path.join(second_run, "part-*"))[0]) as handle:
         assert handle.read().splitlines() == ["1,2019-06-01 00:40:00,2019-06-01 00:35:00,5"]
+    with open(parts[0]) as handle:
+        assert sorted(handle.read().splitlines()) == first_lines
+    latest = read_latest_report(spark, out, AIRPORT_SCHEMA).collect()
+    assert [(str(r.first_pickup), str(r.last_dropoff), r.passengers) for r in latest] == [
+        ("2019-06-01 00:40:00", "2019-06-01 00:35:00", 5)]
 
 
 def test_text_order_follows_files_and_lines(spark):

@@ -127,10 +127,14 @@ def test_complete_mode_rewrites_whole_report(spark):
     run()
     _land_lines(spark, landing, 1, [(3, F6[2]), (4, F6[3]), (5, F6[4])])
     run()
-    rows = read_report_csv(spark, f"{work}/out", AIRPORT_SCHEMA).collect()
+    rows = jobs.read_complete_report(spark, f"{work}/out", AIRPORT_SCHEMA).collect()
     assert sorted((str(r.first_pickup), r.passengers) for r in rows) == [
         ("2019-06-01 00:10:00", 6), ("2019-06-01 02:30:00", 8), ("2019-06-01 03:00:00", 6)]
-    assert len([p for p in os.listdir(f"{work}/out") if p.startswith("part-")]) == 1
+    versions = sorted(os.listdir(f"{work}/out"))
+    assert versions == ["epoch=0", "epoch=1"]
+    for version in versions:
+        (attempt,) = os.listdir(f"{work}/out/{version}")
+        assert len([p for p in os.listdir(f"{work}/out/{version}/{attempt}") if p.startswith("part-")]) == 1
 
 
 def test_record_stream_started_on_empty_landing_keeps_columns_in_place(spark):
@@ -179,6 +183,16 @@ def test_distinct_airport_trips_stream_updates_only_touched_windows(spark):
                            T.StructField("trips", T.LongType())])
     rows = jobs.read_latest_rows(spark, f"{work}/out", ["vendor_id", "window_start_s"], schema).collect()
     assert sorted((r.vendor_id, r.trips) for r in rows) == [(1, 2), (2, 1), (2, 2)]
-    second = jobs.read_epochs_or_empty(spark, f"{work}/out/epoch=1", schema).collect()
+    second = spark.read.parquet(f"{work}/out").where("epoch = 1").collect()
     assert sorted((r.vendor_id, r.trips) for r in second) == [(1, 2), (2, 2)]
     assert len(second) == 2
+
+
+def test_a_replayed_epoch_counts_once(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    schema = T.StructType([T.StructField("record_id", T.LongType())])
+    for epoch, rows in [(0, [(1,), (2,)]), (0, [(1,), (2,)]), (1, [(3,)])]:
+        spark.createDataFrame(rows, schema).write.parquet(jobs.epoch_path(f"{work}/out", epoch))
+    got = jobs.read_epochs_or_empty(spark, f"{work}/out", schema).collect()
+    assert sorted(r.record_id for r in got) == [1, 2, 3]
+    assert len(os.listdir(f"{work}/out/epoch=0")) == 2
