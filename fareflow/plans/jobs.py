@@ -2,7 +2,7 @@
 
 Command line::
 
-    spark-submit -m fareflow.plans.jobs airport_alarms --input trips/ --output out/
+    spark-submit --py-files fareflow.zip fareflow/plans/jobs.py airport_alarms --input trips/ --output out/
     python -m fareflow.plans.jobs large_trips --input trip_lines.parquet --input-format parquet \\
         --output out/ --on-error fail
     python -m fareflow.plans.jobs both --input trips/ --output out/
