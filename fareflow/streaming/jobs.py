@@ -61,8 +61,8 @@ def late_rows_writer(trips: DataFrame, size_s: int, columns: list[str], output:
     ``trips`` are the rows the report counts, with a ``pickup`` column. The
     watermark during a batch is the greatest event time of earlier batches
     minus ``delay_s``. A row is late when its window ends at or before it. Rows
-    land in ``<output>/epoch=<id>``; the running maximum goes to
-    ``<checkpoint>/max_event``.
+    land in ``<output>/epoch=<id>/attempt=<random>``; the running maximum goes
+    to ``<checkpoint>/max_event`` in the same layout.
     """
     timed = with_event_time(trips).withColumn("window_start_s", window_start(F.col("event_s"), size_s))
     state_path = f"{checkpoint}/max_event"
