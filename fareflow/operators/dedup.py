@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareflow.functions.content import content_columns, same_content
+from fareflow.functions.parsing import strip_one_cr
 from fareflow.operators.lines import parse_trip_lines, valid_lines
 
 
@@ -51,10 +52,16 @@ def record_repeats(records: DataFrame) -> DataFrame:
 
 
 def line_repeats(lines: DataFrame) -> DataFrame:
-    """Valid trip lines whose text (less one trailing CR) repeats an earlier-read valid line."""
+    """Valid trip lines whose text (less one trailing CR) repeats an earlier-read valid line.
+
+    Whether a line is a trip depends only on its text, so a group of equal texts
+    is valid as a whole or not at all. The copy groups are therefore found on the
+    raw text without parsing it; only the rows joined back are parsed.
+    """
     trips = valid_lines(parse_trip_lines(lines)).select("line_id", "file_name", "text")
     firsts = (
-        trips.groupBy("text")
+        lines.select("line_id", strip_one_cr(F.col("line")).alias("text"))
+        .groupBy("text")
         .agg(F.min("line_id").alias("first_line_id"), F.count(F.lit(1)).alias("_copies"))
         .where(F.col("_copies") > 1)
         .select("text", "first_line_id")
