@@ -9,11 +9,12 @@ the next unseen delivery.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 
 from fareflow.sources.tables import TRIP_LINES_SCHEMA, TRIP_RECORDS_SCHEMA
 
@@ -65,6 +66,36 @@ class StreamRun:
     progress: list[dict] = field(default_factory=list)
 
 
+class LateRowTally(StreamingQueryListener):
+    """Running totals per query id of rows read and rows dropped as late, over every micro-batch.
+
+    ``StreamingQuery.recentProgress`` keeps only the latest updates, so a query
+    that runs for days needs a listener to count all of them. Register it with
+    ``spark.streams.addListener``. Progress events arrive asynchronously, shortly
+    after each micro-batch.
+    """
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.input_rows: dict[str, int] = defaultdict(int)
+        self.dropped: dict[str, int] = defaultdict(int)
+
+    def onQueryStarted(self, event) -> None:
+        return None
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        key = str(progress.id)
+        self.input_rows[key] += int(progress.numInputRows or 0)
+        self.dropped[key] += sum(int(op.numRowsDroppedByWatermark or 0) for op in progress.stateOperators)
+
+    def onQueryIdle(self, event) -> None:
+        return None
+
+    def onQueryTerminated(self, event) -> None:
+        return None
+
+
 def run_until_caught_up(*writers: DataStreamWriter) -> StreamRun:
     """Start each query with an ``availableNow`` trigger and wait until all have processed everything.
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+import time
 
 from pyspark.sql import types as T
 
@@ -196,3 +197,29 @@ def test_a_replayed_epoch_counts_once(spark):
     got = jobs.read_epochs_or_empty(spark, f"{work}/out", schema).collect()
     assert sorted(r.record_id for r in got) == [1, 2, 3]
     assert len(os.listdir(f"{work}/out/epoch=0")) == 2
+
+
+def test_listener_counts_late_rows_of_a_running_query(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing = f"{work}/landing"
+    os.makedirs(landing)
+    tally = feeds.LateRowTally()
+    spark.streams.addListener(tally)
+    try:
+        src = feeds.read_line_deliveries(spark, landing)
+        query = (jobs.report_csv_writer(S.airport_alarms_stream(src, "lines"), f"{work}/out", f"{work}/ck")
+                 .trigger(processingTime="0 seconds").start())
+        try:
+            _land_lines(spark, landing, 0, [(1, F6[0]), (2, F6[1])])
+            query.processAllAvailable()
+            _land_lines(spark, landing, 1, [(3, F6[2]), (4, F6[3]), (5, F6[4])])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        key = str(query.id)
+        deadline = time.monotonic() + 30
+        while (tally.input_rows[key], tally.dropped[key]) != (5, 1) and time.monotonic() < deadline:
+            time.sleep(0.2)
+        assert (tally.input_rows[key], tally.dropped[key]) == (5, 1)
+    finally:
+        spark.streams.removeListener(tally)
