@@ -99,6 +99,19 @@ def trip_line_rejects(lines: DataFrame) -> DataFrame:
     )
 
 
+def trip_line_rejects_by_file(lines: DataFrame) -> DataFrame:
+    """Quarantine counts per file and reason, with the first and last rejected line number.
+
+    A file whose uploader broke shows up as one large row here. The count is a
+    grouped aggregation, so each task combines its own rows before the shuffle.
+    """
+    return trip_line_rejects(lines).groupBy("file_name", "reason").agg(
+        F.count(F.lit(1)).alias("rejected_lines"),
+        F.min("line_no").alias("first_line_no"),
+        F.max("line_no").alias("last_line_no"),
+    )
+
+
 def with_trip_times(trips: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Add ``duration_s`` (clock seconds) and ``event_s`` (Unix seconds of the pickup in ``zone``)."""
     return trips.withColumns({

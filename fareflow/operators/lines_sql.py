@@ -73,6 +73,14 @@ WITH {PARSED_TRIP_LINES_CTES}
 SELECT line_id, file_name, line_no, reason FROM classified WHERE reason IS NOT NULL
 """
 
+TRIP_LINE_REJECTS_BY_FILE_SQL = f"""
+WITH {PARSED_TRIP_LINES_CTES}
+SELECT file_name, reason, COUNT(*) AS rejected_lines,
+       MIN(line_no) AS first_line_no, MAX(line_no) AS last_line_no
+FROM classified WHERE reason IS NOT NULL
+GROUP BY file_name, reason
+"""
+
 TIMED_TRIPS_SQL = f"""
 WITH {PARSED_TRIP_LINES_CTES}
 SELECT line_id, vendor_id, pickup, dropoff,

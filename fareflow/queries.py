@@ -56,6 +56,11 @@ def trip_line_rejects(spark: SparkSession, root: str) -> DataFrame:
     return lines.trip_line_rejects(read_trip_lines(spark, root))
 
 
+def trip_line_rejects_by_file(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine counts per file and reason, to spot a broken uploader."""
+    return lines.trip_line_rejects_by_file(read_trip_lines(spark, root))
+
+
 def timed_trips(spark: SparkSession, root: str) -> DataFrame:
     """Valid lines with clock duration, event instant and pickup day."""
     return lines.timed_trip_lines(read_trip_lines(spark, root))

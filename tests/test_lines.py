@@ -14,6 +14,7 @@ from fareflow.sources.tables import read_trip_lines
 CASES = [
     ("ingest", L.ingest_trip_lines, LS.INGEST_TRIP_LINES_SQL),
     ("rejects", L.trip_line_rejects, LS.TRIP_LINE_REJECTS_SQL),
+    ("rejects_by_file", L.trip_line_rejects_by_file, LS.TRIP_LINE_REJECTS_BY_FILE_SQL),
     ("timed", L.timed_trip_lines, LS.TIMED_TRIPS_SQL),
     ("airport_lines", L.airport_lines, LS.FILTER_AIRPORT_LINES_SQL),
     ("long_lines", L.long_trip_lines, LS.FILTER_LONG_TRIP_LINES_SQL),
