@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from fareflow.operators import lines as L
 from fareflow.plans import jobs
 from fareflow.plans import reports as P
 from fareflow.sources.tables import read_trip_lines, read_trip_records
@@ -37,6 +38,7 @@ JOBS = [
     ("large_trips", lambda s, r: P.large_trips(read_trip_lines(s, r))),
     ("both_reports_from_lines", lambda s, r: jobs.both_report_lines(read_trip_lines(s, r))),
     ("both_reports_from_records", lambda s, r: jobs.both_record_report_lines(read_trip_records(s, r))),
+    ("rejects_by_file", lambda s, r: L.trip_line_rejects_by_file(read_trip_lines(s, r))),
 ]
 
 
@@ -61,3 +63,9 @@ def test_line_reports_read_only_id_and_text(spark, sf_small):
     plan = _plan(P.large_trips(read_trip_lines(spark, sf_small)))
     schema = next(line for line in plan.splitlines() if line.startswith("ReadSchema"))
     assert schema == "ReadSchema: struct<line_id:bigint,line:string>"
+
+
+def test_rejects_by_file_reads_no_line_id(spark, sf_small):
+    plan = _plan(L.trip_line_rejects_by_file(read_trip_lines(spark, sf_small)))
+    schema = next(line for line in plan.splitlines() if line.startswith("ReadSchema"))
+    assert schema == "ReadSchema: struct<file_name:string,line_no:bigint,line:string>"
