@@ -217,31 +217,28 @@ def indexed(shared: DataFrame, sizes: DataFrame) -> DataFrame:
         "set_id", "n_shingles", "t.token", "t.sharers").mapInArrow(scan, "entry long, set_id long")
 
 
-def set_links(docs: DataFrame, families: DataFrame, sizes: DataFrame) -> DataFrame:
+def set_links(docs: DataFrame, families: DataFrame, rows: DataFrame) -> DataFrame:
     """Links (a, b) that connect the similar sets of each family, after comparing whole sets.
 
     ``families`` has node and component. A large family is cut into chunks and every two chunks meet in a
-    cell of their own. Each cell returns the links of a spanning forest only.
+    cell of their own. Each cell returns the links of a spanning forest only. Only one text of each set is
+    read: a fixed-size filter finds it, and what passes the filter wrongly finds no family.
     """
-    spread = F.col("node").bitwiseAND((1 << FILTER_BITS) - 1)
-    words = families.groupBy(F.shiftright(spread, 5).alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(node & {31} AS int))")).alias("bits")).toArrow()
-    bits = np.zeros(1 << (FILTER_BITS - 5), np.uint32)  # a fixed-size filter; what passes it wrongly finds no family
+    low = (1 << FILTER_BITS) - 1
+    members = stored(families.join(rows.groupBy(F.col("set_id").alias("node")).agg(
+        F.min("key_a").alias("key"), F.first("n_shingles").alias("n_shingles")), "node"), "family-sets")
+    words = members.groupBy(F.shiftright(F.col("key").bitwiseAND(low), 5).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(key & 31 AS int))")).alias("bits")).toArrow()
+    bits = np.zeros(1 << (FILTER_BITS - 5), np.uint32)
     bits[words.column("word").to_numpy()] = words.column("bits").to_numpy().astype(np.uint32)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = {}
-            for text in batch.column(0).to_pylist():
-                tokens = shingle_set(text or b"")
-                if len(tokens):
-                    node = set_id(tokens)
-                    low = node & ((1 << FILTER_BITS) - 1)
-                    if int(bits[low >> 5]) >> (low & 31) & 1:
-                        found[node] = tokens.tobytes()
+            key = batch.column(0).to_numpy() & low
+            chosen = batch.column(1).filter(pa.array((bits[key >> 5] >> (key & 31).astype(np.uint32) & 1).astype(bool)))
+            found = {set_id(tokens): tokens.tobytes() for tokens in map(shingle_set, filter(None, chosen.to_pylist()))}
             yield _rows({"node": (list(found), pa.int64()), "tokens": (list(found.values()), pa.binary())})
 
-    members = families.join(sizes.withColumnRenamed("set_id", "node"), "node")
     chunks = members.groupBy("component").agg(F.ceil(F.greatest(
         F.sum("n_shingles") / CELL_TOKENS, F.count("*") / CELL_SETS)).cast("int").alias("chunks"))
     total = members.agg(F.sum("n_shingles")).first()[0] or 0
@@ -250,7 +247,7 @@ def set_links(docs: DataFrame, families: DataFrame, sizes: DataFrame) -> DataFra
         "node", "component", "chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other"))
     cells = cells.select("node", "component", F.least("chunk", "other").alias("i"), F.greatest("chunk", "other").alias("j"))
     part = F.pmod(F.xxhash64("component", "i", "j"), F.lit(max(1, ceil(total / (CELL_TOKENS // 4)))))
-    sets = docs.select(F.col("text").cast("binary")).mapInArrow(send, "node long, tokens binary")
+    sets = docs.select(text_key("doc_id", "text")[0], F.col("text").cast("binary")).mapInArrow(send, "node long, tokens binary")
     return sets.join(cells, "node").withColumn("part", part).groupBy("part").applyInArrow(_compare, "a long, b long")
 
 
@@ -268,6 +265,17 @@ def _compare(table: pa.Table) -> pa.Table:
     return pa.table({"a": flat(left, np.int64), "b": flat(right, np.int64)})
 
 
+def _common_overlap(row: np.ndarray, column: np.ndarray, count: int) -> np.ndarray:
+    overlap, columns = np.zeros((count, count), np.float32), int(column[-1]) + 1 if len(column) else 0
+    width = max(256, 4_000_000 // count)
+    for start in range(0, columns, width):
+        low, high = np.searchsorted(column, [start, start + width])
+        block = np.zeros((count, min(width, columns - start)), np.float32)
+        block[row[low:high], column[low:high] - start] = 1
+        overlap += block @ block.T
+    return overlap
+
+
 def similar(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Positions of all pairs of sets with the required similarity, from exact overlaps."""
     sizes = np.array([len(x) for x in sets])
@@ -277,13 +285,18 @@ def similar(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     row, column = row[kept], (np.cumsum(counts > 1) - 1)[column[kept]]
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
-    overlap = np.zeros((len(sets), len(sets)), np.float32)
-    width = max(256, 4_000_000 // len(sets))
-    for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
-        low, high = np.searchsorted(column, [start, start + width])
-        block = np.zeros((len(sets), min(width, int(column[-1]) + 1 - start)), np.float32)
-        block[row[low:high], column[low:high] - start] = 1
-        overlap += block @ block.T
+    # Tokens of many sets are multiplied as a matrix, the pairs of the others are counted one by one.
+    count = len(sets)
+    shared = np.bincount(column)
+    common = shared >= max(4, count // 16)
+    overlap = _common_overlap(row[common[column]], (np.cumsum(common) - 1)[column[common[column]]], count)
+    row, column = row[~common[column]], column[~common[column]]
+    for step in range(1, int(shared[~common].max(initial=1))):
+        same = column[step:] == column[:-step]
+        if not same.any():
+            break
+        pairs, times = np.unique(row[:-step][same] * count + row[step:][same], return_counts=True)
+        overlap.reshape(-1)[pairs] += times
     union = sizes[:, None] + sizes[None, :] - overlap
     return np.nonzero(np.triu(100 * overlap >= PERCENT * union, 1))
 
@@ -305,7 +318,7 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     meeting = entries.groupBy("entry").agg(F.min("set_id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
     families = components(entries.join(meeting, "entry").select(F.col("set_id").alias("a"), "b"))
     families = stored(families, "set-families")
-    groups = components(stored(set_links(docs, families, sizes), "set-links")).withColumnRenamed("node", "set_id")
+    groups = components(stored(set_links(docs, families, rows), "set-links")).withColumnRenamed("node", "set_id")
 
     grouped = rows.drop("heads", "counts").join(groups, "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
