@@ -101,10 +101,10 @@ def _cut(queue: DataFrame, budget: float) -> float:
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus: every document as often as ``mix_plan`` takes it, with its own columns."""
     plan = mix_plan(docs, **options).where("copies > 0").groupBy("key_a", "key_b").agg(
-        F.sum("copies").cast("int").alias("__copies"))
-    keyed = docs.select("*", *text_key("doc_id", "text"))
-    return keyed.join(plan, ["key_a", "key_b"]).dropDuplicates(["key_a", "key_b"]).withColumn(
-        "__copy", F.explode(F.sequence(F.lit(1), "__copies"))).select(*docs.columns)
+        F.sum("copies").cast("int").alias("copies"))
+    keyed = docs.select(F.struct("*").alias("row"), *text_key("doc_id", "text"))
+    return keyed.join(plan, ["key_a", "key_b"]).dropDuplicates(["key_a", "key_b"]).select(
+        "row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def mixed_source_words(spark: SparkSession, root: str) -> DataFrame:

@@ -337,8 +337,8 @@ def keep_one_each(docs: DataFrame) -> DataFrame:
     chosen = groups.where("component IS NOT NULL").groupBy("component").agg(F.min(F.struct(
         F.col("doc_id").isNull(), "doc_id", "key_a", "key_b")).alias("kept")).select("kept.key_a", "kept.key_b")
     chosen = chosen.union(groups.where("component IS NULL").select("key_a", "key_b").distinct())
-    keyed = docs.select("*", *text_key("doc_id", "text"))
-    return keyed.join(chosen, ["key_a", "key_b"], "left_semi").dropDuplicates(["key_a", "key_b"]).select(*docs.columns)
+    keyed = docs.select(F.struct("*").alias("row"), *text_key("doc_id", "text"))
+    return keyed.join(chosen, ["key_a", "key_b"], "left_semi").dropDuplicates(["key_a", "key_b"]).select("row.*")
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

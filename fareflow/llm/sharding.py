@@ -88,7 +88,7 @@ def pack_into(sizes: list[int], shards: int) -> list[int]:
 
 
 def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
-    """Add ``shard`` (0 to ``shards`` - 1) to every row of ``docs``.
+    """Add ``shard`` (0 to ``shards`` - 1) to every row of ``docs``, in place of any column of that name.
 
     A row weighs its text's UTF-8 bytes plus 16; null and empty texts are one group. A group above
     a shard's share still stays whole, and the other shards then split the rest evenly. The driver
@@ -106,15 +106,15 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     bins = pack_into([size for _, _, size in items], shards)
     # Both tables have at most one row per slice, so they are broadcast at any corpus size.
     tables = []
-    for part, name in enumerate(("__large", "__bundle")):
+    for part, name in enumerate(("large", "bundle")):
         chosen = [(key, bin_) for (p, key, _), bin_ in zip(items, bins, strict=True) if p == part]
         tables.append(docs.sparkSession.createDataFrame(pa.table({
             name: pa.array([key for key, _ in chosen], pa.int64()),
             f"{name}_shard": pa.array([bin_ for _, bin_ in chosen], pa.int32())})))
-    return (docs.withColumn("__group", group)
-            .join(F.broadcast(tables[0]), F.col("__group") == F.col("__large"), "left")
-            .join(F.broadcast(tables[1]), _bundle(F.col("__group"), slices) == F.col("__bundle"), "left")
-            .select(*docs.columns, F.coalesce("__large_shard", "__bundle_shard").alias("shard")))
+    return (docs.drop("shard").select(F.struct("*").alias("row"), group.alias("group"))
+            .join(F.broadcast(tables[0]), F.col("group") == F.col("large"), "left")
+            .join(F.broadcast(tables[1]), _bundle(F.col("group"), slices) == F.col("bundle"), "left")
+            .select("row.*", F.coalesce("large_shard", "bundle_shard").alias("shard")))
 
 
 def _bundle(group, slices: int):
