@@ -117,11 +117,14 @@ class PassageIndex:
         width = self.edits[owners] + 1
         band = diagonals // width
         # Bands are two widths wide and overlap by one, so k neighbouring diagonals share a band.
-        keys = np.concatenate([np.stack([owners, band], 1), np.stack([owners, band - 1], 1)])
-        keys, counts = np.unique(keys, axis=0, return_counts=True)
-        for number, at in keys[counts >= self.needed[keys[:, 0]]]:
+        lowest = band.min(initial=0) - 1
+        span = int(band.max(initial=0) - lowest + 1)
+        keys = owners * span + band - lowest
+        keys, counts = np.unique(np.concatenate([keys, keys - 1]), return_counts=True)
+        enough = counts >= self.needed[keys // span]
+        for number, at in zip((keys[enough] // span).tolist(), (keys[enough] % span + lowest).tolist(), strict=True):
             step = int(self.edits[number]) + 1
-            yield int(number), int(at) * step - step, (int(at) + 3) * step + len(self.passages[number])
+            yield number, at * step - step, (at + 3) * step + len(self.passages[number])
 
 
 def build_index(rows: list[tuple[object, bytes]], share: float = EDIT_SHARE) -> PassageIndex | None:
@@ -139,7 +142,9 @@ def build_index(rows: list[tuple[object, bytes]], share: float = EDIT_SHARE) ->
     order = np.argsort(values, kind="stable")
     table = np.zeros(1 << TABLE_BITS, bool)
     table[slots(values)] = True
-    density = int((needed // -(-(sizes + edits) // STRIDE)).min())
+    # A match touches so many blocks, cut into pairs, and one pair holds at least its part of the grams.
+    pairs = -(-(-(-(sizes + edits + STRIDE) // STRIDE)) // 2)
+    density = int((-(-needed // pairs)).min())
     return PassageIndex([key for key, _ in rows], [text for _, text in rows], edits, needed, table, values[order],
                         owners[order], offsets[order], max(1, density))
 
