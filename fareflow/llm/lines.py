@@ -39,22 +39,22 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     # Rows with the same id and text share their places: the first keeps what is new, the others nothing.
     copy = F.row_number().over(Window.partitionBy(*KEY).orderBy(*KEY))
     texts = docs.select("doc_id", "text", *text_key("doc_id", "text")).join(later, KEY, "left").withColumn("copy", copy)
-    texts = texts.select("doc_id", "text", "copy", F.array_sort("places").alias("places"),
-                         F.explode(F.array(F.split("text", "\n"))).alias("lines"))
-    size = F.coalesce(F.size("lines"), F.lit(0))
-    places = F.when((F.col("copy") > 1) & (size >= WINDOW), F.sequence(F.lit(0), size - WINDOW)).otherwise(F.col("places"))
-    texts = texts.select("doc_id", "text", "lines", F.explode(F.array(places)).alias("places"))
+    n_lines = F.when(F.col("text").isNull(), 0).otherwise(
+        1 + F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))))
+    cut = F.col("places").isNotNull() | ((F.col("copy") > 1) & (F.col("n_lines") >= WINDOW))
+    texts = texts.withColumn("n_lines", n_lines).select(  # only texts that lose lines are cut into lines
+        "doc_id", "text", "n_lines", F.when(F.col("copy") > 1, F.sequence(F.lit(0), F.greatest(
+            F.col("n_lines") - WINDOW, F.lit(0)))).otherwise(F.array_sort("places")).alias("places"),
+        F.explode(F.array(F.when(cut, F.split("text", "\n")))).alias("lines"))
     # What stays lies before, between and after the covered stretches.
     gaps = F.zip_with(F.concat(F.array(F.lit(0)), F.transform("places", lambda p: p + WINDOW)),
                       F.concat("places", F.array(F.size("lines"))),
                       lambda start, end: F.struct(start.alias("start"), (end - start).alias("size")))
     kept = F.flatten(F.transform(F.filter(gaps, lambda g: g["size"] > 0),
                                  lambda g: F.slice("lines", g["start"] + 1, g["size"])))
-    texts = texts.select("doc_id", "text", "lines", F.explode(F.array(F.when(F.col("places").isNotNull(), kept))).alias("kept"))
-    n_lines = F.when(F.col("lines").isNull(), 0).otherwise(F.size("lines"))
+    texts = texts.select("doc_id", "text", "n_lines", F.explode(F.array(F.when(F.col("lines").isNotNull(), kept))).alias("kept"))
     return texts.select(
-        "doc_id", n_lines.alias("n_lines"),
-        F.when(F.col("kept").isNull(), 0).otherwise(n_lines - F.size("kept")).alias("n_removed"),
+        "doc_id", "n_lines", F.when(F.col("kept").isNull(), 0).otherwise(F.col("n_lines") - F.size("kept")).alias("n_removed"),
         F.when(F.col("kept").isNull(), F.col("text")).otherwise(F.array_join("kept", "\n")).alias("text"))
 
 
