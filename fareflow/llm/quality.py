@@ -17,6 +17,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from fareflow.llm.common import read_documents, stored, text_bytes
@@ -44,7 +45,7 @@ def _statistics(text: bytes) -> list[float]:
             different / count, sum(map(eq, words, words[1:])) / count, text.count(b"\n") / count]
 
 
-@pandas_udf("array<double>")
+@pandas_udf(T.ArrayType(T.DoubleType()))
 def text_statistics(texts: pd.Series) -> pd.Series:
     """Statistics of whole texts given as bytes: length, character classes, variety and repetition."""
     return texts.map(_statistics)
