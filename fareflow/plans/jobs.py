@@ -70,10 +70,11 @@ def guard_malformed(parsed: DataFrame, on_error: str) -> tuple[DataFrame, Observ
     if on_error == "fail":
         message = F.concat(
             F.lit("malformed trip line ("), F.col("reason"), F.lit(") in "),
-            F.coalesce(F.col("file_name"), F.lit("?")), F.lit(": "), F.substring(F.col("text"), 1, 200),
+            F.coalesce(F.col("file_name"), F.lit("?")), F.lit(": "), F.coalesce(F.col("text"), F.lit("")),
         )
-        check = F.when(F.col("reason").isNotNull(), F.raise_error(message)).otherwise(F.lit(True))
-        return parsed.where(check), None
+        # The row itself comes out of the check, so no later filter can drop a bad line before it is seen.
+        row = F.when(F.col("reason").isNotNull(), F.raise_error(message)).otherwise(F.struct(*parsed.columns))
+        return parsed.select(F.explode(F.array(row)).alias("row")).select("row.*"), None
     observation = Observation("trip_lines")
     observed = parsed.observe(
         observation,
@@ -133,9 +134,14 @@ def _both_reports(trips: DataFrame, order_col: str, airport: F.Column, min_durat
 
 def both_report_lines(lines: DataFrame, rate_code: str = AIRPORT_RATE_CODE,
                       min_passengers: int = AIRPORT_MIN_PASSENGERS, min_duration_s: int = LONG_TRIP_MIN_SECONDS,
-                      min_trips: int = LONG_TRIP_MIN_TRIPS, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """CSV lines of both reports over raw trip lines, tagged with ``report``."""
-    valid = valid_lines(parse_trip_lines(lines))
+                      min_trips: int = LONG_TRIP_MIN_TRIPS, zone: str = DEFAULT_ZONE,
+                      on_error: str = "skip") -> DataFrame:
+    """CSV lines of both reports over raw trip lines, tagged with ``report``.
+
+    ``on_error="fail"`` stops at the first malformed line instead of leaving it out.
+    """
+    parsed = parse_trip_lines(lines)
+    valid = valid_lines(guard_malformed(parsed, on_error)[0] if on_error != "skip" else parsed)
     return _both_reports(valid, "line_id", airport_line_predicate(rate_code, min_passengers), min_duration_s,
                          min_trips, zone)
 
@@ -176,7 +182,8 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"fareflow-{args.report}").getOrCreate()
     if args.report == "both":
-        run = write_both_reports(both_report_lines(read_lines(spark, args.input, args.input_format)), args.output)
+        run = write_both_reports(both_report_lines(
+            read_lines(spark, args.input, args.input_format), on_error=args.on_error), args.output)
         print(json.dumps({"report": "both", "output": run}))
         return
     run, counts = run_report(spark, args.report, args.input, args.output, args.on_error, args.input_format,

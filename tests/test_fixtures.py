@@ -216,6 +216,24 @@ def test_fail_mode_stops_at_first_malformed_line(spark):
     assert not isinstance(info.value, PythonException)
 
 
+@pytest.mark.parametrize("report", ["airport_alarms", "large_trips", "both"])
+@pytest.mark.parametrize("reason, line", [
+    ("too_few_fields", "1,2019-06-01 00:50:00"),
+    ("bad_vendor", "x,2019-06-01 00:50:00,2019-06-01 01:55:00,2,1.0,2"),
+    ("bad_pickup", "1,2019-02-30 00:50:00,2019-06-01 01:55:00,2,1.0,2"),
+    ("bad_dropoff", "1,2019-06-01 00:50:00,soon,2,1.0,2"),
+])
+def test_fail_mode_sees_every_reason(spark, report, reason, line):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src, out = os.path.join(work, "in"), os.path.join(work, "out")
+    _write_text(src, "a.csv", line + "\n")
+    with pytest.raises(Exception, match=rf"malformed trip line \({reason}\)"):
+        if report == "both":
+            jobs.both_report_lines(jobs.read_lines(spark, src), on_error="fail").collect()
+        else:
+            jobs.run_report(spark, report, src, out, on_error="fail")
+
+
 def test_both_reports_in_one_pass(spark):
     lines = lines_df(spark, F1 + F2)
     got = jobs.both_report_lines(lines).collect()
