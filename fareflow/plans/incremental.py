@@ -3,8 +3,9 @@
 Each store is a folder with committed parts and a commit log:
 
 * ``<store>/<table>/commit=<id>/`` holds the rows a run added or rewrote;
-* ``<store>/_log/commit=<id>/`` lists the batches (or files) that run applied,
-  and is written only after the data of that run is complete.
+* ``<store>/_log/commit=<id>/`` lists the batches (or files) that run applied, with
+  the commit's place in the sequence of commits, and is written only after the data
+  of that run is complete.
 
 A run reads only parts whose commit is in the log, so an interrupted run leaves
 nothing visible. Every run writes new folders under a new commit id and never
@@ -13,14 +14,13 @@ under another id. Batches already in the log are skipped, so applying a batch
 twice changes nothing, and a restart resumes at the first unapplied batch.
 
 The list of pending batch numbers is metadata (one value per delivery), so it
-is the only thing brought to the driver.
+is the only thing brought to the driver. One run at a time may write to a store.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,27 +30,20 @@ from fareflow.operators.lines import LONG_TRIP_MIN_SECONDS, parse_trip_lines, va
 from fareflow.operators.records import airport_predicate, usable
 from fareflow.operators.windows import ONE_HOUR_S, THREE_HOURS_S
 from fareflow.plans.reports import LONG_TRIP_MIN_TRIPS
-
-
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+from fareflow.sources.tables import read_if_present
 
 
 def commit_log(spark: SparkSession, store: str) -> DataFrame | None:
     """The commit log of ``store``: one row per applied batch (or file) and the commit that applied it."""
-    return _read(spark, f"{store}/_log")
+    return read_if_present(spark, f"{store}/_log")
 
 
 def _committed(spark: SparkSession, store: str, table: str) -> DataFrame | None:
     log = commit_log(spark, store)
-    rows = _read(spark, f"{store}/{table}")
+    rows = read_if_present(spark, f"{store}/{table}")
     if log is None or rows is None:
         return None
-    commits = log.select("commit").distinct()
-    return rows.join(commits, "commit", "left_semi")
+    return rows.join(log.select("commit", "sequence").distinct(), "commit")
 
 
 def _pending_batches(spark: SparkSession, batches: DataFrame, store: str, max_batches: int | None) -> list[int]:
@@ -62,9 +55,8 @@ def _pending_batches(spark: SparkSession, batches: DataFrame, store: str, max_ba
     return numbers[:max_batches] if max_batches else numbers
 
 
-def _commit_id(batches: list[int]) -> str:
-    """A new commit id; ids sort by the first and last batch they apply."""
-    return f"{batches[0]:06d}-{batches[-1]:06d}-{uuid.uuid4().hex[:10]}"
+def _new_commit() -> str:
+    return f"c{uuid.uuid4().hex}"
 
 
 def _write_new(rows: DataFrame, path: str) -> None:
@@ -72,7 +64,9 @@ def _write_new(rows: DataFrame, path: str) -> None:
 
 
 def _write_log(spark: SparkSession, store: str, commit: str, rows: DataFrame) -> None:
-    _write_new(rows, f"{store}/_log/commit={commit}")
+    log = commit_log(spark, store)
+    last = None if log is None else log.agg(F.max("sequence")).first()[0]
+    _write_new(rows.withColumn("sequence", F.lit((last or 0) + 1).cast("bigint")), f"{store}/_log/commit={commit}")
 
 
 # Content-keyed trips table
@@ -89,7 +83,7 @@ def merge_record_batches(spark: SparkSession, records: DataFrame, store: str,
     pending = _pending_batches(spark, records, store, max_batches)
     if not pending:
         return []
-    commit = _commit_id(pending)
+    commit = _new_commit()
     chunk = records.where(F.col("batch_no").isin(pending))
     content = content_columns(records)
     order = F.struct("batch_no", "record_id")
@@ -129,22 +123,17 @@ def _delta_summary(trips: DataFrame, window_s: int, zone: str, with_passengers:
 
 
 def _merge_summaries(current: DataFrame, delta: DataFrame) -> DataFrame:
-    """Combine stored and new window summaries; untouched windows pass through unchanged."""
+    """The windows of ``delta``, combined with what is stored for them. Other windows are left out."""
     keys = ["vendor_id", "window_start_s"]
     c, d = current.alias("c"), delta.alias("d")
-    joined = c.join(d, keys, "full_outer")
-    take_new_first = F.col("c.first_id").isNull() | (F.col("d.first_id") < F.col("c.first_id"))
-    take_new_last = F.col("c.last_id").isNull() | (F.col("d.last_id") > F.col("c.last_id"))
-    both = F.col("c.trips").isNotNull() & F.col("d.trips").isNotNull()
-    return joined.select(
+    new_first = F.col("c.first_id").isNull() | (F.col("d.first_id") < F.col("c.first_id"))
+    new_last = F.col("c.last_id").isNull() | (F.col("d.last_id") > F.col("c.last_id"))
+    return d.join(c, keys, "left").select(
         *keys,
-        (F.coalesce(F.col("c.trips"), F.lit(0)) + F.coalesce(F.col("d.trips"), F.lit(0))).alias("trips"),
-        F.when(take_new_first, F.col("d.first_id")).otherwise(F.col("c.first_id")).alias("first_id"),
-        F.when(take_new_first, F.col("d.first_pickup")).otherwise(F.col("c.first_pickup")).alias("first_pickup"),
-        F.when(take_new_last, F.col("d.last_id")).otherwise(F.col("c.last_id")).alias("last_id"),
-        F.when(take_new_last, F.col("d.last_dropoff")).otherwise(F.col("c.last_dropoff")).alias("last_dropoff"),
-        F.when(both, F.col("c.passengers") + F.col("d.passengers"))
-        .otherwise(F.coalesce(F.col("c.passengers"), F.col("d.passengers"))).alias("passengers"),
+        (F.coalesce("c.trips", F.lit(0)) + F.col("d.trips")).alias("trips"),
+        *[F.when(new_first, F.col(f"d.{n}")).otherwise(F.col(f"c.{n}")).alias(n) for n in ("first_id", "first_pickup")],
+        *[F.when(new_last, F.col(f"d.{n}")).otherwise(F.col(f"c.{n}")).alias(n) for n in ("last_id", "last_dropoff")],
+        (F.coalesce("c.passengers", F.lit(0)) + F.col("d.passengers")).alias("passengers"),
     )
 
 
@@ -153,7 +142,7 @@ def _upsert_windows(spark: SparkSession, records: DataFrame, store: str, trips:
     pending = _pending_batches(spark, records, store, max_batches)
     if not pending:
         return []
-    commit = _commit_id(pending)
+    commit = _new_commit()
     delta = _delta_summary(trips.where(F.col("batch_no").isin(pending)), window_s, zone, with_passengers)
     current = latest_summary(spark, store)
     merged = delta if current is None else _merge_summaries(current, delta)
@@ -163,12 +152,16 @@ def _upsert_windows(spark: SparkSession, records: DataFrame, store: str, trips:
 
 
 def latest_summary(spark: SparkSession, store: str) -> DataFrame | None:
-    """The window summaries as of the last commit, or None before the first."""
-    log = commit_log(spark, store)
-    if log is None:
+    """The window summaries as of the last commit, or None before the first.
+
+    A commit holds only the windows it touched, so each window comes from the latest commit that has it.
+    """
+    rows = _committed(spark, store, "summary")
+    if rows is None:
         return None
-    last = log.agg(F.max("commit")).first()[0]
-    return spark.read.parquet(f"{store}/summary/commit={last}")
+    keys = ["vendor_id", "window_start_s"]
+    values = [c for c in rows.columns if c not in (*keys, "commit", "sequence")]
+    return rows.groupBy(*keys).agg(*[F.max_by(c, "sequence").alias(c) for c in values])
 
 
 def upsert_airport_alarms(spark: SparkSession, records: DataFrame, store: str, max_batches: int | None = None,
@@ -211,37 +204,39 @@ def stored_large_trips(spark: SparkSession, store: str, min_trips: int = LONG_TR
 # Trip files ingested once each
 
 def ingest_new_files(spark: SparkSession, lines: DataFrame, files: DataFrame, store: str,
-                     max_batches: int | None = None) -> list[str]:
-    """Ingest the lines of trip files not yet done, oldest batch first; returns the files ingested.
+                     max_batches: int | None = None) -> list[int]:
+    """Ingest the lines of trip files not yet done, oldest batch first; returns the batches they came in.
 
     Trips go to ``<store>/trips``, rejected lines with their reason to
-    ``<store>/rejects``, and the file names to the commit log.
+    ``<store>/rejects``, and the file names to the commit log. The files of a run are
+    settled in ``<store>/_pending`` first, so a file that arrives meanwhile waits for the next run.
     """
     log = commit_log(spark, store)
-    todo = files.select("file_name", "batch_no")
+    todo = files.where("file_name IS NOT NULL AND batch_no IS NOT NULL").select("file_name", "batch_no")
     if log is not None:
         todo = todo.join(log.select("file_name"), "file_name", "left_anti")
-    pending = sorted((r.batch_no, r.file_name) for r in todo.collect())
     if max_batches:
-        keep = sorted({b for b, _ in pending})[:max_batches]
-        pending = [(b, f) for b, f in pending if b in keep]
-    if not pending:
+        todo = todo.join(todo.select("batch_no").distinct().orderBy("batch_no").limit(max_batches), "batch_no", "left_semi")
+    commit = _new_commit()
+    _write_new(todo, f"{store}/_pending/commit={commit}")
+    chosen = spark.read.schema(todo.schema).parquet(f"{store}/_pending/commit={commit}")
+    batches = sorted(r.batch_no for r in chosen.select("batch_no").distinct().collect())
+    if not batches:
         return []
-    names = [f for _, f in pending]
-    commit = _commit_id(sorted({b for b, _ in pending}))
-    chosen = spark.createDataFrame([(f,) for f in names], "file_name STRING")
-    # The names of one run's files are a short list; as an IN filter it reaches the Parquet scan.
-    parsed = parse_trip_lines(lines.where(F.col("file_name").isin(names)))
-    _write_new(valid_lines(parsed).select(
-        F.col("line_id").alias("seq"), "vendor_id", "pickup", "dropoff", "passenger_count", "rate_code",
-    ), f"{store}/trips/commit={commit}")
-    _write_new(parsed.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line_no", "reason"),
-               f"{store}/rejects/commit={commit}")
-    _write_log(spark, store, commit, chosen)
-    return names
+    parsed = parse_trip_lines(lines.join(chosen, "file_name", "left_semi")).persist()
+    try:
+        _write_new(valid_lines(parsed).select(
+            F.col("line_id").alias("seq"), "vendor_id", "pickup", "dropoff", "passenger_count", "rate_code",
+        ), f"{store}/trips/commit={commit}")
+        _write_new(parsed.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line_no", "reason"),
+                   f"{store}/rejects/commit={commit}")
+    finally:
+        parsed.unpersist()
+    _write_log(spark, store, commit, chosen.select("file_name"))
+    return batches
 
 
 def read_ingested(spark: SparkSession, store: str, table: str = "trips") -> DataFrame | None:
     """Committed rows of ``trips`` or ``rejects``."""
     rows = _committed(spark, store, table)
-    return None if rows is None else rows.drop("commit")
+    return None if rows is None else rows.drop("commit", "sequence")

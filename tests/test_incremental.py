@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
+import pytest
 from compare import assert_same_as_sql, spark_rows
+from pyspark.sql import functions as F
 
 from fareflow.functions.content import content_columns
+from fareflow.functions.timing import DEFAULT_ZONE, event_seconds, window_start
 from fareflow.operators.lines import ingest_trip_lines
+from fareflow.operators.records import airport_predicate
+from fareflow.operators.windows import ONE_HOUR_S
 from fareflow.plans import incremental as I
 from fareflow.plans.reports import airport_alarms_records, large_trips_records
 from fareflow.sources.tables import read_trip_files, read_trip_lines, read_trip_records
@@ -66,8 +72,40 @@ def test_file_ingest_in_steps_types_every_file_once(spark, sf_tiny):
     store = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     ingested, steps = _apply_in_steps(lambda: I.ingest_new_files(spark, lines, files, store, max_batches=STEP))
     assert steps > 1
-    assert sorted(ingested) == sorted(r.file_name for r in files.collect())
+    assert ingested == sorted(r.batch_no for r in files.select("batch_no").distinct().collect())
     trips = I.read_ingested(spark, store, "trips")
     expected = ingest_trip_lines(lines)
     assert sorted(spark_rows(trips.select(*expected.columns))) == sorted(spark_rows(expected))
     assert I.ingest_new_files(spark, lines, files, store) == []
+
+
+def _commit_rows(spark, store: str) -> list[int]:
+    rows = spark.read.parquet(f"{store}/summary").groupBy("commit").count()
+    log = spark.read.parquet(f"{store}/_log").select("commit", "sequence").distinct()
+    return [r["count"] for r in rows.join(log, "commit").orderBy("sequence").collect()]
+
+
+def test_batches_applied_out_of_order_are_all_kept_and_write_only_their_windows(spark, odd_dir):
+    records = read_trip_records(spark, odd_dir).where(airport_predicate())
+    batches = [r.batch_no for r in records.groupBy("batch_no").count().orderBy("batch_no").limit(4).collect()]
+    order = [batches[1], batches[3], batches[2], batches[0]]
+    store = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for batch in order:
+        assert I.upsert_airport_alarms(spark, records.where(F.col("batch_no") == batch), store) == [batch]
+    together = records.where(F.col("batch_no").isin(batches))
+    assert sorted(spark_rows(I.stored_airport_alarms(spark, store))) == sorted(
+        spark_rows(airport_alarms_records(together)))
+    window = window_start(event_seconds(F.col("pickup"), DEFAULT_ZONE), ONE_HOUR_S)
+    touched = {r.batch_no: r.n for r in together.groupBy("batch_no").agg(
+        F.count_distinct("vendor_id", window).alias("n")).collect()}
+    assert _commit_rows(spark, store) == [touched[b] for b in order]
+
+
+def test_an_unreadable_log_is_an_error_not_an_empty_store(spark, odd_dir):
+    store = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    records = read_trip_records(spark, odd_dir)
+    os.makedirs(f"{store}/_log/commit=c1")
+    with open(f"{store}/_log/commit=c1/part-0.parquet", "w") as file:
+        file.write("made up for the test: not a Parquet file")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        I.merge_record_batches(spark, records, store, max_batches=1)
