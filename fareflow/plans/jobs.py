@@ -38,7 +38,7 @@ from fareflow.operators.lines import (
 from fareflow.operators.records import airport_predicate, usable
 from fareflow.operators.windows import ONE_HOUR_S, THREE_HOURS_S
 from fareflow.plans.reports import LONG_TRIP_MIN_TRIPS, airport_alarms_from_parsed, large_trips_from_parsed
-from fareflow.sinks.csv import latest_partition, new_run_path, write_report_run
+from fareflow.sinks.csv import latest_run_path, new_run_path, note_run, write_report_run
 from fareflow.sources.text import read_text_lines
 
 ON_ERROR_MODES = ("skip", "fail")
@@ -162,13 +162,15 @@ def write_both_reports(report_lines: DataFrame, output_path: str) -> str:
     """
     run = new_run_path(output_path)
     report_lines.repartition("report").write.mode("errorifexists").partitionBy("report").text(run)
+    note_run(report_lines.sparkSession, run)
     return run
 
 
 def read_both_reports(spark: SparkSession, output_path: str) -> DataFrame:
     """The newest run of ``write_both_reports`` under ``output_path``, as ``report, line``."""
-    rows = spark.read.text(output_path)
-    return latest_partition(rows, "run").select("report", F.col("value").alias("line"))
+    rows = spark.read.text(latest_run_path(spark, output_path))
+    report = F.col("report") if "report" in rows.columns else F.lit(None).cast("string")  # a run without rows has no folders
+    return rows.select(report.alias("report"), F.col("value").alias("line"))
 
 
 def main(argv: list[str] | None = None) -> None:

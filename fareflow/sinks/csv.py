@@ -5,7 +5,8 @@ plain decimal, no quotes. The writer therefore never formats a timestamp
 itself, and the session time zone cannot leak into the text.
 
 Output is never replaced in place. Each run of a report goes to a new
-``run=<UTC time>-<random>`` folder, and readers take the newest run.
+``run=<UTC time>-<random>`` folder, which is noted in ``_runs`` once it is complete.
+Readers take the newest run noted there, also when it has no rows.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,6 +51,18 @@ def new_run_path(output_root: str) -> str:
     return f"{output_root.rstrip('/')}/run={stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def note_run(spark: SparkSession, path: str) -> None:
+    """Note that the run in the folder ``path`` is complete."""
+    root, run = path.rsplit("/", 1)
+    spark.range(1, numPartitions=1).select(F.lit(run).alias("run")).write.mode("append").parquet(f"{root}/_runs")
+
+
+def latest_run_path(spark: SparkSession, output_root: str) -> str:
+    """The folder of the newest complete run under ``output_root``."""
+    root = output_root.rstrip("/")
+    return f"{root}/{spark.read.parquet(f'{root}/_runs').agg(F.max('run')).first()[0]}"
+
+
 def write_report_csv(report: DataFrame, path: str, single_file: bool = True,
                      partition_by: list[str] | None = None) -> None:
     """Write ``report`` as headerless CSV into the new folder ``path``.
@@ -76,6 +89,7 @@ def write_report_run(report: DataFrame, output_root: str, single_file: bool = Tr
     """
     path = new_run_path(output_root)
     write_report_csv(report, path, single_file)
+    note_run(report.sparkSession, path)
     return path
 
 
@@ -97,13 +111,6 @@ def read_report_csv(spark, path: str, schema: T.StructType):
     return _typed(raw, schema)
 
 
-def latest_partition(rows: DataFrame, column: str) -> DataFrame:
-    """The rows whose ``column`` holds its greatest value (a scalar subquery, no driver round trip)."""
-    return rows.where(F.col(column) == rows.select(F.max(column)).scalar())
-
-
 def read_latest_report(spark, output_root: str, schema: T.StructType):
     """The newest run written by ``write_report_run`` under ``output_root``, typed with ``schema``."""
-    text_schema = T.StructType([*_text_schema(schema).fields, T.StructField("run", T.StringType())])
-    raw = spark.read.schema(text_schema).option("header", False).csv(output_root)
-    return _typed(latest_partition(raw, "run"), schema)
+    return read_report_csv(spark, latest_run_path(spark, output_root), schema)

@@ -197,6 +197,19 @@ def test_text_job_writes_one_headerless_file_per_run_and_keeps_earlier_runs(spar
         ("2019-06-01 00:40:00", "2019-06-01 00:35:00", 5)]
 
 
+def test_latest_run_counts_even_without_rows(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    full, empty, out, both = (os.path.join(work, x) for x in ("full", "empty", "out", "both"))
+    _write_text(full, "a.csv", F4)
+    _write_text(empty, "a.csv", "")
+    for src, rows in ((full, 1), (empty, 0), (full, 1)):
+        jobs.run_report(spark, "airport_alarms", src, out)
+        assert read_latest_report(spark, out, AIRPORT_SCHEMA).count() == rows
+        jobs.write_both_reports(jobs.both_report_lines(jobs.read_lines(spark, src)), both)
+        assert [(r.report, r.line) for r in jobs.read_both_reports(spark, both).collect()] == [
+            ("airport_alarms", "1,2019-06-01 00:40:00,2019-06-01 00:35:00,5")] * rows
+
+
 def test_text_order_follows_files_and_lines(spark):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     _write_text(work, "a.csv", F4)
