@@ -10,7 +10,7 @@ the next unseen delivery.
 from __future__ import annotations
 
 from collections import defaultdict
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -22,6 +22,7 @@ LINE_BATCH_SCHEMA = T.StructType([*TRIP_LINES_SCHEMA.fields, T.StructField("batc
 
 
 PARTITION_COLUMN = "batch_no"
+PROGRESS_POLL_S = 1
 
 
 def read_deliveries(spark: SparkSession, landing: str, schema: T.StructType,
@@ -58,12 +59,14 @@ def read_line_deliveries(spark: SparkSession, landing: str) -> DataFrame:
 
 @dataclass
 class StreamRun:
-    """What a finished run of one or more streaming queries reported."""
+    """What a finished run of one or more streaming queries reported, over all of its micro-batches.
+
+    Spark counts dropped rows after adding up each task's rows of a window, so several late trips may count as
+    one. ``late_rows_writer`` writes out every late trip.
+    """
 
-    batches: int = 0
     input_rows: int = 0
     rows_dropped_by_watermark: int = 0
-    progress: list[dict] = field(default_factory=list)
 
 
 class LateRowTally(StreamingQueryListener):
@@ -104,13 +107,13 @@ def run_until_caught_up(*writers: DataStreamWriter) -> StreamRun:
     has landed since.
     """
     queries: list[StreamingQuery] = [w.trigger(availableNow=True).start() for w in writers]
-    run = StreamRun()
-    for query in queries:
-        query.awaitTermination()
-        for progress in query.recentProgress:
-            run.progress.append(progress)
-            run.batches += 1
-            run.input_rows += int(progress.get("numInputRows", 0) or 0)
-            for op in progress.get("stateOperators", []) or []:
-                run.rows_dropped_by_watermark += int(op.get("numRowsDroppedByWatermark", 0) or 0)
-    return run
+    seen: dict[tuple, tuple[int, int]] = {}
+    running = True
+    while running:  # Spark keeps only the latest updates of a query, so they are noted while it runs
+        running = not all([query.awaitTermination(PROGRESS_POLL_S) for query in queries])
+        for query in queries:
+            for update in query.recentProgress:
+                seen[str(query.runId), update["batchId"], update["timestamp"]] = (
+                    int(update["numInputRows"] or 0),
+                    sum(int(op["numRowsDroppedByWatermark"] or 0) for op in update["stateOperators"]))
+    return StreamRun(*(sum(part) for part in zip((0, 0), *seen.values(), strict=True)))

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -26,6 +25,7 @@ from fareflow.functions.content import content_columns
 from fareflow.functions.timing import window_start
 from fareflow.operators.lines import valid_lines
 from fareflow.sinks.csv import formatted, write_report_csv
+from fareflow.sources.tables import read_if_present
 from fareflow.streaming.reports import parsed_with_batch, window_end_s, with_event_time
 
 
@@ -38,15 +38,14 @@ def _write_epoch(rows: DataFrame, output: str, epoch_id: int) -> None:
     rows.write.mode("errorifexists").parquet(epoch_path(output, epoch_id))
 
 
-def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def report_csv_writer(report: DataFrame, output: str, checkpoint: str) -> DataStreamWriter:
-    """Append each closed window once to a headerless CSV folder."""
+    """Append each closed window once to a headerless CSV folder.
+
+    Deliveries that wait together are judged as if they had come one by one. For that, late rows must be
+    held against the watermark of the batch at hand, which Spark does only for queries with a single stateful
+    operator, as the reports are. A query keeps the setting of its first start in its checkpoint.
+    """
+    report.sparkSession.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
     return (formatted(report).writeStream.format("csv")
             .option("header", False)
             .option("path", output)
@@ -69,7 +68,7 @@ def late_rows_writer(trips: DataFrame, size_s: int, columns: list[str], output:
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        history = _read_if_present(spark, state_path)
+        history = read_if_present(spark, state_path)
         previous = None
         if history is not None:
             previous = history.where(F.col("epoch") < epoch_id).agg(F.max("max_event_s")).first()[0]
@@ -179,7 +178,7 @@ def read_epochs_or_empty(spark: SparkSession, output: str, schema: StructType) -
 
     Each epoch counts once, however many attempts wrote it.
     """
-    rows = _read_if_present(spark, output)
+    rows = read_if_present(spark, output)
     if rows is None:
         return spark.createDataFrame([], schema)
     return one_attempt_per_epoch(rows).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareflow.functions.content import DELIVERY_COLUMNS
+from fareflow.functions.content import content_with_nulls
 from fareflow.functions.timing import DEFAULT_ZONE, clock_duration_seconds, event_seconds, window_start
 from fareflow.operators.lines import (
     AIRPORT_MIN_PASSENGERS,
@@ -121,10 +121,9 @@ def approx_distinct_airport_trips(records: DataFrame, rsd: float = 0.01, window_
     watermark, in update mode, so no record is dropped as late and each batch
     emits only the windows it touched.
     """
-    content = [c for c in records.columns if c not in DELIVERY_COLUMNS]
     counted = records.where(airport_predicate()).select(
         "vendor_id", window_start(event_seconds(F.col("pickup"), zone), window_s).alias("window_start_s"),
-        F.struct(*content).alias("_trip"),
+        content_with_nulls(records).alias("_trip"),
     )
     return counted.groupBy("vendor_id", "window_start_s").agg(F.approx_count_distinct("_trip", rsd).alias("trips"))
 

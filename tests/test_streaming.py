@@ -82,6 +82,28 @@ def test_late_row_restart_and_open_window(spark):
     assert read_report_csv(spark, f"{work}/out", AIRPORT_SCHEMA).count() == 2
 
 
+def test_a_backlog_gives_the_rows_of_one_by_one_delivery(spark):
+    results = []
+    for waiting in (False, True):
+        work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        landing = f"{work}/landing"
+        for batch, lines in enumerate([
+            [(1, F6[0])], [(2, F6[1])], [(3, F6[2]), (4, F6[3])], [(5, F6[4]), (6, F6[2])],
+            [(7, "1,2019-06-01 05:05:00,2019-06-01 05:30:00,2,x,2")], [(8, F6[1])],
+        ]):
+            _land_lines(spark, landing, batch, lines)
+            if batch == 0 or not waiting:
+                _run_airport(spark, landing, work)
+                _run_late(spark, landing, work)
+        _run_airport(spark, landing, work)
+        _run_late(spark, landing, work)
+        late = spark.read.parquet(f"{work}/late").select("line_id").collect()
+        rows = read_report_csv(spark, f"{work}/out", AIRPORT_SCHEMA).collect()
+        results.append((sorted((str(r.first_pickup), r.passengers) for r in rows), sorted(r.line_id for r in late)))
+    assert results[0] == results[1] == ([
+        ("2019-06-01 00:10:00", 2), ("2019-06-01 02:30:00", 8), ("2019-06-01 03:00:00", 6)], [3, 6, 8])
+
+
 def _record(record_id, batch_no, vendor, pickup, dropoff, passengers=2, rate="2", congestion=2.5):
     received = dt.datetime(2019, 6, 2, 8, 0, 0, tzinfo=dt.timezone.utc)
     surcharges = None if congestion is None else (0.5, 0.5, 0.3, congestion)
