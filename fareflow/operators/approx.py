@@ -48,10 +48,10 @@ def approx_distinct_dropoff_zones(records: DataFrame, rsd: float = DISTINCT_RSD)
 def frequent_zone_pairs(records: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Ordered pickup/dropoff zone pairs carrying at least ``min_share`` of all trips.
 
-    The pair counts are exact, which is within any allowed error. The total
-    is a scalar subquery, so no cross join or single-partition window is needed.
+    The pair counts are exact, which is within any allowed error. The total adds up
+    the same counts in a scalar subquery, so the feed is read and shuffled once.
     """
     pairs = records.where(F.col("pu_location").isNotNull() & F.col("do_location").isNotNull())
-    total = pairs.select(F.count(F.lit(1))).scalar()
     counts = pairs.groupBy("pu_location", "do_location").agg(F.count(F.lit(1)).alias("trips"))
+    total = counts.select(F.sum("trips")).scalar()
     return counts.where(F.col("trips") >= total * F.lit(min_share))

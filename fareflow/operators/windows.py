@@ -13,26 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareflow.functions.timing import DEFAULT_ZONE, clock_day, event_seconds, window_start
+from fareflow.functions.timing import clock_day, window_start
 
 ONE_HOUR_S = 3600
 THREE_HOURS_S = 3 * 3600
 
 
-def with_event_time(df: DataFrame, pickup_col: str = "pickup", zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Add ``event_s``, the Unix seconds of the pickup read as clock time in ``zone``."""
-    return df.withColumn("event_s", event_seconds(F.col(pickup_col), zone))
-
-
-def assign_window(df: DataFrame, size_s: int, event_col: str = "event_s") -> DataFrame:
-    """Add ``window_start_s`` and ``window_end_s`` of the epoch-aligned tumbling window.
-
-    The start is inside the window and the end is not.
-    """
-    start = window_start(F.col(event_col), size_s)
-    return df.withColumn("window_start_s", start).withColumn("window_end_s", start + F.lit(size_s))
-
-
 def window_summary(trips: DataFrame, size_s: int, order_col: str, *, with_passengers: bool = True,
                    event_col: str = "event_s") -> DataFrame:
     """One row per vendor and window holding trips.
