@@ -4,6 +4,9 @@ Equal windows of 35 words have the same anchor, the eight-word run with the smal
 Stretches of windows around one anchor are therefore dealt by that anchor into shards. Stretches whose
 anchor is unique are done, and so are equal stretches. The others go into a compressed FM-index per
 shard, where backward search over a wavelet matrix finds how far each stretch matches elsewhere.
+
+An anchor can be part of a passage that a large share of all documents holds, each time between other
+words. Its stretches would overfill one task, so their windows are counted one by one, by hash.
 """
 
 from __future__ import annotations
@@ -22,10 +25,20 @@ WINDOW = 35
 ANCHOR = 8
 REACH = WINDOW - ANCHOR + 1  # anchor places in a window
 BUCKET_TEXT = 16 << 20       # bytes of text per bucket of anchors
-SHARD_WORDS = 1_500_000
+SHARD_WORDS = 1_500_000      # words in one FM-index
+TASK_STRETCHES = 1_000_000   # stretches that one task takes
 BASE = 0x9E3779B97F4A7C15
 
 
+def run_hashes(hashes: np.ndarray, first: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Hash of each run of ``length`` word hashes from ``first`` on."""
+    power = np.full(len(hashes) + 1, BASE, np.uint64)
+    inverse = np.full(len(hashes) + 1, pow(BASE, -1, 1 << 64), np.uint64)
+    power[0] = inverse[0] = 1
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(hashes) * np.cumprod(power)[:-1])])
+    return mixed((sums[first + length] - sums[first]) * np.cumprod(inverse)[first] + length.astype(np.uint64))
+
+
 def stretches(words: list[bytes]) -> tuple[np.ndarray, ...]:
     """Runs of windows with the same anchor: anchor hash, content hash, first window, number of windows."""
     count = len(words) - WINDOW + 1
@@ -40,11 +53,7 @@ def stretches(words: list[bytes]) -> tuple[np.ndarray, ...]:
         place, width = np.where(grams[right] < grams[left], right, left), width + step
     first = np.flatnonzero(np.diff(place, prepend=-1))
     size = np.diff(first, append=count)
-    power = np.full(len(words) + 1, BASE, np.uint64)
-    inverse = np.full(len(words) + 1, pow(BASE, -1, 1 << 64), np.uint64)
-    power[0] = inverse[0] = 1
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(hashes) * np.cumprod(power)[:-1])])
-    content = mixed((sums[first + size + WINDOW - 1] - sums[first]) * np.cumprod(inverse)[first] + size.astype(np.uint64))
+    content = run_hashes(hashes, first, size + WINDOW - 1)
     return grams[place[first]], content, first.astype(np.int32), size.astype(np.int32)
 
 
@@ -122,15 +131,11 @@ def _table(**columns) -> pa.Table:
     return pa.table({name: pa.array(values) for name, values in columns.items()})
 
 
-def _anchored(docs: DataFrame, buckets: int) -> DataFrame:
-    """Stretches whose anchor occurs again: key (of the text), first, size, anchor and state.
+PACKED = {"anchor": np.uint64, "content": np.uint64, "key": np.int64, "first": np.int32, "size": np.int32}
 
-    State 0: all windows are repeated. State 1: a copy of such a stretch for the index. State 2: the stretch
-    occurs once and is to be looked up.
-    """
-    names = ("anchor", "content", "key", "first", "size")
-    types = (np.uint64, np.uint64, np.int64, np.int32, np.int32)
 
+def _packed(docs: DataFrame, buckets: int) -> DataFrame:
+    """The stretches of all texts, dealt into buckets by anchor and packed as one row per batch and bucket."""
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = [stretches(text.split()) for text in batch.column(1).to_pylist()]
@@ -140,13 +145,26 @@ def _anchored(docs: DataFrame, buckets: int) -> DataFrame:
             key = np.repeat(batch.column(0).to_numpy(), [len(x[0]) for x in parts])
             bucket = (mixed(anchor) % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
-            bucket, cuts = np.unique(bucket[order], return_index=True)
+            bucket, cuts, count = np.unique(bucket[order], return_index=True, return_counts=True)
             packed = [[x.tobytes() for x in np.split(array[order], cuts[1:])] for array in (anchor, content, key, first, size)]
-            yield pa.RecordBatch.from_arrays([pa.array(bucket), *(pa.array(x, pa.binary()) for x in packed)], ["bucket", *names])
+            yield pa.RecordBatch.from_arrays([pa.array(bucket), pa.array(count), *(pa.array(x[:len(bucket)], pa.binary()) for x in packed)],
+                                             ["bucket", "stretches", *PACKED])
+
+    return docs.mapInArrow(send, "bucket long, stretches long, " + ", ".join(f"{n} binary" for n in PACKED))
 
+
+def _unpacked(table: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
+    return [flat((np.frombuffer(x, PACKED[n]) for x in table.column(n).to_pylist()), PACKED[n]) for n in names]
+
+
+def _met(packed: DataFrame) -> DataFrame:
+    """Stretches whose anchor occurs again: key (of the text), first, size, anchor and state.
+
+    State 0: all windows are repeated. State 1: a copy of such a stretch for the index. State 2: the stretch
+    occurs once and is to be looked up.
+    """
     def meet(table: pa.Table) -> pa.Table:
-        anchor, content, key, first, size = (
-            flat((np.frombuffer(x, t) for x in table.column(n).to_pylist()), t) for n, t in zip(names, types, strict=True))
+        anchor, content, key, first, size = _unpacked(table, *PACKED)
         order = np.lexsort((content, anchor))
         anchor, content, key, first, size = (x[order] for x in (anchor, content, key, first, size))
         new_anchor = np.diff(anchor, prepend=~anchor[:1]) != 0
@@ -158,20 +176,49 @@ def _anchored(docs: DataFrame, buckets: int) -> DataFrame:
         return _table(key=key[rows], first=first[rows], size=size[rows], anchor=anchor[rows].view(np.int64),
                       state=np.repeat(np.arange(3, dtype=np.int32), [len(x) for x in chosen]))
 
-    return docs.mapInArrow(send, "bucket long, " + ", ".join(f"{n} binary" for n in names)).groupBy("bucket").applyInArrow(
-        meet, "key long, first int, size int, anchor long, state int")
+    return packed.groupBy("bucket").applyInArrow(meet, "key long, first int, size int, anchor long, state int")
+
+
+def _counted(docs: DataFrame, asked: DataFrame) -> DataFrame:
+    """Windows (key, first, size) of the asked stretches that occur twice or more among them.
+
+    Every window is a row of its own, so Spark can spread one anchor, and even one window, over many tasks.
+    """
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            firsts, windows = [], []
+            for text, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
+                firsts.append(np.concatenate([np.arange(s["first"], s["first"] + s["size"]) for s in spans]))
+                windows.append(run_hashes(word_hashes(text.split()), firsts[-1], np.full(len(firsts[-1]), WINDOW)))
+            key = np.repeat(batch.column(0).to_numpy(), [len(x) for x in firsts])
+            yield pa.RecordBatch.from_arrays([pa.array(flat(windows).view(np.int64)), pa.array(key), pa.array(
+                flat(firsts, np.int64).astype(np.int32))], ["window", "key", "first"])
+
+    # Stored, so that Spark knows its size: when it is small, the texts need no shuffle.
+    spans = stored(asked.groupBy("key").agg(F.collect_set(F.struct("first", "size")).alias("spans")), "spans")
+    windows = stored(docs.join(spans, "key").select("key", "text", "spans").mapInArrow(
+        cut, "window long, key long, first int"), "windows")
+    repeated = windows.groupBy("window").count().where("count > 1")
+    return windows.join(repeated, "window", "left_semi").select("key", "first", F.lit(1).alias("size"))
 
 
 def _looked_up(docs: DataFrame, asked: DataFrame, shards: int) -> DataFrame:
-    """Windows (key, first, size) of the asked stretches that the FM-index of their shard holds twice."""
+    """Windows (key, first, size) of the asked stretches that the FM-index of their shard holds twice.
+
+    A stretch with copies is needed once, so each task passes over texts that it has had before.
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        had = set()
         for batch in batches:
             at, text = [], []
-            for i, (words, spans) in enumerate(zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)):
+            for key, words, spans in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if key in had:
+                    continue
+                had.add(key)
                 words = words.split()
-                at += [(batch.column(0)[i].as_py(), s["first"], s["state"], s["shard"]) for s in spans]
+                at += [(key, s["first"], s["state"], s["shard"]) for s in spans]
                 text += [b" ".join(words[s["first"]:s["first"] + s["size"] + WINDOW - 1]) for s in spans]
-            columns = [pa.array(x, t) for x, t in zip(zip(*at, strict=True), (pa.int64(), pa.int32(), pa.int32(), pa.int64()), strict=True)]
+            columns = [pa.array(x, t) for x, t in zip(list(zip(*at, strict=True)) or [[]] * 4, (pa.int64(), pa.int32(), pa.int32(), pa.int64()), strict=True)]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(text, pa.binary())], ["key", "first", "state", "shard", "words"])
 
     def search(table: pa.Table) -> pa.Table:
@@ -195,20 +242,34 @@ def _looked_up(docs: DataFrame, asked: DataFrame, shards: int) -> DataFrame:
         search, "key long, first int, size int")
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, task_stretches: int = TASK_STRETCHES, shard_words: int = SHARD_WORDS) -> DataFrame:
     """Texts without the words of any 35-word window that also starts anywhere else, in any document.
 
     Words are compared unchanged. Windows are judged on the input, so no copy stays. Returns one row per input
     row: doc_id, n_words, n_removed and kept (the words left, joined by one space, as UTF-8 bytes). Null and
-    empty texts have no words. Texts under 35 words keep all.
+    empty texts have no words. Texts under 35 words keep all. ``task_stretches`` and ``shard_words`` bound what
+    one task holds and do not change the result.
     """
     texts = docs.select(F.xxhash64("text").alias("key"), text_bytes().alias("text"))
     volume = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    found = stored(_anchored(texts, max(1, ceil(volume / BUCKET_TEXT))), "stretches")
+    packed = stored(_packed(texts, max(1, ceil(volume / BUCKET_TEXT))), "stretches")
+    full = stored(packed.groupBy("bucket").agg(F.sum("stretches").alias("stretches")).where(
+        F.col("stretches") > task_stretches).select("bucket"), "full-buckets")
+    found = stored(_met(packed.join(full, "bucket", "left_anti")), "repeats")
     asked = found.where("state > 0")
-    words = asked.agg(F.sum(F.col("size") + WINDOW)).first()[0] or 0
+    per_anchor = asked.groupBy("anchor").agg(F.sum(F.col("size") + WINDOW).alias("words"))
+    common = stored(per_anchor.where(F.col("words") > shard_words).select("anchor"), "common-anchors")
+    rare = asked.join(common, "anchor", "left_anti")
+    words = rare.agg(F.sum(F.col("size") + WINDOW)).first()[0] or 0
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in _unpacked(batch, "key", "first", "size")], ["key", "first", "size"])
+
+    crowded = packed.join(full, "bucket", "left_semi").mapInArrow(unpack, "key long, first int, size int").union(
+        asked.join(common, "anchor", "left_semi").select("key", "first", "size"))
     repeated = found.where("state = 0").select("key", "first", "size").union(
-        _looked_up(texts, asked, max(1, ceil(words / SHARD_WORDS))))
+        _looked_up(texts, rare, max(1, ceil(words / shard_words)))).union(_counted(texts, crowded))
     spans = repeated.groupBy("key").agg(F.collect_set(F.struct("first", "size")).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
