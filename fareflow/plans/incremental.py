@@ -38,7 +38,8 @@ def commit_log(spark: SparkSession, store: str) -> DataFrame | None:
     return read_if_present(spark, f"{store}/_log")
 
 
-def _committed(spark: SparkSession, store: str, table: str) -> DataFrame | None:
+def committed(spark: SparkSession, store: str, table: str) -> DataFrame | None:
+    """Rows of ``table`` that logged commits wrote, or None before the first commit."""
     log = commit_log(spark, store)
     rows = read_if_present(spark, f"{store}/{table}")
     if log is None or rows is None:
@@ -46,7 +47,8 @@ def _committed(spark: SparkSession, store: str, table: str) -> DataFrame | None:
     return rows.join(log.select("commit", "sequence").distinct(), "commit")
 
 
-def _pending_batches(spark: SparkSession, batches: DataFrame, store: str, max_batches: int | None) -> list[int]:
+def pending_batches(spark: SparkSession, batches: DataFrame, store: str, max_batches: int | None) -> list[int]:
+    """Batch numbers not yet applied to ``store``, oldest first."""
     log = commit_log(spark, store)
     todo = batches.select("batch_no").distinct()
     if log is not None:
@@ -55,18 +57,25 @@ def _pending_batches(spark: SparkSession, batches: DataFrame, store: str, max_ba
     return numbers[:max_batches] if max_batches else numbers
 
 
-def _new_commit() -> str:
+def new_commit() -> str:
+    """A commit id that no other run uses."""
     return f"c{uuid.uuid4().hex}"
 
 
-def _write_new(rows: DataFrame, path: str) -> None:
+def write_new(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` to a folder that does not exist yet."""
     rows.write.mode("errorifexists").parquet(path)
 
 
 def _write_log(spark: SparkSession, store: str, commit: str, rows: DataFrame) -> None:
     log = commit_log(spark, store)
     last = None if log is None else log.agg(F.max("sequence")).first()[0]
-    _write_new(rows.withColumn("sequence", F.lit((last or 0) + 1).cast("bigint")), f"{store}/_log/commit={commit}")
+    write_new(rows.withColumn("sequence", F.lit((last or 0) + 1).cast("bigint")), f"{store}/_log/commit={commit}")
+
+
+def log_batches(spark: SparkSession, store: str, commit: str, batches: list[int]) -> None:
+    """Log that ``commit`` is complete and applied ``batches``."""
+    _write_log(spark, store, commit, spark.createDataFrame([(b,) for b in batches], "batch_no BIGINT"))
 
 
 # Content-keyed trips table
@@ -80,27 +89,27 @@ def merge_record_batches(spark: SparkSession, records: DataFrame, store: str,
     earliest batch, then the smallest ``record_id``, is kept. That is the same
     result as applying them one by one. Returns the batches applied.
     """
-    pending = _pending_batches(spark, records, store, max_batches)
+    pending = pending_batches(spark, records, store, max_batches)
     if not pending:
         return []
-    commit = _new_commit()
+    commit = new_commit()
     chunk = records.where(F.col("batch_no").isin(pending))
     content = content_columns(records)
     order = F.struct("batch_no", "record_id")
     others = [c for c in records.columns if c not in content]
     fresh = chunk.groupBy(*content).agg(*[F.min_by(c, order).alias(c) for c in others]).select(*records.columns)
-    existing = _committed(spark, store, "trips")
+    existing = committed(spark, store, "trips")
     if existing is not None:
         known = existing.select(*content)
         fresh = fresh.join(known, same_content(fresh, known, content), "left_anti")
-    _write_new(fresh, f"{store}/trips/commit={commit}")
-    _write_log(spark, store, commit, spark.createDataFrame([(b,) for b in pending], "batch_no BIGINT"))
+    write_new(fresh, f"{store}/trips/commit={commit}")
+    log_batches(spark, store, commit, pending)
     return pending
 
 
 def read_merged_trips(spark: SparkSession, store: str, columns: list[str]) -> DataFrame | None:
     """The committed trips table, or None before the first commit."""
-    rows = _committed(spark, store, "trips")
+    rows = committed(spark, store, "trips")
     return None if rows is None else rows.select(*columns)
 
 
@@ -139,15 +148,15 @@ def _merge_summaries(current: DataFrame, delta: DataFrame) -> DataFrame:
 
 def _upsert_windows(spark: SparkSession, records: DataFrame, store: str, trips: DataFrame, window_s: int,
                     zone: str, with_passengers: bool, max_batches: int | None) -> list[int]:
-    pending = _pending_batches(spark, records, store, max_batches)
+    pending = pending_batches(spark, records, store, max_batches)
     if not pending:
         return []
-    commit = _new_commit()
+    commit = new_commit()
     delta = _delta_summary(trips.where(F.col("batch_no").isin(pending)), window_s, zone, with_passengers)
     current = latest_summary(spark, store)
     merged = delta if current is None else _merge_summaries(current, delta)
-    _write_new(merged, f"{store}/summary/commit={commit}")
-    _write_log(spark, store, commit, spark.createDataFrame([(b,) for b in pending], "batch_no BIGINT"))
+    write_new(merged, f"{store}/summary/commit={commit}")
+    log_batches(spark, store, commit, pending)
     return pending
 
 
@@ -156,7 +165,7 @@ def latest_summary(spark: SparkSession, store: str) -> DataFrame | None:
 
     A commit holds only the windows it touched, so each window comes from the latest commit that has it.
     """
-    rows = _committed(spark, store, "summary")
+    rows = committed(spark, store, "summary")
     if rows is None:
         return None
     keys = ["vendor_id", "window_start_s"]
@@ -217,18 +226,18 @@ def ingest_new_files(spark: SparkSession, lines: DataFrame, files: DataFrame, st
         todo = todo.join(log.select("file_name"), "file_name", "left_anti")
     if max_batches:
         todo = todo.join(todo.select("batch_no").distinct().orderBy("batch_no").limit(max_batches), "batch_no", "left_semi")
-    commit = _new_commit()
-    _write_new(todo, f"{store}/_pending/commit={commit}")
+    commit = new_commit()
+    write_new(todo, f"{store}/_pending/commit={commit}")
     chosen = spark.read.schema(todo.schema).parquet(f"{store}/_pending/commit={commit}")
     batches = sorted(r.batch_no for r in chosen.select("batch_no").distinct().collect())
     if not batches:
         return []
     parsed = parse_trip_lines(lines.join(chosen, "file_name", "left_semi")).persist()
     try:
-        _write_new(valid_lines(parsed).select(
+        write_new(valid_lines(parsed).select(
             F.col("line_id").alias("seq"), "vendor_id", "pickup", "dropoff", "passenger_count", "rate_code",
         ), f"{store}/trips/commit={commit}")
-        _write_new(parsed.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line_no", "reason"),
+        write_new(parsed.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line_no", "reason"),
                    f"{store}/rejects/commit={commit}")
     finally:
         parsed.unpersist()
@@ -238,5 +247,5 @@ def ingest_new_files(spark: SparkSession, lines: DataFrame, files: DataFrame, st
 
 def read_ingested(spark: SparkSession, store: str, table: str = "trips") -> DataFrame | None:
     """Committed rows of ``trips`` or ``rejects``."""
-    rows = _committed(spark, store, table)
+    rows = committed(spark, store, table)
     return None if rows is None else rows.drop("commit", "sequence")

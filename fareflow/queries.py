@@ -1,7 +1,7 @@
 """Ready-made jobs over a folder of trip tables, each a function of ``(spark, root)``.
 
-``root`` holds ``trip_lines.parquet``, ``trip_files.parquet`` and
-``trip_records.parquet``. Every function returns a lazy DataFrame that reads
+``root`` holds ``trip_lines.parquet``, ``trip_files.parquet``, ``trip_records.parquet`` and
+``trip_updates.parquet``. Every function returns a lazy DataFrame that reads
 those tables in full. Jobs whose purpose is to write output write to the
 session's shared checkpoint folder and return what they wrote.
 """
@@ -12,11 +12,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareflow.operators import approx, audits, dedup, lines, records
-from fareflow.plans import jobs, reports
+from fareflow.operators import approx, audits, dedup, lateness, lines, records
+from fareflow.plans import jobs, reports, updates
 from fareflow.session import shared_dir
 from fareflow.sinks.csv import report_lines
-from fareflow.sources.tables import read_trip_files, read_trip_lines, read_trip_records
+from fareflow.sources.tables import read_trip_files, read_trip_lines, read_trip_records, read_trip_updates
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -235,3 +235,32 @@ def approx_distinct_dropoff_zones(spark: SparkSession, root: str) -> DataFrame:
 def frequent_zone_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Zone pairs carrying at least one percent of all trips."""
     return approx.frequent_zone_pairs(read_trip_records(spark, root))
+
+
+# Lateness
+
+def watermark_delay_profile(spark: SparkSession, root: str) -> DataFrame:
+    """How many records each whole-hour watermark delay would newly admit."""
+    return lateness.watermark_delay_profile(read_trip_records(spark, root))
+
+
+def late_rows_by_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Counted and late lines per report, delivery batch and uploader."""
+    return lateness.late_rows_by_batch(read_trip_lines(spark, root), read_trip_files(spark, root))
+
+
+# Keyed trip changes
+
+def merge_trip_updates(spark: SparkSession, root: str) -> DataFrame:
+    """The trips table after all corrections and cancellations, merged one batch at a time."""
+    store, changes = scratch_path(spark, "trip-updates"), read_trip_updates(spark, root)
+    while updates.merge_update_batches(spark, changes, store, max_batches=1):
+        pass
+    return updates.current_trips(spark, store)
+
+
+def airport_alarm_changes(spark: SparkSession, root: str) -> DataFrame:
+    """How each batch of trip changes moved the hourly airport totals."""
+    store = scratch_path(spark, "airport-changes")
+    updates.log_airport_changes(spark, read_trip_updates(spark, root), store)
+    return updates.airport_changes(spark, store)

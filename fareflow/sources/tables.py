@@ -86,3 +86,8 @@ def read_trip_files(spark: SparkSession, root: str) -> DataFrame:
 def read_trip_records(spark: SparkSession, root: str) -> DataFrame:
     """The typed trip feed."""
     return read_table(spark, root, "trip_records")
+
+
+def read_trip_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Keyed trip changes: new trips, corrections and cancellations."""
+    return read_table(spark, root, "trip_updates")

@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame
 
-TABLES = ("trip_lines", "trip_files", "trip_records", "events")
+TABLES = ("trip_lines", "trip_files", "trip_records", "trip_updates", "events")
 
 
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
