@@ -61,25 +61,25 @@ def late_rows_writer(trips: DataFrame, size_s: int, columns: list[str], output:
     watermark during a batch is the greatest event time of earlier batches
     minus ``delay_s``. A row is late when its window ends at or before it. Rows
     land in ``<output>/epoch=<id>/attempt=<random>``; the running maximum goes
-    to ``<checkpoint>/max_event`` in the same layout.
+    to ``<checkpoint>/max_event`` in the same layout, where a batch reads only its predecessor's.
     """
     timed = with_event_time(trips).withColumn("window_start_s", window_start(F.col("event_s"), size_s))
     state_path = f"{checkpoint}/max_event"
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        history = read_if_present(spark, state_path)
-        previous = None
-        if history is not None:
-            previous = history.where(F.col("epoch") < epoch_id).agg(F.max("max_event_s")).first()[0]
-        if previous is not None:
-            closed_until = previous - delay_s
-            late = batch.where(window_end_s(F.col("event_s"), size_s) <= F.lit(closed_until))
-            _write_epoch(late.select(*columns), output, epoch_id)
-        batch_max = batch.agg(F.max("event_s")).first()[0]
+        before = read_if_present(spark, f"{state_path}/epoch={epoch_id - 1}")
+        previous = None if before is None else before.agg(F.max("max_event_s")).first()[0]
+        batch = batch.select(*dict.fromkeys([*columns, "event_s"])).persist()
+        try:
+            if previous is not None:
+                late = batch.where(window_end_s(F.col("event_s"), size_s) <= F.lit(previous - delay_s))
+                _write_epoch(late.select(*columns), output, epoch_id)
+            batch_max = batch.agg(F.max("event_s")).first()[0]
+        finally:
+            batch.unpersist()
         known = [v for v in (previous, batch_max) if v is not None]
-        running = max(known) if known else None
-        _write_epoch(spark.createDataFrame([(running,)], "max_event_s BIGINT"), state_path, epoch_id)
+        _write_epoch(spark.createDataFrame([(max(known, default=None),)], "max_event_s BIGINT"), state_path, epoch_id)
 
     return timed.writeStream.foreachBatch(handle).option("checkpointLocation", f"{checkpoint}/query")
 
