@@ -1,8 +1,8 @@
-"""Find benchmark passages in documents, also with small edits.
+"""Find benchmark passages and parts of them in documents, also with small edits.
 
-A passage of m bytes that occurs with at most k edits still shares m + 1 - q(k + 1) of its q-grams with
+A passage is looked for as a whole and as overlapping parts, each with its own number of edits. One of m bytes that occurs with at most k edits still shares m + 1 - q(k + 1) of its q-grams with
 the document, all within k diagonals of each other. Grams are counted in overlapping diagonal bands,
-and only bands that reach this number are aligned.
+and only bands that reach this number are aligned. A replaced word costs at most its length and q - 1 grams.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from fareflow.sources.tables import read_table
 Q = 8
 EDIT_SHARE = 0.06
 LEAST_BYTES = 32
+WORD_BYTES = 16
+PART_BYTES = (61, 49, 33)  # the lengths that keep the most grams for their edits
 STRIDE = 64
 TABLE_BITS = 20
 BLOCK_BYTES = 8 << 20
@@ -32,6 +34,11 @@ PIECE = 1 << 20
 Match = tuple[int, int, int, int]
 
 
+def part_size(size: int) -> int:
+    """Bytes of a passage's parts. They start a quarter apart, so half a passage or 80 bytes hold a whole part."""
+    return min(size, next((part for part in PART_BYTES if part <= 2 * size // 5), PART_BYTES[-1]))
+
+
 def normal(text: bytes) -> bytes:
     """ASCII letters in lower case and single spaces between words."""
     return b" ".join(text.lower().split())
@@ -72,7 +79,9 @@ class PassageIndex:
 
     ids: list
     passages: list[bytes]
+    share: float
     edits: np.ndarray
+    whole: np.ndarray
     needed: np.ndarray
     table: np.ndarray
     grams: np.ndarray
@@ -81,19 +90,45 @@ class PassageIndex:
     density: int
 
     def find(self, text: bytes) -> list[Match]:
-        """(passage number, start, end, edits) of the best occurrence in each band of a normalised text."""
-        found: dict[tuple[int, int], Match] = {}
+        """(passage number, start, end, edits) of every place in a normalised text that holds a passage or parts of it."""
+        found: set[Match] = set()
         for begin in range(0, max(1, len(text)), PIECE):  # pieces overlap by the longest region
             piece = text[begin:begin + PIECE + 2 * max(map(len, self.passages)) + STRIDE]
-            for number, low, high in self._bands(piece):
-                region = piece[max(0, low):high]
-                match = edits_within(self.passages[number], region, int(self.edits[number]))
-                if match:
-                    end = begin + max(0, low) + match[1]
-                    found.setdefault((number, end), (number, max(0, end - len(self.passages[number])), end, match[0]))
-        return sorted(found.values())
-
-    def _bands(self, text: bytes) -> Iterator[tuple[int, int, int]]:
+            for number, low, high, shared in self._bands(piece):
+                at = begin + max(0, low)
+                for size, end, edits in self._matches(number, piece[max(0, low):high], shared):
+                    found.add((number, max(0, at + end - size), at + end, edits))
+        places: dict[int, list[Match]] = {}
+        for match in sorted(found, key=lambda m: (m[1] - m[2], m[3], m)):  # neighbouring bands find a place twice
+            kept = places.setdefault(match[0], [])
+            if all(match[2] <= start or end <= match[1] for _, start, end, _ in kept):
+                kept.append(match)
+        return sorted(match for kept in places.values() for match in kept)
+
+    def _matches(self, number: int, region: bytes, shared: np.ndarray) -> list[tuple[int, int, int]]:
+        """(size, end, edits) of the whole passage in ``region``, or else of each stretch of parts found there.
+
+        ``shared`` holds the places in the passage of the q-grams that it shares with the region.
+        """
+        passage = self.passages[number]
+        whole = len(shared) >= self.whole[number] and edits_within(passage, region, int(self.edits[number]))
+        if whole:
+            return [(len(passage), whole[1], whole[0])]
+        size = part_size(len(passage))
+        most = int(size * self.share)
+        shared = np.sort(shared)
+        stretches: list[list[int]] = []
+        for start in sorted({*range(0, len(passage) - size, size // 4), len(passage) - size}):
+            first, last = np.searchsorted(shared, [start, start + size - Q + 1])
+            if last - first >= size + 1 - Q * (most + 1) and edits_within(passage[start:start + size], region, most):
+                if stretches and start <= stretches[-1][1]:
+                    stretches[-1][1] = start + size
+                else:
+                    stretches.append([start, start + size])
+        matches = [(stop - start, edits_within(passage[start:stop], region, stop - start)) for start, stop in stretches]
+        return [(size, match[1], match[0]) for size, match in matches if match]
+
+    def _bands(self, text: bytes) -> Iterator[tuple[int, int, int, np.ndarray]]:
         values = grams(text)
         if not len(values):
             return
@@ -124,7 +159,8 @@ class PassageIndex:
         enough = counts >= self.needed[keys // span]
         for number, at in zip((keys[enough] // span).tolist(), (keys[enough] % span + lowest).tolist(), strict=True):
             step = int(self.edits[number]) + 1
-            yield number, at * step - step, (at + 3) * step + len(self.passages[number])
+            inside = (owners == number) & (band >= at) & (band <= at + 1)
+            yield number, at * step - step, (at + 3) * step + len(self.passages[number]), self.offsets[entry[inside]]
 
 
 def build_index(rows: list[tuple[object, bytes]], share: float = EDIT_SHARE) -> PassageIndex | None:
@@ -133,8 +169,16 @@ def build_index(rows: list[tuple[object, bytes]], share: float = EDIT_SHARE) ->
     if not rows:
         return None
     sizes = np.array([len(text) for _, text in rows])
-    edits = np.minimum((sizes * share).astype(np.int64), (sizes - Q) // Q - 1).clip(0)
-    needed = sizes + 1 - Q * (edits + 1)
+    few = np.minimum((sizes * share).astype(np.int64), (sizes - Q) // Q - 1).clip(0)
+    word = np.minimum(WORD_BYTES, sizes // 4)
+    edits = np.maximum(few, word)
+    parts = np.array([part_size(size) for size in sizes.tolist()])
+    part_edits = (parts * share).astype(np.int64)
+    # Bytes in the text, and grams left, of a passage with few edits or a replaced word, and of a part.
+    ways = [(sizes + few, sizes + 1 - Q * (few + 1)), (sizes + word, sizes + 2 - 2 * Q - word),
+            (parts + part_edits, parts + 1 - Q * (part_edits + 1))]
+    whole = np.minimum(ways[0][1], ways[1][1]).clip(1)
+    needed = np.minimum(whole, ways[2][1])
     values = np.concatenate([grams(text) for _, text in rows])
     counts = sizes - Q + 1
     owners = np.repeat(np.arange(len(rows)), counts)
@@ -143,10 +187,9 @@ def build_index(rows: list[tuple[object, bytes]], share: float = EDIT_SHARE) ->
     table = np.zeros(1 << TABLE_BITS, bool)
     table[slots(values)] = True
     # A match touches so many blocks, cut into pairs, and one pair holds at least its part of the grams.
-    pairs = -(-(-(-(sizes + edits + STRIDE) // STRIDE)) // 2)
-    density = int((-(-needed // pairs)).min())
-    return PassageIndex([key for key, _ in rows], [text for _, text in rows], edits, needed, table, values[order],
-                        owners[order], offsets[order], max(1, density))
+    density = min(int((-(-left // -(-(-(-(length + STRIDE) // STRIDE)) // 2))).min()) for length, left in ways)
+    return PassageIndex([key for key, _ in rows], [text for _, text in rows], share, edits, whole, needed,
+                        table, values[order], owners[order], offsets[order], max(1, density))
 
 
 def passage_indexes(benchmark: DataFrame, block: int = BLOCK_BYTES) -> Iterator[PassageIndex]:
@@ -162,8 +205,10 @@ def passage_indexes(benchmark: DataFrame, block: int = BLOCK_BYTES) -> Iterator[
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Every benchmark passage found in ``docs`` with edits in up to 6 % of its bytes.
+    """Every benchmark passage found in ``docs``, whole or in part.
 
+    A whole passage may have edits in up to 6 % of its bytes, or one replaced word. A part counts from half
+    of the passage and 40 bytes, or from 80 bytes of a long one, with edits in up to 6 % of it.
     Texts are compared in lower case and with single spaces. Returns one row per document, item and
     place: doc_id, item_id, start, end (bytes of the normalised text) and edits. A document without
     leaks has no row. Null texts match nothing, and passages under 32 bytes are not looked for.
@@ -190,7 +235,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents of ``docs`` that hold no benchmark passage, with their own columns."""
+    """The documents of ``docs`` that hold no benchmark passage or part of one, with their own columns."""
     def clean(index: PassageIndex):
         @pandas_udf("boolean")
         def without(texts: pd.Series) -> pd.Series:
