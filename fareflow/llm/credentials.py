@@ -2,7 +2,7 @@
 
 A tokenizer's vocabulary holds frequent letter runs, so ordinary words take few tokens. A random key
 falls apart into tokens of one or two characters. Long strings with a low number of characters per
-token are reported, unless they are digests or identifiers.
+token are reported, also inside longer strings, unless they are digests or identifiers.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import base64
 import hashlib
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import tiktoken
@@ -31,7 +31,13 @@ OPAQUE = re.compile(r"[A-Za-z0-9+/_=-]+")
 KNOWN = re.compile(
     r"(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
     r"|[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9_/+=-]+)")
+# The same inside a longer string, where they end at a character other than a letter or digit.
+KNOWN_PART = re.compile(
+    r"(?<![A-Za-z0-9])(?:(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9a-f]{128}|[0-9a-f]{96}|[0-9a-f]{64}"
+    r"|[0-9a-f]{56}|[0-9a-f]{40}|[0-9a-f]{32})|[0-9][0-9_/+=-]{7,})(?![A-Za-z0-9])")
 MOST_CHARS_PER_TOKEN = 1.75
+LONG_WORD = 6
+MOST_WIDENED = 64
 TOKEN_BLOCK = 1000
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -47,9 +53,58 @@ def read_encoding(vocabulary: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("secrets", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-def chars_per_token(value: str, encoding: tiktoken.Encoding) -> float:
-    """Average length of the tokens of ``value``. Long strings are encoded in blocks."""
-    return len(value) / sum(len(encoding.encode_ordinary(value[i:i + TOKEN_BLOCK])) for i in range(0, len(value), TOKEN_BLOCK))
+def token_sizes(value: str, encoding: tiktoken.Encoding) -> list[int]:
+    """Length of each token of an ASCII string. Long strings are encoded in blocks."""
+    return [len(token) for i in range(0, len(value), TOKEN_BLOCK)
+            for token in encoding.decode_tokens_bytes(encoding.encode_ordinary(value[i:i + TOKEN_BLOCK]))]
+
+
+def outside(start: int, end: int, taken: Iterable[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The parts of ``start`` to ``end``, long enough for a random string, that no span of ``taken`` touches."""
+    for low, high in sorted(taken):
+        if low < end and start < high:
+            if low - start >= LEAST_RANDOM:
+                yield start, low
+            start = max(start, high)
+    if end - start >= LEAST_RANDOM:
+        yield start, end
+
+
+def random_parts(value: str, encoding: tiktoken.Encoding) -> Iterator[tuple[int, int]]:
+    """Stretches of ``value`` with few characters per token: all of it, or else the most random ones in it.
+
+    Each token adds the limit less its length to a running sum. A stretch runs from where the sum starts to
+    rise to its highest point, and ends once the sum has fallen back to nothing or by a long word from there.
+    It then loses separators at its ends and gains the letters and digits around it, up to 64 on each side.
+    """
+    sizes = token_sizes(value, encoding)
+    if len(value) <= MOST_CHARS_PER_TOKEN * len(sizes):
+        yield 0, len(value)
+        return
+    at = start = end = done = 0
+    total = best = 0.0
+    for size in [*sizes, len(value) + LEAST_RANDOM]:  # the last one closes an open stretch
+        total += MOST_CHARS_PER_TOKEN - size
+        at += size
+        if total > best:
+            best, end = total, at
+        elif total <= 0 or best - total > LONG_WORD:
+            if end - start >= LEAST_RANDOM // 2:
+                low, high = start, end
+                while low < end and not value[low].isalnum():
+                    low += 1
+                while high > low and not value[high - 1].isalnum():
+                    high -= 1
+                while low > max(done, start - MOST_WIDENED) and value[low - 1].isalnum():
+                    low -= 1
+                while high < min(len(value), end + MOST_WIDENED) and value[high].isalnum():
+                    high += 1
+                if high - low >= LEAST_RANDOM and (end - start >= LEAST_RANDOM or high - low <=
+                                                   MOST_CHARS_PER_TOKEN * len(token_sizes(value[low:high], encoding))):
+                    yield low, high
+                    done = high
+            start = end = max(at, done)
+            total = best = 0.0
 
 
 def find_secrets(text: str, encoding: tiktoken.Encoding) -> list[Span]:
@@ -69,12 +124,14 @@ def find_secrets(text: str, encoding: tiktoken.Encoding) -> list[Span]:
             else:
                 opaque += found
         at += len(word)
-    base = sorted(spans)
-    for start, kind, end in opaque:
-        value = text[start:end]
-        if not KNOWN.fullmatch(value) and not any(s < end and start < e for s, _, e in base) and \
-                chars_per_token(value, encoding) <= MOST_CHARS_PER_TOKEN:
-            spans.append((start, kind, end))
+    base = [(start, end) for start, _, end in spans]
+    for first, kind, last in opaque:
+        for start, end in outside(first, last, base):
+            if KNOWN.fullmatch(text, start, end):
+                continue
+            known = [m.span() for m in KNOWN_PART.finditer(text, start, end)]
+            for low, high in outside(start, end, known):
+                spans += [(low + i, kind, low + j) for i, j in random_parts(text[low:high], encoding)]
     return sorted(spans)
 
 
