@@ -20,7 +20,6 @@ from fareflow.sources.tables import read_table
 LEAST_COSINE = 0.98
 SAMPLE_PER_CENTRE = 64
 ROUNDS = 12
-BORDER_DEVIATIONS = 4.0
 CELL_ROWS = 4096
 BLOCK_ROWS = 1024
 
@@ -59,8 +58,9 @@ def vector_links(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
     different length are never compared. Equal vectors are compared once and counted as often as they occur.
 
     The number of centres grows with the square root of the rows. They are fitted on 64 vectors per
-    centre, and every vector is then assigned. A pair is missed only if the step between the two points
-    over four standard deviations towards another centre, which random steps do about once in 30,000.
+    centre, and every vector is then assigned. Linked vectors lie at most sqrt(2 * (1 - least)) apart, so
+    their products with two centres differ by no more than that times the distance between the centres.
+    Each vector visits every cell within this bound, so no pair is missed, however the vectors are spread.
     """
     rows = stored(vectors.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("embedding")).select(
         "*", F.when(F.coalesce(_usable(), F.lit(False)), F.xxhash64("label", "embedding")).alias("point")), "vectors")
@@ -94,7 +94,8 @@ def _cells(points: DataFrame, dimensions: int, count: int, least: float) -> Data
     sample = points.where(F.pmod(F.hash("point"), F.lit(share)) == 0).select("embedding").toArrow().column(0)
     sample = np.array(sample.to_pylist(), float).reshape(-1, dimensions)
     centres = fit_centres(unit_rows(sample), wanted) if len(sample) else np.eye(1, dimensions)
-    margin = BORDER_DEVIATIONS * sqrt(2 * (1 - least * least) / dimensions)
+    apart = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))  # distance between centres
+    margins = sqrt(2 * (1 - least)) * apart + 1e-7  # and room for rounding
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,11 +103,12 @@ def _cells(points: DataFrame, dimensions: int, count: int, least: float) -> Data
                 continue
             unit = unit_rows(np.array(batch.column(2).to_pylist(), float))
             near = unit @ centres.T
-            row, cell = np.nonzero(near >= near.max(1, keepdims=True) - margin)
+            home = near.argmax(1)
+            row, cell = np.nonzero(near >= near.max(1, keepdims=True) - margins[home])
             data = pa.array([x.tobytes() for x in unit], pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)), batch.column(3).take(pa.array(row)),
-                 pa.array(cell.astype(np.int32)), pa.array(cell == near.argmax(1)[row]), data.take(pa.array(row))],
+                 pa.array(cell.astype(np.int32)), pa.array(cell == home[row]), data.take(pa.array(row))],
                 ["point", "label", "times", "cell", "home", "unit"])
 
     label_type = points.schema["label"].dataType.simpleString()
