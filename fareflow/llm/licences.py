@@ -71,11 +71,8 @@ def find_licences(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
     and empty texts match nothing. Repeated rows give repeated matches.
     """
     table = template_table(docs.sparkSession, templates, least)
-    words = max(len(text.split()) for _, text in templates) * 4
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    # A line with far more spaces than any template has words cannot be of a matching size.
-    short = lines.where(F.length("line") - F.length(F.replace("line", F.lit(" "))) <= words)
-    pairs = short.select("doc_id", "line_no", F.explode(F.array(bigrams(normal_words(F.col("line"))))).alias("pairs"))
+    pairs = lines.select("doc_id", "line_no", F.explode(F.array(bigrams(normal_words(F.col("line"))))).alias("pairs"))
     pairs = pairs.withColumn("n_pairs", F.size("pairs")).where("n_pairs > 0")
     # The templates are a fixed list, so this broadcast does not grow with the documents.
     found = pairs.join(F.broadcast(table.groupBy("n_pairs").agg(
