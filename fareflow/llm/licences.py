@@ -1,12 +1,17 @@
-"""Find licence notices in documents by comparing their lines with licence templates.
+"""Find licence notices and licence texts in documents by comparing them with templates.
 
-A line and a template are compared by the Dice coefficient of their sets of word bigrams. A match
-needs sets of similar size, so each template is only joined to lines whose number of bigrams allows
-one. All steps are built-in column functions.
+Single lines, blocks of consecutive lines and sentences are compared with short notices and with the
+sentences of whole licences, by the Dice coefficient of their sets of word bigrams. A match needs sets
+of similar size and at least one of a template's longest bigrams, so few of them are compared in full.
+All steps are built-in column functions.
 """
 
 from __future__ import annotations
 
+from functools import cache
+from math import ceil
+from pathlib import Path
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +19,9 @@ from pyspark.sql import functions as F
 from fareflow.llm.common import read_documents
 
 LEAST_DICE = 0.8
+BLOCK_LINES = 4
+LEAST_SENTENCE = 10  # bigrams of a licence text's sentence that is telling on its own
+BREAK, MARK = "\ue000", "\ue001"
 
 # Licence identifier and the wording of its usual short notices.
 TEMPLATES = (
@@ -50,38 +58,97 @@ def bigrams(words: Column) -> Column:
     return F.array_distinct(pairs)
 
 
-def template_table(spark: SparkSession, templates: tuple[tuple[str, str], ...], least: float) -> DataFrame:
-    """One row per template and bigram count that a matching line can have."""
-    names, texts = zip(*templates, strict=True)
-    table = spark.createDataFrame(pa.table({"licence": list(names), "template": list(texts)}))
-    size = F.size("template_pairs")
-    # 2 * shared / (a + b) reaches the limit only if a / b lies between limit / (2 - limit) and its inverse.
-    low, high = F.ceil(size * (least / (2 - least)) - 1e-9), F.floor(size * ((2 - least) / least) + 1e-9)
-    sizes = F.sequence(low.cast("int"), high.cast("int"))
-    return table.select("licence", "template", bigrams(normal_words(F.col("template"))).alias("template_pairs")).select(
-        "*", F.explode(sizes).alias("n_pairs"))
+@cache
+def licence_texts() -> tuple[tuple[str, str], ...]:
+    """Identifier and wording of the standard licences."""
+    return tuple((path.stem, path.read_text("utf-8")) for path in sorted(Path(__file__).with_name("licence_texts").glob("*.txt")))
+
+
+def text_lines(text: Column) -> Column:
+    return F.split(F.translate(text, BREAK + MARK, "  "), "\n")
+
+
+def sentences(lines: Column) -> Column:
+    """Sentences of a text given as lines: structs of the first line's number, the last one's and the wording.
+
+    A sentence runs over line ends up to a stop or a line without words. Each break carries the number
+    of the line that follows it.
+    """
+    def broken(line: Column, i: Column) -> Column:
+        def starts(at: Column) -> Column:
+            return F.concat(F.lit("$1" + BREAK), at.cast("string"), F.lit(MARK))
+        ended = F.regexp_replace(line, F.lit(r"""(^[^\p{L}\p{N}]*|[.!?:;]["')]*\s*)$"""), starts(i + 1))
+        return F.regexp_replace(ended, F.lit(r"""([.!?:;]["')]*)\s+"""), starts(i))
+
+    parts = F.split(F.concat(F.lit("0" + MARK), F.array_join(F.transform(lines, broken), "\n")), BREAK)
+
+    def numbered(part: Column) -> Column:
+        first, words = F.substring_index(part, MARK, 1).cast("int"), F.rtrim(F.substring_index(part, MARK, -1))
+        return F.struct(first.alias("first"), (first + F.length(words) - F.length(F.replace(words, F.lit("\n")))).alias("last"),
+                        words.alias("words"))
+    return F.transform(parts, numbered)
+
+
+def blocks(lines: Column, size: int) -> Column:
+    """Every run of ``size`` lines, in the form of ``sentences``."""
+    return F.filter(F.transform(lines, lambda _, i: F.struct(
+        i.alias("first"), (i + size - 1).alias("last"), F.array_join(F.slice(lines, i + 1, size), "\n").alias("words"))),
+        lambda block: block["last"] < F.size(lines))
+
+
+def read_templates(spark: SparkSession, notices: tuple[tuple[str, str], ...],
+                   texts: tuple[tuple[str, str], ...]) -> list[tuple[str, list[str]]]:
+    """Licence and bigrams of each notice and of each longer sentence of the texts."""
+    def table(rows: tuple[tuple[str, str], ...]) -> DataFrame:
+        return spark.createDataFrame(pa.table({"licence": pa.array([r[0] for r in rows], pa.string()),
+                                               "text": pa.array([r[1] for r in rows], pa.string())}))
+    short = table(notices).select("licence", bigrams(normal_words(F.col("text"))).alias("pairs"))
+    long = table(texts).select("licence", F.explode(sentences(text_lines(F.col("text")))).alias("s")).select(
+        "licence", bigrams(normal_words(F.col("s.words"))).alias("pairs")).where(F.size("pairs") >= LEAST_SENTENCE)
+    return [(r["licence"], r["pairs"]) for r in short.unionAll(long).distinct().collect()]
 
 
 def find_licences(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES,
-                  least: float = LEAST_DICE) -> DataFrame:
-    """Lines of ``docs`` that match a licence template with a Dice coefficient of at least ``least``.
+                  least: float = LEAST_DICE, texts: tuple[tuple[str, str], ...] | None = None) -> DataFrame:
+    """Lines of ``docs`` where wording with a Dice coefficient of at least ``least`` to a template starts.
 
-    Returns doc_id, line_no (from 0), licence and dice: for every matching line the best template, and
-    for equal coefficients the first licence by name. Every line of the whole text is compared. Null
-    and empty texts match nothing. Repeated rows give repeated matches.
+    Templates are short notices and the sentences of ``texts``, by default the standard licences. Returns
+    doc_id, line_no (from 0), licence and dice: for every line the best template, and for equal
+    coefficients the first licence by name. Wording that holds a better match on fewer lines is left out.
+    The whole text is compared. Null and empty texts match nothing. Repeated rows give repeated matches.
     """
-    table = template_table(docs.sparkSession, templates, least)
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    pairs = lines.select("doc_id", "line_no", F.explode(F.array(bigrams(normal_words(F.col("line"))))).alias("pairs"))
-    pairs = pairs.withColumn("n_pairs", F.size("pairs")).where("n_pairs > 0")
+    known = read_templates(docs.sparkSession, templates, licence_texts() if texts is None else texts)
+    keys, sizes = set(), {}
+    for licence, pairs in known:
+        # 2 * shared / (a + b) reaches the limit only if a / b lies between limit / (2 - limit) and its inverse,
+        # and then at least this part of the template is shared. So one of the others and one more is, too.
+        low, high = ceil(len(pairs) * least / (2 - least) - 1e-9), int(len(pairs) * (2 - least) / least + 1e-9)
+        keys.update(sorted(pairs, key=lambda pair: (-len(pair), pair))[:len(pairs) - low + 1])
+        for size in range(max(low, 1), high + 1):
+            sizes.setdefault(size, []).append({"licence": licence, "template_pairs": pairs})
+    any_key = F.expr("exists(pairs, pair -> pair IN (" + ", ".join(f"'{key}'" for key in sorted(keys)) + "))")
+    kind = pa.list_(pa.struct([("licence", pa.string()), ("template_pairs", pa.list_(pa.string()))]))
+    table = docs.sparkSession.createDataFrame(pa.table({
+        "n_pairs": pa.array(list(sizes), pa.int32()), "templates": pa.array(list(sizes.values()), kind)}))
+
+    hopeful = docs.select("doc_id", "text", bigrams(normal_words(F.col("text"))).alias("pairs")).where(any_key)
+    lines = hopeful.select("doc_id", F.monotonically_increasing_id().alias("row"), text_lines(F.col("text")).alias("lines"))
+    wording = F.concat(sentences(F.col("lines")), *(blocks(F.col("lines"), size) for size in range(1, BLOCK_LINES + 1)))
+    pairs = lines.select("doc_id", "row", F.explode(wording).alias("w")).select(
+        "doc_id", "row", "w.first", "w.last", bigrams(normal_words(F.col("w.words"))).alias("pairs")).where(any_key)
     # The templates are a fixed list, so this broadcast does not grow with the documents.
-    found = pairs.join(F.broadcast(table.groupBy("n_pairs").agg(
-        F.collect_list(F.struct("licence", "template_pairs")).alias("templates"))), "n_pairs")
+    found = pairs.withColumn("n_pairs", F.size("pairs")).join(F.broadcast(table), "n_pairs")
     scored = F.transform("templates", lambda t: F.struct(
         (-2 * F.size(F.array_intersect("pairs", t["template_pairs"])) / (F.col("n_pairs") + F.size(t["template_pairs"]))
          ).alias("minus_dice"), t["licence"].alias("licence")))
-    best = found.select("doc_id", "line_no", F.explode(F.array(F.array_min(scored))).alias("best"))
-    return best.where(F.col("best.minus_dice") <= -least).select(
+    best = found.select("doc_id", "row", "first", "last", F.explode(F.array(F.array_min(scored))).alias("best")).where(
+        F.col("best.minus_dice") <= -least)
+    matches = best.groupBy("row", "doc_id").agg(F.collect_set(F.struct(
+        "first", "best.minus_dice", "best.licence", "last")).alias("matches"))
+    clear = F.filter("matches", lambda m: ~F.exists("matches", lambda o: (o["first"] >= m["first"]) & (o["last"] <= m["last"]) & (
+        o["last"] - o["first"] < m["last"] - m["first"]) & (o["minus_dice"] <= m["minus_dice"])))
+    return matches.select("doc_id", "row", F.explode(clear).alias("m")).groupBy("row", "doc_id", F.col("m.first").alias("line_no")).agg(
+        F.min(F.struct("m.minus_dice", "m.licence")).alias("best")).select(
         "doc_id", "line_no", "best.licence", (-F.col("best.minus_dice")).alias("dice"))
 
 
