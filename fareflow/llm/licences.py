@@ -108,6 +108,11 @@ def read_templates(spark: SparkSession, notices: tuple[tuple[str, str], ...],
     return [(r["licence"], r["pairs"]) for r in short.unionAll(long).distinct().collect()]
 
 
+def any_of(column: str, values: set[str]) -> Column:
+    """Whether an array of strings holds one of ``values``, which consist of letters, digits and spaces."""
+    return F.expr(f"exists({column}, x -> x IN (" + ", ".join(f"'{value}'" for value in sorted(values)) + "))")
+
+
 def find_licences(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES,
                   least: float = LEAST_DICE, texts: tuple[tuple[str, str], ...] | None = None) -> DataFrame:
     """Lines of ``docs`` where wording with a Dice coefficient of at least ``least`` to a template starts.
@@ -126,12 +131,14 @@ def find_licences(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
         keys.update(sorted(pairs, key=lambda pair: (-len(pair), pair))[:len(pairs) - low + 1])
         for size in range(max(low, 1), high + 1):
             sizes.setdefault(size, []).append({"licence": licence, "template_pairs": pairs})
-    any_key = F.expr("exists(pairs, pair -> pair IN (" + ", ".join(f"'{key}'" for key in sorted(keys)) + "))")
+    any_key = any_of("pairs", keys)
+    any_word = any_of("words", {max(key.split(" "), key=len) for key in keys})  # cheaper, and settles most documents
     kind = pa.list_(pa.struct([("licence", pa.string()), ("template_pairs", pa.list_(pa.string()))]))
     table = docs.sparkSession.createDataFrame(pa.table({
         "n_pairs": pa.array(list(sizes), pa.int32()), "templates": pa.array(list(sizes.values()), kind)}))
 
-    hopeful = docs.select("doc_id", "text", bigrams(normal_words(F.col("text"))).alias("pairs")).where(any_key)
+    hopeful = docs.withColumn("words", normal_words(F.col("text"))).where(any_word).select(
+        "doc_id", "text", bigrams(normal_words(F.col("text"))).alias("pairs")).where(any_key)
     lines = hopeful.select("doc_id", F.monotonically_increasing_id().alias("row"), text_lines(F.col("text")).alias("lines"))
     wording = F.concat(sentences(F.col("lines")), *(blocks(F.col("lines"), size) for size in range(1, BLOCK_LINES + 1)))
     pairs = lines.select("doc_id", "row", F.explode(wording).alias("w")).select(
