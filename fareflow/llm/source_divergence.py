@@ -8,6 +8,7 @@ their own. Spark adds up the counts, drops rare terms and compares the sources.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,12 +39,15 @@ def radix_order(words: list[np.ndarray]) -> np.ndarray:
     return order
 
 
-def count_terms(texts: list[bytes], groups: np.ndarray) -> Iterator[tuple[bytes, int, int, int]]:
-    """Terms of ``texts`` as (term, group, occurrences, documents). ``groups`` must not decrease."""
+def count_terms(texts: list[bytes], groups: np.ndarray) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+    """Terms of ``texts`` with their groups, occurrences and documents, in parts. ``groups`` must not decrease."""
     data = b"\0".join(texts).translate(FOLD) + bytes(16)
     letters = np.frombuffer(data, np.uint8) > 0
-    edges = np.flatnonzero(np.diff(letters, prepend=False))
+    edges = np.flatnonzero(letters[1:] != letters[:-1]) + 1
+    edges = np.append(0, edges) if letters[0] else edges
     start, size = edges[::2], edges[1::2] - edges[::2]
+    # Terms and the gaps between them as one array over the same bytes: term k is item 2 k.
+    pieces = pa.Array.from_buffers(pa.large_binary(), max(0, len(edges) - 1), [None, pa.py_buffer(edges), pa.py_buffer(data)])
     document = np.searchsorted(np.cumsum([len(text) + 1 for text in texts]), start, "right")
     eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))  # the eight bytes from every position
 
@@ -66,9 +70,7 @@ def count_terms(texts: list[bytes], groups: np.ndarray) -> Iterator[tuple[bytes,
         new_document = new_run | np.append(True, owner[1:] != owner[:-1])
         first = np.flatnonzero(new_run)
         counts, documents = np.diff(np.append(first, len(order))), np.add.reduceat(new_document.astype(np.int64), first)
-        at, length = at[order[first]].tolist(), length[order[first]].tolist()
-        yield from zip((data[a:a + n] for a, n in zip(at, length, strict=True)), groups[owner[first]].tolist(),
-                       counts.tolist(), documents.tolist(), strict=True)
+        yield pieces.take(pa.array(2 * picked[order[first]])), groups[owner[first]], counts, documents
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,13 +86,14 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             taken.reverse()
             known = sorted({names[r] for r in taken})
             number = {name: i for i, name in enumerate(known)}
-            found = list(count_terms([texts[r].as_py() for r in taken], np.array([number[names[r]] for r in taken])))
-            found += [(b"", i, 0, 0) for i in range(len(known))]  # groups without terms count too
-            term, group, count, documents = zip(*found, strict=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([known[g][0] for g in group], pa.string()), pa.array([known[g][1] for g in group], pa.string()),
-                 pa.array(term, pa.binary()), pa.array(count, pa.int64()), pa.array(documents, pa.int64())],
-                ["lang", "source", "term", "count", "documents"])
+            langs, sources = (pa.array(names, pa.string()) for names in zip(*known, strict=True))
+            none = np.zeros(len(known), np.int64)  # groups without terms count too
+            parts = count_terms([texts[r].as_py() for r in taken], np.array([number[names[r]] for r in taken]))
+            for term, group, count, documents in chain([(pa.array([b""] * len(known)), np.arange(len(known)), none, none)], parts):
+                group = pa.array(group)
+                yield pa.RecordBatch.from_arrays(
+                    [langs.take(group), sources.take(group), term.cast(pa.binary()), pa.array(count), pa.array(documents)],
+                    ["lang", "source", "term", "count", "documents"])
 
 
 def _share(count: Column, total: str) -> Column:
