@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.llm.common import read_documents
+from fareflow.llm.common import read_documents, stored
 
 LEAST_DICE = 0.8
 BLOCK_LINES = 4
@@ -89,11 +89,12 @@ def sentences(lines: Column) -> Column:
     return F.transform(parts, numbered)
 
 
-def blocks(lines: Column, size: int) -> Column:
-    """Every run of ``size`` lines, in the form of ``sentences``."""
-    return F.filter(F.transform(lines, lambda _, i: F.struct(
-        i.alias("first"), (i + size - 1).alias("last"), F.array_join(F.slice(lines, i + 1, size), "\n").alias("words"))),
-        lambda block: block["last"] < F.size(lines))
+def blocks(lines: Column, near: Column, size: int) -> Column:
+    """Every run of ``size`` lines with a line marked in ``near``, in the form of ``sentences``."""
+    starts = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: (i + size <= F.size(lines)) & F.exists(
+        F.slice(near, i + 1, size), lambda x: x))
+    return F.transform(starts, lambda i: F.struct(
+        i.alias("first"), (i + size - 1).alias("last"), F.array_join(F.slice(lines, i + 1, size), "\n").alias("words")))
 
 
 def read_templates(spark: SparkSession, notices: tuple[tuple[str, str], ...],
@@ -108,9 +109,20 @@ def read_templates(spark: SparkSession, notices: tuple[tuple[str, str], ...],
     return [(r["licence"], r["pairs"]) for r in short.unionAll(long).distinct().collect()]
 
 
-def any_of(column: str, values: set[str]) -> Column:
-    """Whether an array of strings holds one of ``values``, which consist of letters, digits and spaces."""
-    return F.expr(f"exists({column}, x -> x IN (" + ", ".join(f"'{value}'" for value in sorted(values)) + "))")
+def one_of(value: str, texts: set[str]) -> str:
+    """SQL for whether ``value`` is one of ``texts``, which consist of letters, digits and spaces."""
+    return f"{value} IN (" + ", ".join(f"'{text}'" for text in sorted(texts)) + ")"
+
+
+def holds_pair(words: str, pairs: set[str]) -> str:
+    """SQL for whether one of ``pairs`` stands in an array of words. Only words that start a pair are joined to the next."""
+    return (f"exists(zip_with({words}, slice({words}, 2, size({words})), (a, b) -> {one_of('a', {pair.split(' ')[0] for pair in pairs})}"
+            f" AND {one_of("concat_ws(' ', a, b)", pairs)}), x -> x)")
+
+
+def once(column: Column) -> Column:
+    """``column`` from a one-row generator, so that later steps read its value and don't work it out again."""
+    return F.explode(F.array(column))
 
 
 def find_licences(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES,
@@ -123,39 +135,44 @@ def find_licences(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
     The whole text is compared. Null and empty texts match nothing. Repeated rows give repeated matches.
     """
     known = read_templates(docs.sparkSession, templates, licence_texts() if texts is None else texts)
-    keys, sizes = set(), {}
+    index = {name: [] for name in ("key", "low", "high", "licence", "template_pairs")}
     for licence, pairs in known:
         # 2 * shared / (a + b) reaches the limit only if a / b lies between limit / (2 - limit) and its inverse,
         # and then at least this part of the template is shared. So one of the others and one more is, too.
         low, high = ceil(len(pairs) * least / (2 - least) - 1e-9), int(len(pairs) * (2 - least) / least + 1e-9)
-        keys.update(sorted(pairs, key=lambda pair: (-len(pair), pair))[:len(pairs) - low + 1])
-        for size in range(max(low, 1), high + 1):
-            sizes.setdefault(size, []).append({"licence": licence, "template_pairs": pairs})
-    any_key = any_of("pairs", keys)
-    any_word = any_of("words", {max(key.split(" "), key=len) for key in keys})  # cheaper, and settles most documents
-    kind = pa.list_(pa.struct([("licence", pa.string()), ("template_pairs", pa.list_(pa.string()))]))
-    table = docs.sparkSession.createDataFrame(pa.table({
-        "n_pairs": pa.array(list(sizes), pa.int32()), "templates": pa.array(list(sizes.values()), kind)}))
-
-    hopeful = docs.withColumn("words", normal_words(F.col("text"))).where(any_word).select(
-        "doc_id", "text", bigrams(normal_words(F.col("text"))).alias("pairs")).where(any_key)
-    lines = hopeful.select("doc_id", F.monotonically_increasing_id().alias("row"), text_lines(F.col("text")).alias("lines"))
-    wording = F.concat(sentences(F.col("lines")), *(blocks(F.col("lines"), size) for size in range(1, BLOCK_LINES + 1)))
+        for key in sorted(pairs, key=lambda pair: (-len(pair), pair))[:len(pairs) - low + 1]:
+            for name, value in zip(index, (key, low, high, licence, pairs), strict=True):
+                index[name].append(value)
+    keys = set(index["key"])
+    types = {"key": pa.string(), "low": pa.int32(), "high": pa.int32(), "licence": pa.string(), "template_pairs": pa.list_(pa.string())}
+    table = docs.sparkSession.createDataFrame(pa.table({name: pa.array(values, types[name]) for name, values in index.items()}))
+
+    hopeful = docs.select("doc_id", "text", once(normal_words(F.col("text"))).alias("words")).where(holds_pair("words", keys))
+    lines = hopeful.select("doc_id", F.monotonically_increasing_id().alias("row"), once(text_lines(F.col("text"))).alias("lines"))
+    lines = lines.select("*", once(F.transform("lines", lambda line: F.array_join(normal_words(line), " "))).alias("plain"))
+    # Wording can match only where a key starts. Its second word may be the first one of a later line of the block.
+    next_word = "substring_index(ltrim(array_join(slice(plain, i + 2, {}), ' ')), ' ', 1)".format(BLOCK_LINES - 1)
+    lines = lines.select("doc_id", "row", "lines", once(F.expr(
+        f"transform(plain, (line, i) -> split(concat_ws(' ', line, {next_word}), ' '))")).alias("reach"))
+    lines = lines.select("doc_id", "row", "lines", once(F.expr(f"transform(reach, words -> {holds_pair('words', keys)})")).alias("near"))
+    telling = F.filter(sentences(F.col("lines")), lambda s: F.exists(F.slice("near", s["first"] + 1, s["last"] - s["first"] + 1), lambda x: x))
+    wording = F.concat(telling, *(blocks(F.col("lines"), F.col("near"), size) for size in range(1, BLOCK_LINES + 1)))
     pairs = lines.select("doc_id", "row", F.explode(wording).alias("w")).select(
-        "doc_id", "row", "w.first", "w.last", bigrams(normal_words(F.col("w.words"))).alias("pairs")).where(any_key)
+        "doc_id", "row", "w.first", "w.last", once(bigrams(normal_words(F.col("w.words")))).alias("pairs"))
     # The templates are a fixed list, so this broadcast does not grow with the documents.
-    found = pairs.withColumn("n_pairs", F.size("pairs")).join(F.broadcast(table), "n_pairs")
-    scored = F.transform("templates", lambda t: F.struct(
-        (-2 * F.size(F.array_intersect("pairs", t["template_pairs"])) / (F.col("n_pairs") + F.size(t["template_pairs"]))
-         ).alias("minus_dice"), t["licence"].alias("licence")))
-    best = found.select("doc_id", "row", "first", "last", F.explode(F.array(F.array_min(scored))).alias("best")).where(
-        F.col("best.minus_dice") <= -least)
-    matches = best.groupBy("row", "doc_id").agg(F.collect_set(F.struct(
-        "first", "best.minus_dice", "best.licence", "last")).alias("matches"))
-    clear = F.filter("matches", lambda m: ~F.exists("matches", lambda o: (o["first"] >= m["first"]) & (o["last"] <= m["last"]) & (
-        o["last"] - o["first"] < m["last"] - m["first"]) & (o["minus_dice"] <= m["minus_dice"])))
-    return matches.select("doc_id", "row", F.explode(clear).alias("m")).groupBy("row", "doc_id", F.col("m.first").alias("line_no")).agg(
-        F.min(F.struct("m.minus_dice", "m.licence")).alias("best")).select(
+    found = pairs.select("*", F.explode(F.expr(f"filter(pairs, pair -> {one_of('pair', keys)})")).alias("key")).join(F.broadcast(table), "key")
+    found = found.where(F.size("pairs").between(F.col("low"), F.col("high")))
+    shared = F.size(F.array_intersect("pairs", "template_pairs"))
+    best = found.select("doc_id", "row", "first", "last", "licence", once(
+        -2 * shared / (F.size("pairs") + F.size("template_pairs"))).alias("minus_dice")).where(F.col("minus_dice") <= -least)
+    matches = stored(best.distinct(), "licence-matches")
+    # Wording goes if a match at least as good starts on one of its lines and takes fewer lines.
+    inner = matches.select("row", F.col("first").alias("line"), F.col("last").alias("end"), F.col("minus_dice").alias("inner"))
+    wider = matches.where("last > first").select("row", "first", "last", "minus_dice", F.explode(F.sequence("first", "last")).alias("line"))
+    beaten = wider.join(inner, ["row", "line"]).where("end <= last AND end - line < last - first AND inner <= minus_dice")
+    clear = matches.join(beaten.select("row", "first", "last", "minus_dice").distinct(), ["row", "first", "last", "minus_dice"], "left_anti")
+    return clear.groupBy("row", "doc_id", F.col("first").alias("line_no")).agg(
+        F.min(F.struct("minus_dice", "licence")).alias("best")).select(
         "doc_id", "line_no", "best.licence", (-F.col("best.minus_dice")).alias("dice"))
 
 
