@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from fareflow.llm.common import read_documents, text_bytes
+from fareflow.llm.common import mixed, read_documents, text_bytes
 from fareflow.sources.tables import read_table
 
 Q = 8
@@ -26,6 +26,9 @@ EDIT_SHARE = 0.06
 LEAST_BYTES = 32
 WORD_BYTES = 16
 PART_BYTES = (61, 49, 33)  # the lengths that keep the most grams for their edits
+LEAST_PART, LONG_PART = 40, 80
+PHRASE_BYTES = 24
+COMMON_PHRASE = 4
 STRIDE = 64
 TABLE_BITS = 20
 BLOCK_BYTES = 8 << 20
@@ -39,6 +42,11 @@ def part_size(size: int) -> int:
     return min(size, next((part for part in PART_BYTES if part <= 2 * size // 5), PART_BYTES[-1]))
 
 
+def least_part(size: int) -> int:
+    """Bytes of a passage that must stand in a text to count: half of it and 40, or 80 of a long one."""
+    return min(LONG_PART, max(LEAST_PART, size // 2))
+
+
 def normal(text: bytes) -> bytes:
     """ASCII letters in lower case and single spaces between words."""
     return b" ".join(text.lower().split())
@@ -73,12 +81,38 @@ def edits_within(passage: bytes, region: bytes, most: int) -> tuple[int, int] |
     return (int(row.min()), int(row.argmin())) if row.min() <= most else None
 
 
+def common_wording(passages: list[bytes]) -> list[np.ndarray]:
+    """For each passage, which of its bytes are wording that several different passages share.
+
+    Phrases like "which of the following is true" open many questions and say nothing about one of them.
+    """
+    number = {text: i for i, text in enumerate(dict.fromkeys(passages))}
+    values = [grams(text) for text in number]
+    phrases = [mixed(v[:len(v) - 16] + mixed(v[8:len(v) - 8] + mixed(v[16:]))) if len(v) > 16 else v[:0] for v in values]
+    held, texts = np.unique(np.concatenate([np.unique(p) for p in phrases]), return_counts=True)
+    held, marks = held[texts >= COMMON_PHRASE], []
+    for text, found in zip(number, phrases, strict=True):
+        starts, steps = np.flatnonzero(np.isin(found, held)), np.zeros(len(text) + 1, np.int64)
+        np.add.at(steps, starts, 1)
+        np.add.at(steps, starts + PHRASE_BYTES, -1)
+        marks.append(np.cumsum(steps)[:-1] > 0)
+    return [marks[number[text]] for text in passages]
+
+
+def same_start(one: bytes, other: bytes) -> int:
+    """How many bytes two strings have in common from their start."""
+    size = min(len(one), len(other))
+    differ = np.flatnonzero(np.frombuffer(one, np.uint8, size) != np.frombuffer(other, np.uint8, size))
+    return int(differ[0]) if len(differ) else size
+
+
 @dataclass(frozen=True)
 class PassageIndex:
     """The q-grams of a bounded block of benchmark passages."""
 
     ids: list
     passages: list[bytes]
+    common: list[np.ndarray]
     share: float
     edits: np.ndarray
     whole: np.ndarray
@@ -112,7 +146,7 @@ class PassageIndex:
         """
         passage = self.passages[number]
         whole = len(shared) >= self.whole[number] and edits_within(passage, region, int(self.edits[number]))
-        if whole:
+        if whole and 2 * whole[0] <= np.count_nonzero(~self.common[number]):  # the edits leave its own wording
             return [(len(passage), whole[1], whole[0])]
         size = part_size(len(passage))
         most = int(size * self.share)
@@ -125,8 +159,19 @@ class PassageIndex:
                     stretches[-1][1] = start + size
                 else:
                     stretches.append([start, start + size])
-        matches = [(stop - start, edits_within(passage[start:stop], region, stop - start)) for start, stop in stretches]
-        return [(size, match[1], match[0]) for size, match in matches if match]
+        return [match for start, stop in stretches for match in self._part(number, region, start, stop)]
+
+    def _part(self, number: int, region: bytes, start: int, stop: int) -> Iterator[tuple[int, int, int]]:
+        """The stretch ``start`` to ``stop`` of a passage, with the equal bytes on both sides, if that is enough of it."""
+        passage = self.passages[number]
+        match = edits_within(passage[start:stop], region, stop - start)
+        if match:
+            edits, end = match
+            after = same_start(passage[stop:], region[end:])
+            begins = [max(0, end - (stop - start) + moved) for moved in range(-edits, edits + 1)]
+            before = max(same_start(passage[:start][::-1], region[:begin][::-1]) for begin in begins)
+            if np.count_nonzero(~self.common[number][start - before:stop + after]) >= least_part(len(passage)):
+                yield before + stop - start + after, end + after, edits
 
     def _bands(self, text: bytes) -> Iterator[tuple[int, int, int, np.ndarray]]:
         values = grams(text)
@@ -188,7 +233,7 @@ def build_index(rows: list[tuple[object, bytes]], share: float = EDIT_SHARE) ->
     table[slots(values)] = True
     # A match touches so many blocks, cut into pairs, and one pair holds at least its part of the grams.
     density = min(int((-(-left // -(-(-(-(length + STRIDE) // STRIDE)) // 2))).min()) for length, left in ways)
-    return PassageIndex([key for key, _ in rows], [text for _, text in rows], share, edits, whole, needed,
+    return PassageIndex([key for key, _ in rows], [text for _, text in rows], common_wording([text for _, text in rows]), share, edits, whole, needed,
                         table, values[order], owners[order], offsets[order], max(1, density))
 
 
@@ -208,10 +253,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Every benchmark passage found in ``docs``, whole or in part.
 
     A whole passage may have edits in up to 6 % of its bytes, or one replaced word. A part counts from half
-    of the passage and 40 bytes, or from 80 bytes of a long one, with edits in up to 6 % of it.
+    of the passage and 40 bytes, or from 80 bytes of a long one, with edits in up to 6 % of it. Phrases that
+    four or more different passages share don't add to a part.
     Texts are compared in lower case and with single spaces. Returns one row per document, item and
     place: doc_id, item_id, start, end (bytes of the normalised text) and edits. A document without
-    leaks has no row. Null texts match nothing, and passages under 32 bytes are not looked for.
+    leaks has no row. Repeated rows give repeated matches, and an empty table on either side gives none. Null texts match nothing, and passages under 32 bytes are not looked for.
     The documents are read once per 8 MB of benchmark text.
     """
     id_type, item_type = (t.schema[c].dataType for t, c in ((docs, "doc_id"), (benchmark, "item_id")))
