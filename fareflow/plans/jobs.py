@@ -11,8 +11,7 @@ Command line::
 many there were, by reason, measured during the same pass that writes the
 report. ``--on-error fail`` stops the job at the first malformed line.
 
-Each run writes a new ``run=<UTC time>-<random>`` folder under ``--output`` and
-prints it. The newest run is the current report; earlier runs stay untouched.
+Each run replaces the earlier output at ``--output``, once its own is complete.
 """
 
 from __future__ import annotations
@@ -21,7 +20,8 @@ import argparse
 import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.functions.timing import DEFAULT_ZONE, clock_day, clock_duration_seconds, clock_text, event_seconds
@@ -38,10 +38,12 @@ from fareflow.operators.lines import (
 from fareflow.operators.records import airport_predicate, usable
 from fareflow.operators.windows import ONE_HOUR_S, THREE_HOURS_S
 from fareflow.plans.reports import LONG_TRIP_MIN_TRIPS, airport_alarms_from_parsed, large_trips_from_parsed
-from fareflow.sinks.csv import latest_run_path, new_run_path, note_run, write_report_run
+from fareflow.sinks.csv import replace_report_csv
+from fareflow.sinks.publish import replace_output
 from fareflow.sources.text import read_text_lines
 
 ON_ERROR_MODES = ("skip", "fail")
+WINDOW_S = {"airport_alarms": ONE_HOUR_S, "large_trips": THREE_HOURS_S}
 
 REPORT_BUILDERS: dict[str, Callable[..., DataFrame]] = {
     "airport_alarms": airport_alarms_from_parsed,
@@ -85,44 +87,45 @@ def guard_malformed(parsed: DataFrame, on_error: str) -> tuple[DataFrame, Observ
     return observed, observation
 
 
+def observed_counts(observation: Observation) -> dict[str, int]:
+    """Line counts of a finished job. Spark has none to give if the input was empty and no task ran."""
+    try:
+        return dict(observation.get)
+    except Py4JJavaError:
+        return dict.fromkeys(("lines", "malformed", *REJECT_REASONS), 0)
+
+
 def run_report(spark: SparkSession, report: str, input_path: str, output_path: str, on_error: str = "skip",
-               input_format: str = "text", single_file: bool = True, **options) -> tuple[str, dict]:
-    """Build one report from trip lines and write it as a new run under ``output_path``.
+               input_format: str = "text", single_file: bool = True, **options) -> dict:
+    """Build one report from trip lines and write it to ``output_path``, in place of earlier output.
 
-    Returns the run's folder and the line counts seen; the counts are empty
-    under ``fail``.
+    Returns the line counts seen, which are empty under ``fail``.
     """
     parsed, observation = guard_malformed(parse_trip_lines(read_lines(spark, input_path, input_format)), on_error)
-    run = write_report_run(REPORT_BUILDERS[report](parsed, **options), output_path, single_file)
-    return run, (dict(observation.get) if observation is not None else {})
+    replace_report_csv(REPORT_BUILDERS[report](parsed, **options), output_path, single_file)
+    return observed_counts(observation) if observation is not None else {}
 
 
-def _both_reports(trips: DataFrame, order_col: str, airport: F.Column, min_duration_s: int, min_trips: int,
-                  zone: str) -> DataFrame:
-    """Both reports from one pass: one scan, one shuffle.
-
-    Each trip is tagged with the report windows it belongs to (zero, one or two),
-    and a single aggregation keyed on ``(report, vendor, window)`` serves both.
-    """
+def report_trips(trips: DataFrame, order_col: str, airport: Column, min_duration_s: int = LONG_TRIP_MIN_SECONDS,
+                 zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Each trip once for every report that counts it (none, one or both), with its event time and window."""
     event = event_seconds(F.col("pickup"), zone)
     long_trip = clock_duration_seconds(F.col("pickup"), F.col("dropoff")) >= min_duration_s
-    tags = F.array(
-        F.when(airport, F.struct(F.lit("airport_alarms").alias("report"),
-                                 window_start(event, ONE_HOUR_S).alias("window_start_s"))),
-        F.when(long_trip, F.struct(F.lit("large_trips").alias("report"),
-                                   window_start(event, THREE_HOURS_S).alias("window_start_s"))),
-    )
-    tagged = (
+
+    def tag(report: str) -> Column:
+        return F.struct(F.lit(report).alias("report"), event.alias("event_s"),
+                        window_start(event, WINDOW_S[report]).alias("window_start_s"))
+
+    tags = F.array(F.when(airport, tag("airport_alarms")), F.when(long_trip, tag("large_trips")))
+    return (
         trips.select("vendor_id", "pickup", "dropoff", "passenger_count", order_col, F.explode(tags).alias("t"))
         .where(F.col("t").isNotNull())
-        .select("t.report", "t.window_start_s", "vendor_id", "pickup", "dropoff", "passenger_count", order_col)
-    )
-    summary = tagged.groupBy("report", "vendor_id", "window_start_s").agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.min_by("pickup", order_col).alias("first_pickup"),
-        F.max_by("dropoff", order_col).alias("last_dropoff"),
-        F.sum("passenger_count").alias("passengers"),
+        .select("t.*", "vendor_id", "pickup", "dropoff", "passenger_count", order_col)
     )
+
+
+def window_lines(summary: DataFrame, min_trips: int = LONG_TRIP_MIN_TRIPS) -> DataFrame:
+    """CSV lines of the windows of both reports. Large-trip windows under ``min_trips`` are left out."""
     is_airport = F.col("report") == "airport_alarms"
     kept = summary.where(is_airport | (F.col("trips") >= min_trips))
     first, last = clock_text(F.col("first_pickup")), clock_text(F.col("last_dropoff"))
@@ -132,6 +135,18 @@ def _both_reports(trips: DataFrame, order_col: str, airport: F.Column, min_durat
     return kept.select("report", line.alias("line"))
 
 
+def _both_reports(trips: DataFrame, order_col: str, airport: Column, min_duration_s: int, min_trips: int,
+                  zone: str) -> DataFrame:
+    """Both reports from one pass: one scan and one aggregation on ``(report, vendor, window)``."""
+    summary = report_trips(trips, order_col, airport, min_duration_s, zone).groupBy("report", "vendor_id", "window_start_s").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.min_by("pickup", order_col).alias("first_pickup"),
+        F.max_by("dropoff", order_col).alias("last_dropoff"),
+        F.sum("passenger_count").alias("passengers"),
+    )
+    return window_lines(summary, min_trips)
+
+
 def both_report_lines(lines: DataFrame, rate_code: str = AIRPORT_RATE_CODE,
                       min_passengers: int = AIRPORT_MIN_PASSENGERS, min_duration_s: int = LONG_TRIP_MIN_SECONDS,
                       min_trips: int = LONG_TRIP_MIN_TRIPS, zone: str = DEFAULT_ZONE,
@@ -155,21 +170,16 @@ def both_record_report_lines(records: DataFrame, rate_code: str = AIRPORT_RATE_C
                          min_duration_s, min_trips, zone)
 
 
-def write_both_reports(report_lines: DataFrame, output_path: str) -> str:
-    """Write each report's lines as a new run, one folder ``report=<name>`` and one file each.
-
-    Returns the run's folder under ``output_path``.
-    """
-    run = new_run_path(output_path)
-    report_lines.repartition("report").write.mode("errorifexists").partitionBy("report").text(run)
-    note_run(report_lines.sparkSession, run)
-    return run
+def write_both_reports(report_lines: DataFrame, output_path: str) -> None:
+    """Write each report's lines to one folder ``report=<name>`` and one file, in place of earlier output."""
+    replace_output(report_lines.sparkSession, output_path,
+                   lambda staged: report_lines.repartition("report").write.partitionBy("report").text(staged))
 
 
 def read_both_reports(spark: SparkSession, output_path: str) -> DataFrame:
-    """The newest run of ``write_both_reports`` under ``output_path``, as ``report, line``."""
-    rows = spark.read.text(latest_run_path(spark, output_path))
-    report = F.col("report") if "report" in rows.columns else F.lit(None).cast("string")  # a run without rows has no folders
+    """What ``write_both_reports`` wrote to ``output_path``, as ``report, line``."""
+    rows = spark.read.text(output_path)
+    report = F.col("report") if "report" in rows.columns else F.lit(None).cast("string")  # reports without rows have no folders
     return rows.select(report.alias("report"), F.col("value").alias("line"))
 
 
@@ -184,13 +194,13 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"fareflow-{args.report}").getOrCreate()
     if args.report == "both":
-        run = write_both_reports(both_report_lines(
+        write_both_reports(both_report_lines(
             read_lines(spark, args.input, args.input_format), on_error=args.on_error), args.output)
-        print(json.dumps({"report": "both", "output": run}))
+        print(json.dumps({"report": "both"}))
         return
-    run, counts = run_report(spark, args.report, args.input, args.output, args.on_error, args.input_format,
-                             not args.parallel_output)
-    print(json.dumps({"report": args.report, "output": run, "lines": counts}))
+    counts = run_report(spark, args.report, args.input, args.output, args.on_error, args.input_format,
+                        not args.parallel_output)
+    print(json.dumps({"report": args.report, "lines": counts}))
 
 
 if __name__ == "__main__":

@@ -6,10 +6,12 @@ rows, because the lines are what readers of the CSV output have seen.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareflow.sinks.csv import report_lines, write_report_run
+from fareflow.sinks.csv import replace_report_csv, report_lines
 
 
 def line_changes(published: DataFrame, full: DataFrame) -> DataFrame:
@@ -19,7 +21,12 @@ def line_changes(published: DataFrame, full: DataFrame) -> DataFrame:
     return held.where("low = high").select("line", F.when(F.col("low") < 0, "remove").otherwise("add").alias("change"))
 
 
-def repair_report(published: DataFrame, full: DataFrame, output_root: str) -> DataFrame:
-    """Write the ``full`` report as the newest run under ``output_root`` and return what it changes in ``published``."""
-    write_report_run(full, output_root)
-    return line_changes(report_lines(published), report_lines(full))
+def repair_report(published: DataFrame, full: DataFrame, output: str) -> DataFrame:
+    """Put the ``full`` report in place of what stands at ``output`` and return what it changes in ``published``.
+
+    ``published`` may be read from ``output`` itself: the changes are stored before anything moves.
+    """
+    changes = f"{output}/_changes-{uuid.uuid4().hex[:12]}"
+    line_changes(report_lines(published), report_lines(full)).write.parquet(changes)
+    replace_report_csv(full, output)
+    return full.sparkSession.read.schema("line string, change string").parquet(changes)

@@ -4,21 +4,17 @@ Values are formatted before writing: times as ``yyyy-MM-dd HH:mm:ss``, integers
 plain decimal, no quotes. The writer therefore never formats a timestamp
 itself, and the session time zone cannot leak into the text.
 
-Output is never replaced in place. Each run of a report goes to a new
-``run=<UTC time>-<random>`` folder, which is noted in ``_runs`` once it is complete.
-Readers take the newest run noted there, also when it has no rows.
+A new run of a report replaces the earlier output at its path (``replace_report_csv``).
 """
 
 from __future__ import annotations
 
-import uuid
-from datetime import datetime, timezone
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fareflow.functions.timing import clock_text
+from fareflow.sinks.publish import replace_output
 
 
 def _as_text(df: DataFrame, name: str) -> Column:
@@ -41,33 +37,11 @@ def report_lines(report: DataFrame) -> DataFrame:
     return report.select(F.concat_ws(",", *[_as_text(report, c) for c in report.columns]).alias("line"))
 
 
-def new_run_path(output_root: str) -> str:
-    """A folder for one more run under ``output_root``: ``run=<UTC time>-<random>``.
-
-    Run names sort in the order the runs started, so the newest run is the
-    greatest. Earlier runs are left as they are; nothing is deleted.
-    """
-    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-    return f"{output_root.rstrip('/')}/run={stamp}-{uuid.uuid4().hex[:8]}"
-
-
-def note_run(spark: SparkSession, path: str) -> None:
-    """Note that the run in the folder ``path`` is complete."""
-    root, run = path.rsplit("/", 1)
-    spark.range(1, numPartitions=1).select(F.lit(run).alias("run")).write.mode("append").parquet(f"{root}/_runs")
-
-
-def latest_run_path(spark: SparkSession, output_root: str) -> str:
-    """The folder of the newest complete run under ``output_root``."""
-    root = output_root.rstrip("/")
-    return f"{root}/{spark.read.parquet(f'{root}/_runs').agg(F.max('run')).first()[0]}"
-
-
 def write_report_csv(report: DataFrame, path: str, single_file: bool = True,
                      partition_by: list[str] | None = None) -> None:
     """Write ``report`` as headerless CSV into the new folder ``path``.
 
-    The folder must not exist yet; the writer never replaces output.
+    The folder must not exist yet.
     ``single_file`` sends the (small, already aggregated) result through one
     writer task. ``repartition(1)`` is used instead of ``coalesce(1)``, so the
     aggregation itself stays parallel.
@@ -81,16 +55,9 @@ def write_report_csv(report: DataFrame, path: str, single_file: bool = True,
     writer.csv(path)
 
 
-def write_report_run(report: DataFrame, output_root: str, single_file: bool = True) -> str:
-    """Write ``report`` as a new run under ``output_root`` and return the run's folder.
-
-    The newest run is the current report (``read_latest_report``); it
-    supersedes earlier runs without removing them.
-    """
-    path = new_run_path(output_root)
-    write_report_csv(report, path, single_file)
-    note_run(report.sparkSession, path)
-    return path
+def replace_report_csv(report: DataFrame, path: str, single_file: bool = True) -> None:
+    """Write ``report`` as headerless CSV to ``path``, in place of any earlier output there."""
+    replace_output(report.sparkSession, path, lambda staged: write_report_csv(report, staged, single_file))
 
 
 def _text_schema(schema: T.StructType) -> T.StructType:
@@ -109,8 +76,3 @@ def read_report_csv(spark, path: str, schema: T.StructType):
     """
     raw = spark.read.schema(_text_schema(schema)).option("header", False).csv(path)
     return _typed(raw, schema)
-
-
-def read_latest_report(spark, output_root: str, schema: T.StructType):
-    """The newest run written by ``write_report_run`` under ``output_root``, typed with ``schema``."""
-    return read_report_csv(spark, latest_run_path(spark, output_root), schema)

@@ -3,10 +3,10 @@
 * Append reports use Spark's CSV file sink, whose commit log makes every closed
   window appear exactly once, even across restarts.
 * Side outputs and tables that depend on earlier batches use ``foreachBatch``.
-  Each epoch writes a new ``epoch=<id>/attempt=<random>`` folder and never
-  replaces one. A replayed epoch holds the same rows as its first attempt, and
-  an attempt that failed before its write committed leaves no visible files,
-  so readers take one attempt per epoch (``read_epochs_or_empty``).
+  Each epoch appears as one finished ``epoch=<id>/attempt=<random>`` folder, moved
+  into place once it is complete, so a torn attempt is never read. A replayed epoch
+  holds the same rows as its first attempt, and readers take one attempt per epoch
+  (``read_epochs_or_empty``).
 * The late-row side output keeps the running maximum event time per epoch,
   and from it the watermark that was in force during each batch. That matches
   what the watermarked aggregation drops.
@@ -19,12 +19,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from fareflow.functions.content import content_columns
 from fareflow.functions.timing import window_start
 from fareflow.operators.lines import valid_lines
-from fareflow.sinks.csv import formatted, write_report_csv
+from fareflow.sinks.csv import formatted, replace_report_csv
+from fareflow.sinks.publish import publish_once
 from fareflow.sources.tables import read_if_present
 from fareflow.streaming.reports import parsed_with_batch, window_end_s, with_event_time
 
@@ -35,7 +36,7 @@ def epoch_path(output: str, epoch_id: int) -> str:
 
 
 def _write_epoch(rows: DataFrame, output: str, epoch_id: int) -> None:
-    rows.write.mode("errorifexists").parquet(epoch_path(output, epoch_id))
+    publish_once(rows.sparkSession, epoch_path(output, epoch_id), rows.write.parquet)
 
 
 def report_csv_writer(report: DataFrame, output: str, checkpoint: str) -> DataStreamWriter:
@@ -85,14 +86,10 @@ def late_rows_writer(trips: DataFrame, size_s: int, columns: list[str], output:
 
 
 def complete_report_writer(report: DataFrame, output: str, checkpoint: str) -> DataStreamWriter:
-    """Write the whole report as one headerless CSV file after every batch (complete mode).
-
-    Each batch writes a new version under ``epoch=<id>/attempt=<random>``; the
-    greatest epoch is the current report (``read_complete_report``).
-    """
+    """Replace the whole report, one headerless CSV file, after every batch (complete mode)."""
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        write_report_csv(batch, epoch_path(output, epoch_id))
+        replace_report_csv(batch, output)
 
     return report.writeStream.outputMode("complete").foreachBatch(handle).option("checkpointLocation", checkpoint)
 
@@ -182,12 +179,3 @@ def read_epochs_or_empty(spark: SparkSession, output: str, schema: StructType) -
     if rows is None:
         return spark.createDataFrame([], schema)
     return one_attempt_per_epoch(rows).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-
-
-def read_complete_report(spark: SparkSession, output: str, schema: StructType) -> DataFrame:
-    """The newest version written by ``complete_report_writer``, typed with ``schema``."""
-    text = StructType([*(StructField(f.name, StringType()) for f in schema.fields),
-                       StructField("epoch", LongType()), StructField("attempt", StringType())])
-    rows = one_attempt_per_epoch(spark.read.schema(text).option("header", False).csv(output))
-    return rows.where(F.col("epoch") == rows.select(F.max("epoch")).scalar()).select(
-        *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from fareflow.operators.lines import parse_trip_lines, timed_trip_lines
 from fareflow.plans import jobs
 from fareflow.plans.reports import airport_alarms, large_trips
-from fareflow.sinks.csv import read_latest_report, report_lines
+from fareflow.sinks.csv import read_report_csv, report_lines
 from fareflow.sources.tables import TRIP_LINES_SCHEMA
 from fareflow.sources.text import read_text_lines
 
@@ -169,14 +169,14 @@ def _write_text(folder: str, name: str, text: str) -> str:
     return path
 
 
-def test_text_job_writes_one_headerless_file_per_run_and_keeps_earlier_runs(spark):
+def test_text_job_replaces_earlier_output_by_one_headerless_file(spark):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     src = os.path.join(work, "in")
     _write_text(src, "a.csv", "vendor_id,pickup,dropoff,passenger_count,x,rate_code\r\n" + F1.replace("\n", "\r\n"))
     out = os.path.join(work, "out")
-    first_run, counts = jobs.run_report(spark, "airport_alarms", src, out)
+    counts = jobs.run_report(spark, "airport_alarms", src, out)
     assert counts["lines"] == 9 and counts["malformed"] == 1 and counts["bad_vendor"] == 1
-    parts = glob.glob(os.path.join(first_run, "part-*"))
+    parts = glob.glob(os.path.join(out, "part-*"))
     assert len(parts) == 1
     with open(parts[0]) as handle:
         written = sorted(handle.read().splitlines())
@@ -187,24 +187,24 @@ def test_text_job_writes_one_headerless_file_per_run_and_keeps_earlier_runs(spar
     ])
     assert written == first_lines
     _write_text(src, "a.csv", F4)
-    second_run, _ = jobs.run_report(spark, "airport_alarms", src, out)
-    with open(glob.glob(os.path.join(second_run, "part-*"))[0]) as handle:
-        assert handle.read().splitlines() == ["1,2019-06-01 00:40:00,2019-06-01 00:35:00,5"]
-    with open(parts[0]) as handle:
+    jobs.run_report(spark, "airport_alarms", src, out)
+    assert [r.value for r in spark.read.text(out).collect()] == ["1,2019-06-01 00:40:00,2019-06-01 00:35:00,5"]
+    (earlier,) = glob.glob(os.path.join(out, "_earlier", "*", "part-*.csv"))
+    with open(earlier) as handle:
         assert sorted(handle.read().splitlines()) == first_lines
-    latest = read_latest_report(spark, out, AIRPORT_SCHEMA).collect()
+    latest = read_report_csv(spark, out, AIRPORT_SCHEMA).collect()
     assert [(str(r.first_pickup), str(r.last_dropoff), r.passengers) for r in latest] == [
         ("2019-06-01 00:40:00", "2019-06-01 00:35:00", 5)]
 
 
-def test_latest_run_counts_even_without_rows(spark):
+def test_empty_reports_replace_full_ones(spark):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     full, empty, out, both = (os.path.join(work, x) for x in ("full", "empty", "out", "both"))
     _write_text(full, "a.csv", F4)
     _write_text(empty, "a.csv", "")
     for src, rows in ((full, 1), (empty, 0), (full, 1)):
         jobs.run_report(spark, "airport_alarms", src, out)
-        assert read_latest_report(spark, out, AIRPORT_SCHEMA).count() == rows
+        assert read_report_csv(spark, out, AIRPORT_SCHEMA).count() == rows
         jobs.write_both_reports(jobs.both_report_lines(jobs.read_lines(spark, src)), both)
         assert [(r.report, r.line) for r in jobs.read_both_reports(spark, both).collect()] == [
             ("airport_alarms", "1,2019-06-01 00:40:00,2019-06-01 00:35:00,5")] * rows
@@ -219,6 +219,31 @@ def test_text_order_follows_files_and_lines(spark):
         ("2019-06-01 00:40:00", "2019-06-01 00:55:00", 7)]
 
 
+def test_text_lines_are_numbered_in_order_across_splits(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    texts = {name: [f"{name} {i} " + "x" * (i % 50) for i in range(size)] for name, size in (("b 1.csv", 900), ("a.csv", 3000), ("c.csv", 1), ("d.csv", 0))}
+    for name, lines in texts.items():
+        _write_text(work, name, "".join(line + "\n" for line in lines))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = read_text_lines(spark, work)
+        assert lines.select("file_name", F.spark_partition_id()).distinct().count() > 10
+        rows = lines.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [r["line"] for r in sorted(rows, key=lambda r: r["line_id"])] == [line for name in sorted(texts) for line in texts[name]]
+    assert len({r["line_id"] for r in rows}) == len(rows)
+
+
+def test_text_reports_use_hash_aggregation(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _write_text(work, "a.csv", F4)
+    for report in (airport_alarms, large_trips):
+        plan = report(read_text_lines(spark, work))._jdf.queryExecution().executedPlan().toString()
+        assert "HashAggregate" in plan and "SortAggregate" not in plan and plan.count("Exchange hashpartitioning") == 1
+
+
 def test_fail_mode_stops_at_first_malformed_line(spark):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     src = os.path.join(work, "in")

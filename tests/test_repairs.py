@@ -8,7 +8,7 @@ from compare import spark_rows
 
 from fareflow.plans.repairs import repair_report
 from fareflow.plans.reports import large_trips_records
-from fareflow.sinks.csv import read_latest_report, report_lines
+from fareflow.sinks.csv import read_report_csv, report_lines
 from fareflow.sources.tables import read_trip_records
 
 
@@ -21,6 +21,6 @@ def test_repair_replaces_what_differs_and_settles(spark, sf_tiny):
     old, new = ({line for (line,) in spark_rows(report_lines(r))} for r in (published, full))
     assert sorted(changes) == sorted([(line, "remove") for line in old - new] + [(line, "add") for line in new - old])
     assert changes
-    repaired = read_latest_report(spark, output, full.schema)
+    repaired = read_report_csv(spark, output, full.schema)
     assert spark_rows(repaired) == spark_rows(full)
     assert repair_report(repaired, full, output).isEmpty()
