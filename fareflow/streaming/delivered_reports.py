@@ -19,6 +19,7 @@ import argparse
 import json
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -100,8 +101,9 @@ def add_delivery(spark: SparkSession, number: int, trips: DataFrame, observation
     for report in WINDOW_S:
         old, new = known.get(report), seen.get(report)
         mark[report] = max((t for t in (mark[report], new and new["latest"]) if t is not None), default=None)
-        totals.append((report, mark[report], *((old[c] if old else 0) + (new[c] if new else 0) for c in ("counted", "late")),
-                       *((old[c] if old else 0) + lines[c] for c in ("lines", "malformed"))))
+        totals.append({"report": report, "latest_event_s": mark[report],
+                       **{c: (old[c] if old else 0) + (new[c] if new else 0) for c in ("counted", "late")},
+                       **{c: (old[c] if old else 0) + lines[c] for c in ("lines", "malformed")}})
     fresh = trips.where("NOT late").select(
         "report", "vendor_id", "window_start_s", F.lit(1).cast("long").alias("trips"), F.col("arrival").alias("first_order"),
         F.col("pickup").alias("first_pickup"), F.col("arrival").alias("last_order"), F.col("dropoff").alias("last_dropoff"),
@@ -114,7 +116,7 @@ def add_delivery(spark: SparkSession, number: int, trips: DataFrame, observation
         windows.where(~closed).coalesce(1).write.parquet(f"{folder}/open")
         if any(row["late"] for row in seen.values()):
             trips.where("late").select(*LATE_COLUMNS).write.parquet(f"{folder}/late")
-        spark.createDataFrame(totals, TOTALS_SCHEMA).coalesce(1).write.json(f"{folder}/totals")
+        spark.createDataFrame(pa.Table.from_pylist(totals)).coalesce(1).write.json(f"{folder}/totals")
 
     try:
         publish_once(spark, _place(state, number), write)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -22,7 +23,7 @@ def note_delivery(spark: SparkSession, notes: str, number: int, paths: Sequence[
 
     Numbers must grow. Announcing a delivery again changes nothing and returns False.
     """
-    note = spark.createDataFrame([(number, list(paths))], "number long, paths array<string>")
+    note = spark.createDataFrame(pa.table({"number": [number], "paths": [list(paths)]}))
     return publish_once(spark, f"{notes}/delivery-{number:012d}", note.coalesce(1).write.json)
 
 
