@@ -13,6 +13,9 @@ replaces or removes earlier ones; a rerun after an interruption simply commits
 under another id. Batches already in the log are skipped, so applying a batch
 twice changes nothing, and a restart resumes at the first unapplied batch.
 
+Every sixteenth commit of the window summaries is a snapshot of the whole table. Reads start at the last one,
+so the cost of a batch does not grow with the number of commits.
+
 The list of pending batch numbers is metadata (one value per delivery), so it
 is the only thing brought to the driver. One run at a time may write to a store.
 """
@@ -33,18 +36,32 @@ from fareflow.plans.reports import LONG_TRIP_MIN_TRIPS
 from fareflow.sources.tables import read_if_present
 
 
+SNAPSHOT_EVERY = 16
+FILES_PER_DAY = 4  # at most, per commit
+
+
 def commit_log(spark: SparkSession, store: str) -> DataFrame | None:
     """The commit log of ``store``: one row per applied batch (or file) and the commit that applied it."""
     return read_if_present(spark, f"{store}/_log")
 
 
-def committed(spark: SparkSession, store: str, table: str) -> DataFrame | None:
-    """Rows of ``table`` that logged commits wrote, or None before the first commit."""
+def live_commits(spark: SparkSession, store: str) -> list[tuple[str, int]]:
+    """Commits that make up the current tables, with their sequence numbers: the last snapshot and all after it."""
     log = commit_log(spark, store)
-    rows = read_if_present(spark, f"{store}/{table}")
-    if log is None or rows is None:
+    if log is None:
+        return []
+    commits = log.select("commit", "sequence", "snapshot").distinct().collect()  # one row per run
+    start = max((c["sequence"] for c in commits if c["snapshot"]), default=0)
+    return [(c["commit"], c["sequence"]) for c in commits if c["sequence"] >= start]
+
+
+def committed(spark: SparkSession, store: str, table: str) -> DataFrame | None:
+    """Rows of ``table`` in live commits, or None before the first commit. Folders of other commits are not listed."""
+    live = live_commits(spark, store)
+    rows = read_if_present(spark, f"{store}/{table}", [f"{store}/{table}/commit={commit}" for commit, _ in live]) if live else None
+    if rows is None:
         return None
-    return rows.join(log.select("commit", "sequence").distinct(), "commit")
+    return rows.join(F.broadcast(spark.createDataFrame(live, "commit STRING, sequence BIGINT")), "commit")
 
 
 def pending_batches(spark: SparkSession, batches: DataFrame, store: str, max_batches: int | None) -> list[int]:
@@ -62,24 +79,34 @@ def new_commit() -> str:
     return f"c{uuid.uuid4().hex}"
 
 
-def write_new(rows: DataFrame, path: str) -> None:
+def write_new(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Write ``rows`` to a folder that does not exist yet."""
-    rows.write.mode("errorifexists").parquet(path)
+    rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
 
 
-def _write_log(spark: SparkSession, store: str, commit: str, rows: DataFrame) -> None:
+def _write_log(spark: SparkSession, store: str, commit: str, rows: DataFrame, snapshot: bool = False) -> None:
     log = commit_log(spark, store)
     last = None if log is None else log.agg(F.max("sequence")).first()[0]
-    write_new(rows.withColumn("sequence", F.lit((last or 0) + 1).cast("bigint")), f"{store}/_log/commit={commit}")
+    write_new(rows.withColumns({"sequence": F.lit((last or 0) + 1).cast("bigint"), "snapshot": F.lit(snapshot)}),
+              f"{store}/_log/commit={commit}")
 
 
-def log_batches(spark: SparkSession, store: str, commit: str, batches: list[int]) -> None:
-    """Log that ``commit`` is complete and applied ``batches``."""
-    _write_log(spark, store, commit, spark.createDataFrame([(b,) for b in batches], "batch_no BIGINT"))
+def log_batches(spark: SparkSession, store: str, commit: str, batches: list[int], snapshot: bool = False) -> None:
+    """Log that ``commit`` is complete and applied ``batches``. A ``snapshot`` holds the whole table."""
+    _write_log(spark, store, commit, spark.createDataFrame([(b,) for b in batches], "batch_no BIGINT"), snapshot)
 
 
 # Content-keyed trips table
 
+PICKUP_DAY = "pickup_day"
+
+
+def on_days(trips: DataFrame, days: list[int | None]) -> DataFrame:
+    """Stored trips of the given pickup days (days since 1970, or None for trips without a pickup)."""
+    known = [day for day in days if day is not None]
+    return trips.where(F.col(PICKUP_DAY).isin(known) | (F.col(PICKUP_DAY).isNull() if None in days else F.lit(False)))
+
+
 def merge_record_batches(spark: SparkSession, records: DataFrame, store: str,
                          max_batches: int | None = None) -> list[int]:
     """Merge pending delivery batches of ``records`` into the trips table under ``store``.
@@ -88,6 +115,8 @@ def merge_record_batches(spark: SparkSession, records: DataFrame, store: str,
     existing ones as they are. Within the applied batches, the copy of the
     earliest batch, then the smallest ``record_id``, is kept. That is the same
     result as applying them one by one. Returns the batches applied.
+
+    The table is partitioned by pickup day, and only the days that the batches touch are read.
     """
     pending = pending_batches(spark, records, store, max_batches)
     if not pending:
@@ -98,11 +127,13 @@ def merge_record_batches(spark: SparkSession, records: DataFrame, store: str,
     order = F.struct("batch_no", "record_id")
     others = [c for c in records.columns if c not in content]
     fresh = chunk.groupBy(*content).agg(*[F.min_by(c, order).alias(c) for c in others]).select(*records.columns)
+    fresh = fresh.withColumn(PICKUP_DAY, F.unix_date(F.col("pickup").cast("date")))
     existing = committed(spark, store, "trips")
     if existing is not None:
-        known = existing.select(*content)
+        days = [r[0] for r in chunk.select(F.unix_date(F.col("pickup").cast("date"))).distinct().collect()]
+        known = on_days(existing, days).select(*content)
         fresh = fresh.join(known, same_content(fresh, known, content), "left_anti")
-    write_new(fresh, f"{store}/trips/commit={commit}")
+    write_new(fresh.repartition(PICKUP_DAY, F.pmod("record_id", F.lit(FILES_PER_DAY))), f"{store}/trips/commit={commit}", PICKUP_DAY)
     log_batches(spark, store, commit, pending)
     return pending
 
@@ -155,8 +186,11 @@ def _upsert_windows(spark: SparkSession, records: DataFrame, store: str, trips:
     delta = _delta_summary(trips.where(F.col("batch_no").isin(pending)), window_s, zone, with_passengers)
     current = latest_summary(spark, store)
     merged = delta if current is None else _merge_summaries(current, delta)
+    snapshot = len(live_commits(spark, store)) >= SNAPSHOT_EVERY
+    if snapshot:  # from now on earlier commits are not read any more
+        merged = merged.unionByName(current.join(merged, ["vendor_id", "window_start_s"], "left_anti"))
     write_new(merged, f"{store}/summary/commit={commit}")
-    log_batches(spark, store, commit, pending)
+    log_batches(spark, store, commit, pending, snapshot)
     return pending
 
 

@@ -6,6 +6,7 @@ Command line::
     python -m fareflow.plans.jobs large_trips --input trip_lines.parquet --input-format parquet \\
         --output out/ --on-error fail
     python -m fareflow.plans.jobs both --input trips/ --output out/
+    python -m fareflow.plans.jobs ingest --input trips/ --output tables/trips     # typed trips and quarantine
 
 ``--on-error skip`` (the default) leaves malformed lines out and reports how
 many there were, by reason, measured during the same pass that writes the
@@ -39,10 +40,12 @@ from fareflow.operators.records import airport_predicate, usable
 from fareflow.operators.windows import ONE_HOUR_S, THREE_HOURS_S
 from fareflow.plans.reports import LONG_TRIP_MIN_TRIPS, airport_alarms_from_parsed, large_trips_from_parsed
 from fareflow.sinks.csv import replace_report_csv
-from fareflow.sinks.publish import replace_output
+from fareflow.sinks.publish import replace_output, replace_table
 from fareflow.sources.text import read_text_lines
 
 ON_ERROR_MODES = ("skip", "fail")
+INGESTED_SCHEMA = ("line_id long, file_name string, line_no long, vendor_id long, pickup timestamp_ntz, dropoff timestamp_ntz, "
+                   "passenger_count long, rate_code string, reason string, part string")
 WINDOW_S = {"airport_alarms": ONE_HOUR_S, "large_trips": THREE_HOURS_S}
 
 REPORT_BUILDERS: dict[str, Callable[..., DataFrame]] = {
@@ -170,10 +173,13 @@ def both_record_report_lines(records: DataFrame, rate_code: str = AIRPORT_RATE_C
                          min_duration_s, min_trips, zone)
 
 
-def write_both_reports(report_lines: DataFrame, output_path: str) -> None:
-    """Write each report's lines to one folder ``report=<name>`` and one file, in place of earlier output."""
-    replace_output(report_lines.sparkSession, output_path,
-                   lambda staged: report_lines.repartition("report").write.partitionBy("report").text(staged))
+def write_both_reports(report_lines: DataFrame, output_path: str) -> str | None:
+    """Write each report's lines to one folder ``report=<name>`` and one file, in place of earlier output.
+
+    Returns where the earlier output went, or None if there was none.
+    """
+    return replace_output(report_lines.sparkSession, output_path,
+                          lambda staged: report_lines.repartition("report").write.partitionBy("report").text(staged))
 
 
 def read_both_reports(spark: SparkSession, output_path: str) -> DataFrame:
@@ -183,9 +189,24 @@ def read_both_reports(spark: SparkSession, output_path: str) -> DataFrame:
     return rows.select(report.alias("report"), F.col("value").alias("line"))
 
 
+def write_ingested_lines(lines: DataFrame, output_path: str, on_error: str = "skip") -> None:
+    """Write the typed trips and the quarantine from one read of the lines, in place of earlier output."""
+    parsed = guard_malformed(parse_trip_lines(lines), on_error)[0] if on_error != "skip" else parse_trip_lines(lines)
+    rows = parsed.select("line_id", "file_name", "line_no", "vendor_id", "pickup", "dropoff", "passenger_count", "rate_code", "reason",
+                         F.when(F.col("reason").isNull(), "trips").otherwise("rejects").alias("part"))
+    replace_table(rows, output_path, "part")
+
+
+def read_ingested_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The trips table and the quarantine that ``write_ingested_lines`` wrote to ``path``."""
+    rows = spark.read.schema(INGESTED_SCHEMA).parquet(path)
+    trips = rows.where("part = 'trips'").select(F.col("line_id").alias("seq"), "vendor_id", "pickup", "dropoff", "passenger_count", "rate_code")
+    return trips, rows.where("part = 'rejects'").select("line_id", "file_name", "line_no", "reason")
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
-    parser.add_argument("report", choices=[*REPORT_BUILDERS, "both"])
+    parser.add_argument("report", choices=[*REPORT_BUILDERS, "both", "ingest"])
     parser.add_argument("--input", required=True)
     parser.add_argument("--output", required=True)
     parser.add_argument("--input-format", choices=("text", "parquet"), default="text")
@@ -193,6 +214,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--parallel-output", action="store_true", help="write one file per task")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"fareflow-{args.report}").getOrCreate()
+    if args.report == "ingest":
+        write_ingested_lines(read_lines(spark, args.input, args.input_format), args.output, args.on_error)
+        return
     if args.report == "both":
         write_both_reports(both_report_lines(
             read_lines(spark, args.input, args.input_format), on_error=args.on_error), args.output)

@@ -117,3 +117,14 @@ SELECT vendor_id, ({ny_epoch_sql('pickup')} // 3600) * 3600 AS window_start_s,
        arg_min(pickup, record_id) AS first_pickup, arg_max(dropoff, record_id) AS last_dropoff
 FROM trip_records WHERE {_USABLE} GROUP BY 1, 2
 """
+
+# Report lines that change when the files of one uploader are left out.
+WITHDRAW_TRIP_FILES_SQL = f"""
+WITH before AS (
+  SELECT 'airport_alarms' AS report, line FROM ({AIRPORT_ALARMS_CSV_SQL}) UNION ALL SELECT 'large_trips', line FROM ({LARGE_TRIPS_CSV_SQL})
+), after AS (
+  WITH trip_lines AS (SELECT * FROM main.trip_lines WHERE file_name NOT IN (SELECT file_name FROM trip_files WHERE uploader = 'resend'))
+  SELECT 'airport_alarms' AS report, line FROM ({AIRPORT_ALARMS_CSV_SQL}) UNION ALL SELECT 'large_trips', line FROM ({LARGE_TRIPS_CSV_SQL})
+)
+SELECT *, 'remove' AS change FROM (FROM before EXCEPT FROM after) UNION ALL SELECT *, 'add' FROM (FROM after EXCEPT FROM before)
+"""

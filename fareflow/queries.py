@@ -13,9 +13,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from fareflow.operators import approx, audits, dedup, lateness, lines, records
-from fareflow.plans import jobs, reports, updates
+from fareflow.plans import jobs, repairs, reports, updates
 from fareflow.session import shared_dir
 from fareflow.sinks.csv import report_lines
+from fareflow.sinks.publish import replace_table
 from fareflow.sources.tables import read_trip_files, read_trip_lines, read_trip_records, read_trip_updates
 
 
@@ -24,6 +25,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/fareflow/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def written(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written as a table and read back."""
+    out = scratch_path(rows.sparkSession, name)
+    replace_table(rows, out)
+    return rows.sparkSession.read.schema(rows.schema).parquet(out)
+
+
 # Raw trip lines
 
 def airport_alarms(spark: SparkSession, root: str) -> DataFrame:
@@ -47,13 +55,15 @@ def large_trips_csv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_trip_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Typed trips from the valid raw lines."""
-    return lines.ingest_trip_lines(read_trip_lines(spark, root))
+    """The trips table written from the valid raw lines; rejected lines go to quarantine in the same pass."""
+    out = scratch_path(spark, "ingested-trips")
+    jobs.write_ingested_lines(read_trip_lines(spark, root), out)
+    return jobs.read_ingested_lines(spark, out)[0]
 
 
 def trip_line_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantined raw lines with the first reason each fails."""
-    return lines.trip_line_rejects(read_trip_lines(spark, root))
+    """The quarantine table: raw lines that are no trips, with the first reason each fails."""
+    return written(lines.trip_line_rejects(read_trip_lines(spark, root)), "rejected-lines")
 
 
 def trip_line_rejects_by_file(spark: SparkSession, root: str) -> DataFrame:
@@ -93,6 +103,14 @@ def trip_reports_one_pass(spark: SparkSession, root: str) -> DataFrame:
     return jobs.read_both_reports(spark, out)
 
 
+def withdraw_trip_files(spark: SparkSession, root: str) -> DataFrame:
+    """Take all resent files back out of the trips table and both reports; the report lines that this changes."""
+    all_lines, trips, out = read_trip_lines(spark, root), scratch_path(spark, "trips"), scratch_path(spark, "reports")
+    jobs.write_ingested_lines(all_lines, trips)
+    jobs.write_both_reports(jobs.both_report_lines(all_lines), out)
+    return repairs.withdraw_files(all_lines, read_trip_files(spark, root).where("uploader = 'resend'"), trips, out)
+
+
 # Typed trip feed
 
 def airport_alarms_records(spark: SparkSession, root: str) -> DataFrame:
@@ -133,8 +151,8 @@ def filter_long_trips(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trip_record_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Records no report can use, with the first missing field."""
-    return records.trip_record_rejects(read_trip_records(spark, root))
+    """The quarantine table of records no report can use, with the first missing field."""
+    return written(records.trip_record_rejects(read_trip_records(spark, root)), "rejected-records")
 
 
 def assign_event_time(spark: SparkSession, root: str) -> DataFrame:
@@ -178,8 +196,8 @@ def having_min_trips(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedup_trip_records(spark: SparkSession, root: str) -> DataFrame:
-    """The feed with re-deliveries removed, first copy kept."""
-    return dedup.first_copies(read_trip_records(spark, root))
+    """The trips table written from the feed with re-deliveries removed, first copy kept."""
+    return written(dedup.first_copies(read_trip_records(spark, root)), "distinct-trips")
 
 
 def trip_record_repeats(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Callable
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _open(spark: SparkSession, path: str):
@@ -62,6 +62,11 @@ def replace_output(spark: SparkSession, path: str, write: Callable[[str], None])
     return earlier if old else None
 
 
+def replace_table(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Write ``rows`` as the Parquet table at ``path``, in place of any earlier one."""
+    replace_output(rows.sparkSession, path, lambda staged: rows.write.partitionBy(*partition_by).parquet(staged))
+
+
 def publish_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> bool:
     """Write the new folder ``path`` as a whole, or leave it as it is if an earlier attempt has finished it.
 

@@ -58,10 +58,10 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet files under ``path``, or None if nothing has been written there yet."""
+def read_if_present(spark: SparkSession, path: str, parts: list[str] | None = None) -> DataFrame | None:
+    """The Parquet files under ``path``, or only in the partition folders ``parts`` of it; None if there are none yet."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.option("basePath", path).parquet(*parts) if parts else spark.read.parquet(path)
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None

@@ -55,6 +55,28 @@ def test_merge_in_steps_keeps_first_taken_copy(spark, odd_dir):
     assert I.read_merged_trips(spark, store, records.columns).count() == merged.count()
 
 
+def test_merge_reads_only_the_days_of_a_batch(spark, sf_tiny):
+    records = read_trip_records(spark, sf_tiny)
+    store = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    I.merge_record_batches(spark, records, store)
+    stored = I.committed(spark, store, "trips")
+    day = stored.where("pickup IS NOT NULL").first()[I.PICKUP_DAY]
+    plan = I.on_days(stored, [day])._jdf.queryExecution().executedPlan().toString()
+    assert I.PICKUP_DAY in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert I.on_days(stored, [day, None]).select(I.PICKUP_DAY).distinct().count() <= 2 < stored.select(I.PICKUP_DAY).distinct().count()
+
+
+def test_snapshots_replace_earlier_commits(spark, sf_tiny, monkeypatch):
+    monkeypatch.setattr(I, "SNAPSHOT_EVERY", 3)
+    records = read_trip_records(spark, sf_tiny)
+    store = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for _ in range(8):
+        I.upsert_airport_alarms(spark, records, store, max_batches=4)
+        assert len(I.live_commits(spark, store)) <= 3
+    _apply_in_steps(lambda: I.upsert_airport_alarms(spark, records, store))
+    assert sorted(spark_rows(I.stored_airport_alarms(spark, store))) == sorted(spark_rows(airport_alarms_records(records)))
+
+
 def test_upserts_in_steps_equal_the_batch_reports(spark, odd_dir):
     records = read_trip_records(spark, odd_dir)
     airport = tempfile.mkdtemp(prefix="run-", dir="/tmp")
