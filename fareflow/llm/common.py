@@ -80,8 +80,7 @@ def components(edges: DataFrame) -> DataFrame:
     ``edges`` has two non-null long columns, ``a`` and ``b``. Returns ``node`` and ``component``,
     the smallest node reachable, for every node with a neighbour. Each round hooks the larger
     neighbours of a node, then its smaller ones, onto the smallest node next to it, until every
-    node points straight at its component. A hub is only ever joined to one row of its own, so
-    Spark can split it.
+    node points straight at its component. The rows of one hub meet in one task.
     """
     edges = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                    .distinct(), "edges")

@@ -32,7 +32,9 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     places = stored(rows.select("doc_id", *KEY, F.posexplode(windows).alias("place", "window"))
                     .select("doc_id", *KEY, "place", "window.*"), "line-windows")
     at = F.struct("doc_id", *KEY, "place")
-    repeated = places.groupBy("w", "v").agg(F.min(at).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # Stored, because Spark splits a hot window over several tasks only in a join of plain tables.
+    repeated = stored(places.groupBy("w", "v").agg(F.min(at).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"),
+                      "repeated-windows")
     later = places.join(repeated, ["w", "v"]).where(~at.eqNullSafe(F.col("first"))).groupBy(*KEY).agg(
         F.collect_set("place").alias("places"))
 
