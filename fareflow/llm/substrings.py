@@ -198,7 +198,7 @@ def _counted(docs: DataFrame, asked: DataFrame) -> DataFrame:
     spans = stored(asked.groupBy("key").agg(F.collect_set(F.struct("first", "size")).alias("spans")), "spans")
     windows = stored(docs.join(spans, "key").select("key", "text", "spans").mapInArrow(
         cut, "window long, key long, first int"), "windows")
-    repeated = windows.groupBy("window").count().where("count > 1")
+    repeated = stored(windows.groupBy("window").count().where("count > 1").select("window"), "repeated-windows")
     return windows.join(repeated, "window", "left_semi").select("key", "first", F.lit(1).alias("size"))
 
 
@@ -235,8 +235,8 @@ def _looked_up(docs: DataFrame, asked: DataFrame, shards: int) -> DataFrame:
         key, first = (table.column(c).to_numpy()[asks][which] for c in ("key", "first"))
         return _table(key=key, first=(first + window).astype(np.int32), size=size.astype(np.int32))
 
-    spans = asked.groupBy("key").agg(F.collect_list(F.struct(
-        "first", "size", "state", F.pmod("anchor", F.lit(shards)).alias("shard"))).alias("spans"))
+    spans = stored(asked.groupBy("key").agg(F.collect_list(F.struct(
+        "first", "size", "state", F.pmod("anchor", F.lit(shards)).alias("shard"))).alias("spans")), "asked-spans")
     return docs.join(spans, "key").select("key", "text", "spans").mapInArrow(
         cut, "key long, first int, state int, shard long, words binary").groupBy("shard").applyInArrow(
         search, "key long, first int, size int")
@@ -270,7 +270,8 @@ def remove_repeats(docs: DataFrame, task_stretches: int = TASK_STRETCHES, shard_
         asked.join(common, "anchor", "left_semi").select("key", "first", "size"))
     repeated = found.where("state = 0").select("key", "first", "size").union(
         _looked_up(texts, rare, max(1, ceil(words / shard_words)))).union(_counted(texts, crowded))
-    spans = repeated.groupBy("key").agg(F.collect_set(F.struct("first", "size")).alias("spans"))
+    # Stored, because Spark splits a much copied text over several tasks only in a join of plain tables.
+    spans = stored(repeated.groupBy("key").agg(F.collect_set(F.struct("first", "size")).alias("spans")), "repeat-spans")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
