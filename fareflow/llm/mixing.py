@@ -100,10 +100,13 @@ def _cut(queue: DataFrame, budget: float) -> float:
 
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus: every document as often as ``mix_plan`` takes it, with its own columns."""
-    plan = mix_plan(docs, **options).where("copies > 0").groupBy("key_a", "key_b").agg(
-        F.sum("copies").cast("int").alias("copies"))
-    keyed = docs.select(F.struct("*").alias("row"), *text_key("doc_id", "text"))
-    return keyed.join(plan, ["key_a", "key_b"]).dropDuplicates(["key_a", "key_b"]).select(
+    # Rows with the same id, text and source are told apart by number, so that each gets its own share.
+    same = Window.partitionBy("key_a", "key_b", "source_key")
+    plan = mix_plan(docs, **options).withColumn("source_key", F.xxhash64("source", F.col("source").isNull()))
+    plan = plan.withColumn("number", F.row_number().over(same.orderBy(F.desc("copies")))).where("copies > 0")
+    keyed = docs.select(F.struct("*").alias("row"), F.xxhash64("source", F.col("source").isNull()).alias("source_key"),
+                        *text_key("doc_id", "text")).withColumn("number", F.row_number().over(same.orderBy(F.xxhash64("row"))))
+    return keyed.join(plan.select("key_a", "key_b", "source_key", "number", "copies"), ["key_a", "key_b", "source_key", "number"]).select(
         "row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
