@@ -217,17 +217,64 @@ def indexed(shared: DataFrame, sizes: DataFrame) -> DataFrame:
         "set_id", "n_shingles", "t.token", "t.sharers").mapInArrow(scan, "entry long, set_id long")
 
 
-def set_links(docs: DataFrame, families: DataFrame, rows: DataFrame) -> DataFrame:
-    """Links (a, b) that connect the similar sets of each family, after comparing whole sets.
+def meetings(entries: DataFrame) -> DataFrame:
+    """Links (a, b) from every set to the smallest one of each index entry that it shares."""
+    lowest = entries.groupBy("entry").agg(F.min("set_id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return entries.join(lowest, "entry").select(F.col("set_id").alias("a"), "b")
 
-    ``families`` has node and component. A large family is cut into chunks and every two chunks meet in a
-    cell of their own. Each cell returns the links of a spanning forest only. Only one text of each set is
-    read: a fixed-size filter finds it, and what passes the filter wrongly finds no family.
+
+def chunk_counts(families: DataFrame) -> DataFrame:
+    """Into how many chunks each family is cut, so that two of them can be compared in memory."""
+    return families.groupBy("component").agg(F.ceil(F.greatest(
+        F.sum("n_shingles") / CELL_TOKENS, F.count("*") / CELL_SETS)).cast("int").alias("chunks"))
+
+
+def _paired_chunks(families: DataFrame, counts: DataFrame) -> DataFrame:
+    """Cells in which every two chunks of a family meet: node, cell."""
+    chunk = F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int")
+    return families.join(counts, "component").withColumn("chunk", chunk).select(
+        "node", "component", "chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other")).select(
+        "node", F.xxhash64("component", F.least("chunk", "other"), F.greatest("chunk", "other")).alias("cell"))
+
+
+def comparison_cells(entries: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Which sets to compare with each other: node, cell, key and n_shingles. Sets with a common index entry share a cell.
+
+    Sets linked by common entries form a family, and a small family is one cell. A large family may be a chain
+    of unrelated pages, each sharing some text with the next. There the few sets of a rare entry are a cell of
+    their own. Only sets that meet in frequent entries form families again, which are cut into chunks.
+    """
+    sizes = sizes.withColumnRenamed("set_id", "node")
+    families = stored(components(meetings(entries)).join(sizes, "node"), "set-families")
+    counts = stored(chunk_counts(families), "family-chunks")
+    cells = _paired_chunks(families, counts.where("chunks = 1"))
+    large = counts.where("chunks > 1")
+    if not large.isEmpty():
+        members = families.join(large, "component", "left_semi").select(F.col("node").alias("set_id"))
+        within = stored(entries.join(members, "set_id", "left_semi"), "large-families")
+        sharers = stored(within.groupBy("entry").agg(F.count("*").alias("n")).where("n > 1"), "entry-sharers")
+        frequent = within.join(sharers.where(F.col("n") > FREQUENT), "entry", "left_semi")
+        crowds = stored(components(meetings(frequent)).join(sizes, "node"), "set-crowds")
+        few = within.join(sharers.where(F.col("n") <= FREQUENT), "entry", "left_semi").groupBy("entry").agg(
+            F.sort_array(F.collect_list("set_id")).alias("sets")).select("sets").distinct()
+        few = few.select(F.xxhash64("sets").alias("cell"), F.explode("sets").alias("node")).join(
+            crowds.select("node", "component"), "node", "left")
+        few = stored(few, "rare-entries")
+        apart = few.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                        F.count_if(F.col("component").isNull()).alias("free")).where("free > 0 OR low < high")
+        cells = cells.union(_paired_chunks(crowds, chunk_counts(crowds))).union(
+            few.join(apart, "cell", "left_semi").select("node", "cell"))
+    return stored(cells.join(sizes, "node"), "set-cells")
+
+
+def set_links(docs: DataFrame, cells: DataFrame) -> DataFrame:
+    """Links (a, b) that connect the similar sets of each cell, after comparing whole sets.
+
+    Each cell returns the links of a spanning forest only. Only one text of each set is read: a fixed-size
+    filter finds it, and what passes the filter wrongly finds no cell.
     """
     low = (1 << FILTER_BITS) - 1
-    members = stored(families.join(rows.groupBy(F.col("set_id").alias("node")).agg(
-        F.min("key_a").alias("key"), F.first("n_shingles").alias("n_shingles")), "node"), "family-sets")
-    words = members.groupBy(F.shiftright(F.col("key").bitwiseAND(low), 5).alias("word")).agg(
+    words = cells.groupBy(F.shiftright(F.col("key").bitwiseAND(low), 5).alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(key & 31 AS int))")).alias("bits")).toArrow()
     bits = np.zeros(1 << (FILTER_BITS - 5), np.uint32)
     bits[words.column("word").to_numpy()] = words.column("bits").to_numpy().astype(np.uint32)
@@ -239,22 +286,17 @@ def set_links(docs: DataFrame, families: DataFrame, rows: DataFrame) -> DataFram
             found = {set_id(tokens): tokens.tobytes() for tokens in map(shingle_set, filter(None, chosen.to_pylist()))}
             yield _rows({"node": (list(found), pa.int64()), "tokens": (list(found.values()), pa.binary())})
 
-    chunks = members.groupBy("component").agg(F.ceil(F.greatest(
-        F.sum("n_shingles") / CELL_TOKENS, F.count("*") / CELL_SETS)).cast("int").alias("chunks"))
-    total = members.agg(F.sum("n_shingles")).first()[0] or 0
-    chunk = F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int")
-    cells = members.select("node", "component").join(chunks, "component").withColumn("chunk", chunk).select(
-        "node", "component", "chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other"))
-    cells = cells.select("node", "component", F.least("chunk", "other").alias("i"), F.greatest("chunk", "other").alias("j"))
-    part = F.pmod(F.xxhash64("component", "i", "j"), F.lit(max(1, ceil(total / (CELL_TOKENS // 4)))))
+    total = cells.agg(F.sum("n_shingles")).first()[0] or 0  # a set counts once for each of its cells
+    part = F.pmod(F.xxhash64("cell"), F.lit(max(1, ceil(total / (CELL_TOKENS // 4)))))
     sets = docs.select(text_key("doc_id", "text")[0], F.col("text").cast("binary")).mapInArrow(send, "node long, tokens binary")
-    return sets.join(cells, "node").withColumn("part", part).groupBy("part").applyInArrow(_compare, "a long, b long")
+    return sets.join(cells.select("node", "cell"), "node").withColumn("part", part).groupBy("part").applyInArrow(
+        _compare, "a long, b long")
 
 
 def _compare(table: pa.Table) -> pa.Table:
-    cells: dict[tuple, dict[int, bytes]] = {}
-    for *cell, node, tokens in zip(*(table.column(c).to_pylist() for c in ("component", "i", "j", "node", "tokens")), strict=True):
-        cells.setdefault(tuple(cell), {})[node] = tokens
+    cells: dict[int, dict[int, bytes]] = {}
+    for cell, node, tokens in zip(*(table.column(c).to_pylist() for c in ("cell", "node", "tokens")), strict=True):
+        cells.setdefault(cell, {})[node] = tokens
     left, right = [], []
     for found in cells.values():
         nodes = np.fromiter(found, np.int64, len(found))
@@ -310,15 +352,13 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     Identical sets are compared once, so large groups of copies cost no more than one of them.
     """
     rows = shingled(docs)
-    sizes = stored(rows.where("set_id IS NOT NULL").groupBy("set_id").agg(F.first("n_shingles").alias("n_shingles")),
-                   "set-sizes")
+    sizes = stored(rows.where("set_id IS NOT NULL").groupBy("set_id").agg(
+        F.first("n_shingles").alias("n_shingles"), F.min("key_a").alias("key")), "set-sizes")
     total = int((sizes.agg(F.sum("n_shingles")).first()[0] or 0) * 0.3)
     shared = shared_tokens(docs, hot_tokens(rows, total), max(1, ceil(total / BUCKET_TOKENS)))
     entries = stored(indexed(shared, sizes), "set-index")
-    meeting = entries.groupBy("entry").agg(F.min("set_id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
-    families = components(entries.join(meeting, "entry").select(F.col("set_id").alias("a"), "b"))
-    families = stored(families, "set-families")
-    groups = components(stored(set_links(docs, families, rows), "set-links")).withColumnRenamed("node", "set_id")
+    links = stored(set_links(docs, comparison_cells(entries, sizes)), "set-links")
+    groups = components(links).withColumnRenamed("node", "set_id")
 
     grouped = rows.drop("heads", "counts").join(groups, "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
