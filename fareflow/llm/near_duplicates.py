@@ -224,9 +224,9 @@ def meetings(entries: DataFrame) -> DataFrame:
 
 
 def chunk_counts(families: DataFrame) -> DataFrame:
-    """Into how many chunks each family is cut, so that two of them can be compared in memory."""
-    return families.groupBy("component").agg(F.ceil(F.greatest(
-        F.sum("n_shingles") / CELL_TOKENS, F.count("*") / CELL_SETS)).cast("int").alias("chunks"))
+    """Into how many chunks each family is cut, so that two of them fit in memory, and the tokens sent for it."""
+    chunks = F.ceil(F.greatest(F.sum("n_shingles") / CELL_TOKENS, F.count("*") / CELL_SETS)).cast("int")
+    return families.groupBy("component").agg(chunks.alias("chunks"), (F.sum("n_shingles") * chunks).alias("sent"))
 
 
 def _paired_chunks(families: DataFrame, counts: DataFrame) -> DataFrame:
@@ -237,33 +237,45 @@ def _paired_chunks(families: DataFrame, counts: DataFrame) -> DataFrame:
         "node", F.xxhash64("component", F.least("chunk", "other"), F.greatest("chunk", "other")).alias("cell"))
 
 
+def _entry_cells(entries: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Cells of sets that share an index entry: node, cell.
+
+    The few sets of a rare entry are a cell of their own. Sets that meet in frequent entries form families,
+    which are cut into chunks. A rare entry within one such family needs no cell.
+    """
+    sharers = stored(entries.groupBy("entry").agg(F.count("*").alias("n")).where("n > 1"), "entry-sharers")
+    frequent = entries.join(sharers.where(F.col("n") > FREQUENT), "entry", "left_semi")
+    crowds = stored(components(meetings(frequent)).join(sizes, "node"), "set-crowds")
+    few = entries.join(sharers.where(F.col("n") <= FREQUENT), "entry", "left_semi").groupBy("entry").agg(
+        F.sort_array(F.collect_list("set_id")).alias("sets")).select("sets").distinct()
+    few = stored(few.select(F.xxhash64("sets").alias("cell"), F.explode("sets").alias("node")).join(
+        crowds.select("node", "component"), "node", "left"), "rare-entries")
+    apart = few.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                    F.count_if(F.col("component").isNull()).alias("free")).where("free > 0 OR low < high")
+    return _paired_chunks(crowds, chunk_counts(crowds)).union(few.join(apart, "cell", "left_semi").select("node", "cell"))
+
+
 def comparison_cells(entries: DataFrame, sizes: DataFrame) -> DataFrame:
     """Which sets to compare with each other: node, cell, key and n_shingles. Sets with a common index entry share a cell.
 
     Sets linked by common entries form a family, and a small family is one cell. A large family may be a chain
-    of unrelated pages, each sharing some text with the next. There the few sets of a rare entry are a cell of
-    their own. Only sets that meet in frequent entries form families again, which are cut into chunks.
+    of unrelated pages, each sharing some text with the next. It is cut into cells by index entry, or into
+    chunks of which every two meet, whichever sends fewer tokens. So the copies of a set don't grow with its family.
     """
     sizes = sizes.withColumnRenamed("set_id", "node")
     families = stored(components(meetings(entries)).join(sizes, "node"), "set-families")
     counts = stored(chunk_counts(families), "family-chunks")
-    cells = _paired_chunks(families, counts.where("chunks = 1"))
     large = counts.where("chunks > 1")
-    if not large.isEmpty():
+    if large.isEmpty():
+        cells = _paired_chunks(families, counts)
+    else:
         members = families.join(large, "component", "left_semi").select(F.col("node").alias("set_id"))
         within = stored(entries.join(members, "set_id", "left_semi"), "large-families")
-        sharers = stored(within.groupBy("entry").agg(F.count("*").alias("n")).where("n > 1"), "entry-sharers")
-        frequent = within.join(sharers.where(F.col("n") > FREQUENT), "entry", "left_semi")
-        crowds = stored(components(meetings(frequent)).join(sizes, "node"), "set-crowds")
-        few = within.join(sharers.where(F.col("n") <= FREQUENT), "entry", "left_semi").groupBy("entry").agg(
-            F.sort_array(F.collect_list("set_id")).alias("sets")).select("sets").distinct()
-        few = few.select(F.xxhash64("sets").alias("cell"), F.explode("sets").alias("node")).join(
-            crowds.select("node", "component"), "node", "left")
-        few = stored(few, "rare-entries")
-        apart = few.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                        F.count_if(F.col("component").isNull()).alias("free")).where("free > 0 OR low < high")
-        cells = cells.union(_paired_chunks(crowds, chunk_counts(crowds))).union(
-            few.join(apart, "cell", "left_semi").select("node", "cell"))
+        finer = stored(_entry_cells(within, sizes).join(families, "node"), "entry-cells")
+        chosen = stored(finer.groupBy("component").agg(F.sum("n_shingles").alias("finer")).join(large, "component").where(
+            "finer < sent").select("component"), "finer-families")
+        cells = _paired_chunks(families, counts.join(chosen, "component", "left_anti")).union(
+            finer.join(chosen, "component", "left_semi").select("node", "cell"))
     return stored(cells.join(sizes, "node"), "set-cells")
 
 
