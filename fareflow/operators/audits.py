@@ -7,7 +7,7 @@ the shuffle to one row per group per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareflow.functions.timing import clock_day, clock_duration_seconds, clock_hour
@@ -100,3 +100,30 @@ def vendor_daily_summary(records: DataFrame, min_duration_s: int = LONG_TRIP_MIN
              F.count_if("_long").alias("long_trips"),
              F.coalesce(F.sum("total_amount"), F.lit(0.0)).alias("revenue"))
     )
+
+
+def vendor_peak_trips(trips: DataFrame) -> DataFrame:
+    """Per vendor and pickup day: the most trips under way at one pickup, and the earliest pickup with that many.
+
+    A trip is under way from its pickup up to, but not including, its dropoff. ``trips`` must hold each trip
+    once; trips without a vendor or that do not end after they start are left out. Starts and ends are first
+    summed per second. Each day then starts from the trips still under way, so a large vendor is spread over its days.
+    """
+    moves = trips.where("vendor_id IS NOT NULL AND dropoff > pickup").select("vendor_id", F.inline(F.array(
+        F.struct(F.col("pickup").alias("at"), F.lit(1).alias("starts"), F.lit(1).alias("change")),
+        F.struct(F.col("dropoff").alias("at"), F.lit(0).alias("starts"), F.lit(-1).alias("change")))))
+    seconds = moves.groupBy("vendor_id", "at").agg(F.sum("starts").alias("starts"), F.sum("change").alias("change")).withColumn(
+        "pickup_day", clock_day(F.col("at")))
+    earlier_days = Window.partitionBy("vendor_id").orderBy("pickup_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = seconds.groupBy("vendor_id", "pickup_day").agg(F.sum("change").alias("change")).select(
+        "vendor_id", "pickup_day", F.coalesce(F.sum("change").over(earlier_days), F.lit(0)).alias("carried"))
+    within_day = Window.partitionBy("vendor_id", "pickup_day").orderBy("at").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return (
+        seconds.join(carried, ["vendor_id", "pickup_day"])
+        .withColumn("under_way", F.col("carried") + F.sum("change").over(within_day))
+        .where("starts > 0")
+        .groupBy("vendor_id", "pickup_day")
+        .agg(F.max("under_way").alias("peak_trips"),
+             F.min_by("at", F.struct(-F.col("under_way"), "at")).alias("peak_at"))
+    )

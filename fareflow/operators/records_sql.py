@@ -104,3 +104,15 @@ SELECT vendor_id, strftime(pickup, '%Y-%m-%d') AS pickup_day, count(*) AS trips,
        coalesce(sum(total_amount), 0.0) AS revenue
 FROM trip_records WHERE {_USABLE} GROUP BY 1, 2
 """
+
+VENDOR_PEAK_TRIPS_SQL = f"""
+WITH trips AS (SELECT vendor_id, pickup, dropoff FROM ({DEDUP_TRIP_RECORDS_SQL}) WHERE vendor_id IS NOT NULL AND dropoff > pickup),
+counts AS (
+  SELECT s.vendor_id, s.pickup, count(*) AS under_way
+  FROM (SELECT DISTINCT vendor_id, pickup FROM trips) s
+  JOIN trips t ON t.vendor_id = s.vendor_id AND t.pickup <= s.pickup AND t.dropoff > s.pickup
+  GROUP BY ALL
+)
+SELECT vendor_id, strftime(pickup, '%Y-%m-%d') AS pickup_day, under_way AS peak_trips, pickup AS peak_at FROM counts
+QUALIFY row_number() OVER (PARTITION BY vendor_id, strftime(pickup, '%Y-%m-%d') ORDER BY under_way DESC, pickup) = 1
+"""

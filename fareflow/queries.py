@@ -240,6 +240,11 @@ def vendor_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     return audits.vendor_daily_summary(read_trip_records(spark, root))
 
 
+def vendor_peak_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Most trips under way at once per vendor and day, to tell how many vehicles were needed."""
+    return audits.vendor_peak_trips(dedup.first_copies(read_trip_records(spark, root)))
+
+
 def approx_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 95th percentile of duration per vendor."""
     return approx.approx_duration_quantiles(read_trip_records(spark, root))

@@ -34,6 +34,7 @@ RECORD_CASES = [
     ("batch_arrival_profile", U.batch_arrival_profile, RS.BATCH_ARRIVAL_PROFILE_SQL),
     ("zone_hourly_pickups", U.zone_hourly_pickups, RS.ZONE_HOURLY_PICKUPS_SQL),
     ("vendor_daily_summary", U.vendor_daily_summary, RS.VENDOR_DAILY_SUMMARY_SQL),
+    ("vendor_peak_trips", lambda records: U.vendor_peak_trips(D.first_copies(records)), RS.VENDOR_PEAK_TRIPS_SQL),
     ("airport_alarms_records", P.airport_alarms_records, PS.AIRPORT_ALARMS_RECORDS_SQL),
     ("large_trips_records", P.large_trips_records, PS.LARGE_TRIPS_RECORDS_SQL),
     ("airport_alarms_dedup", lambda df: P.airport_alarms_records(D.first_copies(df)), PS.AIRPORT_ALARMS_DEDUP_SQL),
