@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 
+from fareflow.session import RECOMMENDED_CONF
 from fareflow.sources.tables import TRIP_LINES_SCHEMA, TRIP_RECORDS_SCHEMA
 
 LINE_BATCH_SCHEMA = T.StructType([*TRIP_LINES_SCHEMA.fields, T.StructField("batch_no", T.LongType())])
@@ -23,6 +24,8 @@ LINE_BATCH_SCHEMA = T.StructType([*TRIP_LINES_SCHEMA.fields, T.StructField("batc
 
 PARTITION_COLUMN = "batch_no"
 PROGRESS_POLL_S = 1
+PARTITIONS = "spark.sql.shuffle.partitions"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def read_deliveries(spark: SparkSession, landing: str, schema: T.StructType,
@@ -99,6 +102,26 @@ class LateRowTally(StreamingQueryListener):
         return None
 
 
+def start_query(writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query with its state in one partition per core, kept in RocksDB.
+
+    Every micro-batch opens and commits each partition of the state, and runs a task for each in every
+    shuffle, however small the delivery is. With the 200 partitions that suit a large batch job, that takes
+    most of the time. RocksDB keeps the state on disk, where a commit costs no more as the state grows.
+    Both are settled by the first start of a query and stay in its checkpoint. The session's own settings
+    are as before afterwards.
+    """
+    spark = SparkSession.active()
+    before = {key: spark.conf.get(key) for key in (PARTITIONS, STATE_STORE)}
+    spark.conf.set(PARTITIONS, min(int(before[PARTITIONS]), spark.sparkContext.defaultParallelism))
+    spark.conf.set(STATE_STORE, RECOMMENDED_CONF[STATE_STORE])
+    try:
+        return writer.start()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def run_until_caught_up(*writers: DataStreamWriter) -> StreamRun:
     """Start each query with an ``availableNow`` trigger and wait until all have processed everything.
 
@@ -106,7 +129,7 @@ def run_until_caught_up(*writers: DataStreamWriter) -> StreamRun:
     and then stops. A later call with the same checkpoints picks up only what
     has landed since.
     """
-    queries: list[StreamingQuery] = [w.trigger(availableNow=True).start() for w in writers]
+    queries: list[StreamingQuery] = [start_query(w.trigger(availableNow=True)) for w in writers]
     seen: dict[tuple, tuple[int, int]] = {}
     running = True
     while running:  # Spark keeps only the latest updates of a query, so they are noted while it runs

@@ -241,3 +241,17 @@ def test_listener_counts_late_rows_of_a_running_query(spark):
         assert (tally.input_rows[key], tally.dropped[key]) == (5, 1)
     finally:
         spark.streams.removeListener(tally)
+
+
+def test_state_has_a_partition_per_core_and_the_session_keeps_its_settings(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    cores, before = spark.sparkContext.defaultParallelism, spark.conf.get(feeds.PARTITIONS)
+    _land_records(spark, f"{work}/landing", 1, [_record(1, 1, 1, dt.datetime(2019, 6, 1), dt.datetime(2019, 6, 1, 0, 30))])
+    spark.conf.set(feeds.PARTITIONS, 5 * cores)
+    try:
+        records = feeds.read_record_deliveries(spark, f"{work}/landing")
+        feeds.run_until_caught_up(jobs.dedup_stream_writer(records, f"{work}/out", f"{work}/checkpoint"))
+        assert int(spark.conf.get(feeds.PARTITIONS)) == 5 * cores
+    finally:
+        spark.conf.set(feeds.PARTITIONS, before)
+    assert len([name for name in os.listdir(f"{work}/checkpoint/state/0") if name.isdigit()]) == cores
