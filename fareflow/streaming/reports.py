@@ -15,6 +15,8 @@ disorder of the feed.
 
 from __future__ import annotations
 
+from math import ceil, log2
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -116,16 +118,19 @@ def approx_distinct_airport_trips(records: DataFrame, rsd: float = 0.01, window_
     """Estimated distinct airport trips per vendor and window, re-deliveries counted once.
 
     Two records are the same trip when their content (every column except the
-    delivery columns) agrees. The HyperLogLog++ sketch per window hashes that
-    content, so state stays a few kilobytes per window. Run it without a
-    watermark, in update mode, so no record is dropped as late and each batch
-    emits only the windows it touched.
+    delivery columns) agrees. The HyperLogLog sketch per window takes a hash of
+    that content. It lists the hashes of a small window one by one and stays at
+    some kilobytes for a large one. ``rsd`` is the greatest relative standard
+    deviation. Run it without a watermark, in update mode, so no record is dropped
+    as late and each batch emits only the windows it touched.
     """
+    registers = ceil(2 * log2(1.04 / rsd))  # as a power of two; a merged sketch deviates by 1.04 / sqrt(registers)
     counted = records.where(airport_predicate()).select(
         "vendor_id", window_start(event_seconds(F.col("pickup"), zone), window_s).alias("window_start_s"),
-        content_with_nulls(records).alias("_trip"),
+        F.xxhash64(content_with_nulls(records)).alias("_trip"),
     )
-    return counted.groupBy("vendor_id", "window_start_s").agg(F.approx_count_distinct("_trip", rsd).alias("trips"))
+    return counted.groupBy("vendor_id", "window_start_s").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("_trip", registers)).alias("trips"))
 
 
 def window_end_s(event_s: Column, size_s: int) -> Column:

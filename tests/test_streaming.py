@@ -255,3 +255,11 @@ def test_state_has_a_partition_per_core_and_the_session_keeps_its_settings(spark
     finally:
         spark.conf.set(feeds.PARTITIONS, before)
     assert len([name for name in os.listdir(f"{work}/checkpoint/state/0") if name.isdigit()]) == cores
+
+
+def test_distinct_trips_of_small_windows_are_counted_exactly(spark):
+    one = spark.createDataFrame([_record(1, 1, 1, dt.datetime(2019, 6, 1), dt.datetime(2019, 6, 1, 0, 30))], TRIP_RECORDS_SCHEMA)
+    trips = one.drop("vendor_id", "total_amount").crossJoin(spark.range(8000).selectExpr(
+        "id % 8 AS vendor_id", "CAST(id AS double) AS total_amount"))
+    counts = S.approx_distinct_airport_trips(trips.union(trips)).collect()
+    assert sorted((r["vendor_id"], r["trips"]) for r in counts) == [(vendor, 1000) for vendor in range(8)]
