@@ -30,6 +30,27 @@ def visible_names(spark: SparkSession, path: str) -> list[str]:
     return _visible(files, at(path))
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small text file, such as the totals of a run. It takes no Spark job."""
+    files, at = _open(spark, path)
+    out = files.create(at(path), False)
+    try:
+        out.write(text.encode())
+    finally:
+        out.close()
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file that ``write_note`` wrote."""
+    files, at = _open(spark, path)
+    size = files.getFileStatus(at(path)).getLen()
+    source = files.open(at(path))
+    try:
+        return bytes(source.readNBytes(size)).decode()
+    finally:
+        source.close()
+
+
 def _move(files, source, target) -> None:
     if not files.rename(source, target):
         raise OSError(f"could not move {source} to {target}")

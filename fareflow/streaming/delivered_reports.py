@@ -19,7 +19,6 @@ import argparse
 import json
 from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -29,7 +28,7 @@ from fareflow.operators.lines import airport_line_predicate, parse_trip_lines, v
 from fareflow.operators.records import airport_predicate, usable
 from fareflow.plans.jobs import ON_ERROR_MODES, WINDOW_S, guard_malformed, observed_counts, report_trips, window_lines
 from fareflow.plans.reports import LONG_TRIP_MIN_TRIPS
-from fareflow.sinks.publish import publish_once, publish_parts, visible_names
+from fareflow.sinks.publish import publish_once, publish_parts, read_note, visible_names, write_note
 from fareflow.sources.tables import read_if_present
 from fareflow.sources.text import read_text_lines
 from fareflow.streaming.deliveries import delivery_writer
@@ -38,8 +37,10 @@ from fareflow.streaming.deliveries import delivery_writer
 ORDER = "decimal(38,0)"
 OPEN_SCHEMA = (f"report string, vendor_id long, window_start_s long, trips long, first_order {ORDER}, first_pickup timestamp_ntz, "
                f"last_order {ORDER}, last_dropoff timestamp_ntz, passengers long")
+TOTALS = "totals.json"
 TOTALS_SCHEMA = "report string, latest_event_s long, counted long, late long, lines long, malformed long"
-LATE_COLUMNS = ["report", "vendor_id", "pickup", "dropoff", "passenger_count", "arrival", "window_start_s"]
+LATE_COLUMNS = {"report": "report", "vendor_id": "vendor_id", "pickup": "first_pickup", "dropoff": "last_dropoff",
+                "passenger_count": "passengers", "arrival": "first_order", "window_start_s": "window_start_s"}
 
 
 def _merged(windows: DataFrame) -> DataFrame:
@@ -49,8 +50,14 @@ def _merged(windows: DataFrame) -> DataFrame:
         F.max_by("last_dropoff", "last_order").alias("last_dropoff"), F.sum("passengers").alias("passengers"))
 
 
-def _by_report(values: dict[str, int | None]) -> Column:
-    return F.coalesce(*[F.when(F.col("report") == report, F.lit(value).cast("long")) for report, value in values.items()])
+def _ended(mark: dict[str, int | None], delay_s: int) -> Column:
+    """Whether the window of a row had ended at its report's watermark.
+
+    The marks are decimals because Spark compiles a query anew for every other whole number in it.
+    """
+    ends = [F.when(F.col("report") == report, (F.col("window_start_s") + WINDOW_S[report]).cast("decimal(20,0)")
+                   <= F.lit(None if latest is None else str(latest - delay_s)).cast("decimal(20,0)")) for report, latest in mark.items()]
+    return F.coalesce(*ends, F.lit(False))
 
 
 def line_trips(lines: DataFrame, number: int | None = None, on_error: str = "skip",
@@ -88,12 +95,9 @@ def add_delivery(spark: SparkSession, number: int, trips: DataFrame, observation
     Nothing changes if the delivery was added before, and an interrupted attempt can be repeated.
     """
     before = max((n for n in added_deliveries(spark, state) if n < number), default=None)
-    known = {} if before is None else {r["report"]: r for r in read_totals(spark, state, before).collect()}
-    opened = (spark.createDataFrame([], OPEN_SCHEMA) if before is None
-              else spark.read.schema(OPEN_SCHEMA).parquet(f"{_place(state, before)}/open"))
-    mark = {report: known[report]["latest_event_s"] if report in known else None for report in WINDOW_S}
-    end = F.col("window_start_s") + _by_report(WINDOW_S)
-    trips = trips.withColumn("late", F.coalesce(end <= _by_report(mark) - delay_s, F.lit(False))).persist()
+    known = {} if before is None else {r["report"]: r for r in map(json.loads, read_note(spark, f"{_place(state, before)}/{TOTALS}").splitlines())}
+    mark = {report: known[report].get("latest_event_s") if report in known else None for report in WINDOW_S}
+    trips = trips.withColumn("late", _ended(mark, delay_s)).persist()
     seen = {r["report"]: r for r in trips.groupBy("report").agg(
         F.max("event_s").alias("latest"), F.count("*").alias("counted"), F.count_if("late").alias("late")).collect()}
     lines = observed_counts(observation) if observation else {"lines": 0, "malformed": 0}
@@ -104,19 +108,21 @@ def add_delivery(spark: SparkSession, number: int, trips: DataFrame, observation
         totals.append({"report": report, "latest_event_s": mark[report],
                        **{c: (old[c] if old else 0) + (new[c] if new else 0) for c in ("counted", "late")},
                        **{c: (old[c] if old else 0) + lines[c] for c in ("lines", "malformed")}})
-    fresh = trips.where("NOT late").select(
+    single = trips.select(  # a trip as a window of its own
         "report", "vendor_id", "window_start_s", F.lit(1).cast("long").alias("trips"), F.col("arrival").alias("first_order"),
         F.col("pickup").alias("first_pickup"), F.col("arrival").alias("last_order"), F.col("dropoff").alias("last_dropoff"),
-        F.col("passenger_count").alias("passengers"))
-    windows = _merged(fresh.unionByName(opened)).persist()
-    closed = F.coalesce(end <= _by_report(mark) - delay_s, F.lit(False))
+        F.col("passenger_count").alias("passengers"), "late")
+    fresh, late = single.where("NOT late").drop("late"), single.where("late").drop("late")
+    windows = _merged(fresh if before is None else fresh.unionByName(_open_windows(spark, state, before))).persist()
+    closed = _ended(mark, delay_s)
 
     def write(folder: str) -> None:
         window_lines(windows.where(closed), min_trips).repartition(1).write.partitionBy("report").text(f"{folder}/closed")
-        windows.where(~closed).coalesce(1).write.parquet(f"{folder}/open")
+        kept = windows.where(~closed).coalesce(1).withColumn("kind", F.lit("open"))
         if any(row["late"] for row in seen.values()):
-            trips.where("late").select(*LATE_COLUMNS).write.parquet(f"{folder}/late")
-        spark.createDataFrame(pa.Table.from_pylist(totals)).coalesce(1).write.json(f"{folder}/totals")
+            kept = kept.unionByName(late.withColumn("kind", F.lit("late")))
+        kept.write.partitionBy("kind").parquet(f"{folder}/kept")
+        write_note(spark, f"{folder}/{TOTALS}", "".join(json.dumps(row) + "\n" for row in totals))
 
     try:
         publish_once(spark, _place(state, number), write)
@@ -126,16 +132,22 @@ def add_delivery(spark: SparkSession, number: int, trips: DataFrame, observation
     publish_parts(spark, f"{_place(state, number)}/closed", output, f"delivery-{number:012d}.csv")
 
 
+def _open_windows(spark: SparkSession, state: str, number: int) -> DataFrame:
+    kept = spark.read.schema(f"{OPEN_SCHEMA}, kind string").parquet(f"{_place(state, number)}/kept")
+    return kept.where("kind = 'open'").drop("kind")
+
+
 def read_totals(spark: SparkSession, state: str, number: int | None = None) -> DataFrame:
     """Per report, over all deliveries up to ``number`` (the newest by default): latest event time, trips counted
     and trips that came late, and the lines read and malformed."""
     newest = max(added_deliveries(spark, state)) if number is None else number
-    return spark.read.schema(TOTALS_SCHEMA).json(f"{_place(state, newest)}/totals")
+    return spark.read.schema(TOTALS_SCHEMA).json(f"{_place(state, newest)}/{TOTALS}")
 
 
 def read_late_trips(spark: SparkSession, state: str) -> DataFrame | None:
     """Every trip that came too late for its report, or None if none did."""
-    return read_if_present(spark, f"{state}/delivery=*/late")
+    late = read_if_present(spark, f"{state}/delivery=*/kept/kind=late")
+    return None if late is None else late.select(*[F.col(source).alias(name) for name, source in LATE_COLUMNS.items()])
 
 
 def text_reports_writer(spark: SparkSession, notes: str, output: str, state: str, delay_s: int = 0,
