@@ -27,7 +27,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.functions.content import content_columns, same_content
+from fareflow.functions.content import content_columns
 from fareflow.functions.timing import DEFAULT_ZONE, clock_day, clock_duration_seconds, event_seconds, window_start
 from fareflow.operators.lines import LONG_TRIP_MIN_SECONDS, parse_trip_lines, valid_lines
 from fareflow.operators.records import airport_predicate, usable
@@ -84,9 +84,11 @@ def write_new(rows: DataFrame, path: str, *partition_by: str) -> None:
     rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
 
 
-def _write_log(spark: SparkSession, store: str, commit: str, rows: DataFrame, snapshot: bool = False) -> None:
-    log = commit_log(spark, store)
-    last = None if log is None else log.agg(F.max("sequence")).first()[0]
+def _write_log(spark: SparkSession, store: str, commit: str, rows: DataFrame, snapshot: bool = False,
+               last: int | None = None) -> None:
+    """Log ``commit``, whose predecessor has the sequence number ``last`` (looked up if not given)."""
+    log = commit_log(spark, store) if last is None else None
+    last = last if log is None else log.agg(F.max("sequence")).first()[0]
     write_new(rows.withColumns({"sequence": F.lit((last or 0) + 1).cast("bigint"), "snapshot": F.lit(snapshot)}),
               f"{store}/_log/commit={commit}")
 
@@ -116,25 +118,31 @@ def merge_record_batches(spark: SparkSession, records: DataFrame, store: str,
     earliest batch, then the smallest ``record_id``, is kept. That is the same
     result as applying them one by one. Returns the batches applied.
 
-    The table is partitioned by pickup day, and only the days that the batches touch are read.
+    The table is partitioned by pickup day, and the log names the days of each commit. So a merge opens only
+    the commits that may hold trips of its days, however many there are by then.
     """
-    pending = pending_batches(spark, records, store, max_batches)
+    log = commit_log(spark, store)
+    applied = [] if log is None else log.select("commit", "sequence", "batch_no", "days").collect()
+    delivered = {r.batch_no for r in records.select("batch_no").distinct().collect()} - {None}
+    pending = sorted(delivered - {r.batch_no for r in applied})[:max_batches]
     if not pending:
         return []
     commit = new_commit()
-    chunk = records.where(F.col("batch_no").isin(pending))
-    content = content_columns(records)
+    chunk = records.where(F.col("batch_no").isin(pending)).withColumn(PICKUP_DAY, F.unix_date(F.col("pickup").cast("date")))
+    days = [r[0] for r in chunk.select(PICKUP_DAY).distinct().collect()]
+    content = [PICKUP_DAY, *content_columns(records)]
+    trips = chunk.withColumn("stored", F.lit(False))
+    holders = {r.commit for r in applied if not set(days).isdisjoint(r.days)}
+    if holders:
+        table = spark.read.schema(chunk.schema).option("basePath", f"{store}/trips").parquet(*[f"{store}/trips/commit={c}" for c in holders])
+        trips = trips.unionByName(on_days(table, days).select(*content, F.lit(True).alias("stored")), allowMissingColumns=True)
     order = F.struct("batch_no", "record_id")
     others = [c for c in records.columns if c not in content]
-    fresh = chunk.groupBy(*content).agg(*[F.min_by(c, order).alias(c) for c in others]).select(*records.columns)
-    fresh = fresh.withColumn(PICKUP_DAY, F.unix_date(F.col("pickup").cast("date")))
-    existing = committed(spark, store, "trips")
-    if existing is not None:
-        days = [r[0] for r in chunk.select(F.unix_date(F.col("pickup").cast("date"))).distinct().collect()]
-        known = on_days(existing, days).select(*content)
-        fresh = fresh.join(known, same_content(fresh, known, content), "left_anti")
+    fresh = trips.groupBy(*content).agg(F.max("stored").alias("stored"), *[F.min_by(c, order).alias(c) for c in others])
+    fresh = fresh.where("NOT stored").select(*records.columns, PICKUP_DAY)
     write_new(fresh.repartition(PICKUP_DAY, F.pmod("record_id", F.lit(FILES_PER_DAY))), f"{store}/trips/commit={commit}", PICKUP_DAY)
-    log_batches(spark, store, commit, pending)
+    rows = spark.createDataFrame([(batch, days) for batch in pending], "batch_no BIGINT, days ARRAY<INT>")
+    _write_log(spark, store, commit, rows.coalesce(1), last=max((r.sequence for r in applied), default=0))
     return pending
 
 

@@ -66,6 +66,24 @@ def test_merge_reads_only_the_days_of_a_batch(spark, sf_tiny):
     assert I.on_days(stored, [day, None]).select(I.PICKUP_DAY).distinct().count() <= 2 < stored.select(I.PICKUP_DAY).distinct().count()
 
 
+def test_merge_opens_only_commits_with_its_days(spark, sf_tiny):
+    records = read_trip_records(spark, sf_tiny).where("pickup IS NOT NULL")
+    day = F.to_date("pickup")
+    first, last = records.agg(F.min(day), F.max(day)).first()
+    store = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for number, date in ((1, first), (2, last)):
+        I.merge_record_batches(spark, records.where(day == date).withColumn("batch_no", F.lit(number).cast("bigint")), store)
+    log = {r["batch_no"]: r["days"] for r in I.commit_log(spark, store).collect()}
+    assert log == {1: [first.toordinal() - 719163], 2: [last.toordinal() - 719163]}
+    # Made up for the test: the first commit can't be read, and a merge of the last day has no need to.
+    commit = next(r["commit"] for r in I.commit_log(spark, store).collect() if r["batch_no"] == 1)
+    os.rename(f"{store}/trips/commit={commit}", f"{store}/elsewhere")
+    again = records.where(day == last).withColumn("batch_no", F.lit(3).cast("bigint"))
+    assert I.merge_record_batches(spark, again, store) == [3]
+    os.rename(f"{store}/elsewhere", f"{store}/trips/commit={commit}")
+    assert I.read_merged_trips(spark, store, records.columns).where("batch_no = 3").isEmpty()
+
+
 def test_snapshots_replace_earlier_commits(spark, sf_tiny, monkeypatch):
     monkeypatch.setattr(I, "SNAPSHOT_EVERY", 3)
     records = read_trip_records(spark, sf_tiny)
