@@ -218,9 +218,12 @@ def indexed(shared: DataFrame, sizes: DataFrame) -> DataFrame:
 
 
 def meetings(entries: DataFrame) -> DataFrame:
-    """Links (a, b) from every set to the smallest one of each index entry that it shares."""
-    lowest = entries.groupBy("entry").agg(F.min("set_id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return entries.join(lowest, "entry").select(F.col("set_id").alias("a"), "b")
+    """Links (a, b) from every set to the smallest one of each index entry that it shares, each link once.
+
+    ``frequent`` says whether they meet in an entry of more than FREQUENT sets.
+    """
+    lowest = entries.groupBy("entry").agg(F.min("set_id").alias("b"), F.count("*").alias("n")).where("n > 1")
+    return entries.join(lowest, "entry").groupBy(F.col("set_id").alias("a"), "b").agg((F.max("n") > FREQUENT).alias("frequent"))
 
 
 def chunk_counts(families: DataFrame) -> DataFrame:
@@ -237,16 +240,15 @@ def _paired_chunks(families: DataFrame, counts: DataFrame) -> DataFrame:
         "node", F.xxhash64("component", F.least("chunk", "other"), F.greatest("chunk", "other")).alias("cell"))
 
 
-def _entry_cells(entries: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Cells of sets that share an index entry: node, cell.
+def _entry_cells(entries: DataFrame, links: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Cells of sets that share an index entry: node, cell. ``links`` are the ``meetings`` of the same sets.
 
     The few sets of a rare entry are a cell of their own. Sets that meet in frequent entries form families,
     which are cut into chunks. A rare entry within one such family needs no cell.
     """
-    sharers = stored(entries.groupBy("entry").agg(F.count("*").alias("n")).where("n > 1"), "entry-sharers")
-    frequent = entries.join(sharers.where(F.col("n") > FREQUENT), "entry", "left_semi")
-    crowds = stored(components(meetings(frequent)).join(sizes, "node"), "set-crowds")
-    few = entries.join(sharers.where(F.col("n") <= FREQUENT), "entry", "left_semi").groupBy("entry").agg(
+    crowds = stored(components(links.where("frequent").select("a", "b")).join(sizes, "node"), "set-crowds")
+    rare = entries.groupBy("entry").agg(F.count("*").alias("n")).where(F.col("n").between(2, FREQUENT))
+    few = entries.join(rare, "entry", "left_semi").groupBy("entry").agg(
         F.sort_array(F.collect_list("set_id")).alias("sets")).select("sets").distinct()
     few = stored(few.select(F.xxhash64("sets").alias("cell"), F.explode("sets").alias("node")).join(
         crowds.select("node", "component"), "node", "left"), "rare-entries")
@@ -263,7 +265,8 @@ def comparison_cells(entries: DataFrame, sizes: DataFrame) -> DataFrame:
     chunks of which every two meet, whichever sends fewer tokens. So the copies of a set don't grow with its family.
     """
     sizes = sizes.withColumnRenamed("set_id", "node")
-    families = stored(components(meetings(entries)).join(sizes, "node"), "set-families")
+    links = stored(meetings(entries), "set-meetings")
+    families = stored(components(links.select("a", "b")).join(sizes, "node"), "set-families")
     counts = stored(chunk_counts(families), "family-chunks")
     large = counts.where("chunks > 1")
     if large.isEmpty():
@@ -271,7 +274,8 @@ def comparison_cells(entries: DataFrame, sizes: DataFrame) -> DataFrame:
     else:
         members = families.join(large, "component", "left_semi").select(F.col("node").alias("set_id"))
         within = stored(entries.join(members, "set_id", "left_semi"), "large-families")
-        finer = stored(_entry_cells(within, sizes).join(families, "node"), "entry-cells")
+        met = links.join(members.withColumnRenamed("set_id", "a"), "a", "left_semi")
+        finer = stored(_entry_cells(within, met, sizes).join(families, "node"), "entry-cells")
         chosen = stored(finer.groupBy("component").agg(F.sum("n_shingles").alias("finer")).join(large, "component").where(
             "finer < sent").select("component"), "finer-families")
         cells = _paired_chunks(families, counts.join(chosen, "component", "left_anti")).union(
