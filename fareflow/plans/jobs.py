@@ -109,9 +109,8 @@ def run_report(spark: SparkSession, report: str, input_path: str, output_path: s
     return observed_counts(observation) if observation is not None else {}
 
 
-def report_trips(trips: DataFrame, order_col: str, airport: Column, min_duration_s: int = LONG_TRIP_MIN_SECONDS,
-                 zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Each trip once for every report that counts it (none, one or both), with its event time and window."""
+def report_tags(airport: Column, min_duration_s: int = LONG_TRIP_MIN_SECONDS, zone: str = DEFAULT_ZONE) -> Column:
+    """For each report, its name with a trip's event time and window, or null if it doesn't count the trip."""
     event = event_seconds(F.col("pickup"), zone)
     long_trip = clock_duration_seconds(F.col("pickup"), F.col("dropoff")) >= min_duration_s
 
@@ -119,12 +118,19 @@ def report_trips(trips: DataFrame, order_col: str, airport: Column, min_duration
         return F.struct(F.lit(report).alias("report"), event.alias("event_s"),
                         window_start(event, WINDOW_S[report]).alias("window_start_s"))
 
-    tags = F.array(F.when(airport, tag("airport_alarms")), F.when(long_trip, tag("large_trips")))
-    return (
-        trips.select("vendor_id", "pickup", "dropoff", "passenger_count", order_col, F.explode(tags).alias("t"))
-        .where(F.col("t").isNotNull())
-        .select("t.*", "vendor_id", "pickup", "dropoff", "passenger_count", order_col)
-    )
+    return F.array(F.when(airport, tag("airport_alarms")), F.when(long_trip, tag("large_trips")))
+
+
+def tagged_trips(trips: DataFrame, order_col: str) -> DataFrame:
+    """Each trip once for every report that its ``tags`` name."""
+    columns = ["vendor_id", "pickup", "dropoff", "passenger_count", order_col]
+    return trips.selectExpr(*columns, "explode(tags) AS t").where("t IS NOT NULL").select("t.*", *columns)
+
+
+def report_trips(trips: DataFrame, order_col: str, airport: Column, min_duration_s: int = LONG_TRIP_MIN_SECONDS,
+                 zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Each trip once for every report that counts it (none, one or both), with its event time and window."""
+    return tagged_trips(trips.withColumn("tags", report_tags(airport, min_duration_s, zone)), order_col)
 
 
 def window_lines(summary: DataFrame, min_trips: int = LONG_TRIP_MIN_TRIPS) -> DataFrame:

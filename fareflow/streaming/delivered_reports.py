@@ -1,7 +1,7 @@
 """Both trip reports kept up delivery by delivery, with every late trip counted and kept.
 
-One read of a delivery serves both reports and their late rows. Windows that are still open are stored as
-one small table per delivery; a window is written out once the latest counted trip has passed its end. The
+One read of a delivery serves both reports and their late rows. The windows it adds to and those that were still
+open are stored as one small table per delivery; a window is written out once the latest counted trip has passed its end. The
 watermark during a delivery is the latest event time of earlier ones, less an allowed delay, and a trip is
 late if its window had ended by then. Each window is written once, also when a delivery is repeated after a stop.
 
@@ -26,7 +26,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from fareflow.functions.timing import DEFAULT_ZONE
 from fareflow.operators.lines import airport_line_predicate, parse_trip_lines, valid_lines
 from fareflow.operators.records import airport_predicate, usable
-from fareflow.plans.jobs import ON_ERROR_MODES, WINDOW_S, guard_malformed, observed_counts, report_trips, window_lines
+from fareflow.plans.jobs import ON_ERROR_MODES, WINDOW_S, guard_malformed, observed_counts, report_tags, report_trips, tagged_trips, window_lines
 from fareflow.plans.reports import LONG_TRIP_MIN_TRIPS
 from fareflow.sinks.publish import publish_once, publish_parts, read_note, visible_names, write_note
 from fareflow.sources.tables import read_if_present
@@ -37,27 +37,41 @@ from fareflow.streaming.deliveries import delivery_writer
 ORDER = "decimal(38,0)"
 OPEN_SCHEMA = (f"report string, vendor_id long, window_start_s long, trips long, first_order {ORDER}, first_pickup timestamp_ntz, "
                f"last_order {ORDER}, last_dropoff timestamp_ntz, passengers long")
+OPEN_COLUMNS = [column.split()[0] for column in OPEN_SCHEMA.split(", ")]
 TOTALS = "totals.json"
-TOTALS_SCHEMA = "report string, latest_event_s long, counted long, late long, lines long, malformed long"
+TOTALS_SCHEMA = "report string, latest_event_s long, ended_s long, counted long, late long, lines long, malformed long"
 LATE_COLUMNS = {"report": "report", "vendor_id": "vendor_id", "pickup": "first_pickup", "dropoff": "last_dropoff",
                 "passenger_count": "passengers", "arrival": "first_order", "window_start_s": "window_start_s"}
 
 
-def _merged(windows: DataFrame) -> DataFrame:
-    return windows.groupBy("report", "vendor_id", "window_start_s").agg(
-        F.sum("trips").alias("trips"), F.min("first_order").alias("first_order"),
-        F.min_by("first_pickup", "first_order").alias("first_pickup"), F.max("last_order").alias("last_order"),
-        F.max_by("last_dropoff", "last_order").alias("last_dropoff"), F.sum("passengers").alias("passengers"))
+def _windows(trips: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Windows of the new ``trips`` and the ``earlier`` open ones together (kind ``open``), and each late trip by itself (``late``)."""
+    single = trips.selectExpr(  # a trip as a window of its own
+        "report", "vendor_id", "window_start_s", "1L AS trips", "arrival AS first_order", "pickup AS first_pickup", "arrival AS last_order",
+        "dropoff AS last_dropoff", "passenger_count AS passengers", "CASE WHEN late THEN monotonically_increasing_id() END AS late_no")
+    return (single if earlier is None else single.union(earlier.selectExpr("*", "NULL AS late_no"))).groupBy(
+        "report", "vendor_id", "window_start_s", "late_no").agg(*map(F.expr, (
+            "sum(trips) AS trips", "min(first_order) AS first_order", "min_by(first_pickup, first_order) AS first_pickup",
+            "max(last_order) AS last_order", "max_by(last_dropoff, last_order) AS last_dropoff", "sum(passengers) AS passengers",
+        ))).selectExpr(*OPEN_COLUMNS, "if(late_no IS NULL, 'open', 'late') AS kind")
 
 
-def _ended(mark: dict[str, int | None], delay_s: int) -> Column:
+def _ended(watermark: dict[str, int | None]) -> Column:
     """Whether the window of a row had ended at its report's watermark.
 
-    The marks are decimals because Spark compiles a query anew for every other whole number in it.
+    The watermarks are decimals because Spark compiles a query anew for every other whole number in it.
     """
-    ends = [F.when(F.col("report") == report, (F.col("window_start_s") + WINDOW_S[report]).cast("decimal(20,0)")
-                   <= F.lit(None if latest is None else str(latest - delay_s)).cast("decimal(20,0)")) for report, latest in mark.items()]
-    return F.coalesce(*ends, F.lit(False))
+    ends = " ".join(f"WHEN report = '{report}' THEN window_start_s + {WINDOW_S[report]} <= CAST('{at}' AS DECIMAL(20, 0))"
+                    for report, at in watermark.items() if at is not None)
+    return F.expr(f"coalesce(CASE {ends} END, false)") if ends else F.lit(False)
+
+
+def _counted(trips: DataFrame) -> tuple[DataFrame, Observation]:
+    """``trips``, whose latest event, number and late ones are observed per report while they are read."""
+    seen = Observation("trips")
+    return trips.observe(seen, *[F.expr(f"{value} AS `{report}.{name}`") for report in WINDOW_S for name, value in (
+        ("latest", f"max(if(report = '{report}', event_s, NULL))"), ("counted", f"count_if(report = '{report}')"),
+        ("late", f"count_if(report = '{report}' AND late)"))]), seen
 
 
 def line_trips(lines: DataFrame, number: int | None = None, on_error: str = "skip",
@@ -73,10 +87,19 @@ def line_trips(lines: DataFrame, number: int | None = None, on_error: str = "ski
     return report_trips(trips, "arrival", airport_line_predicate(), zone=zone), observation
 
 
-def record_trips(records: DataFrame, zone: str = DEFAULT_ZONE) -> tuple[DataFrame, None]:
-    """Trips that the reports count in the typed feed, in the form ``add_delivery`` takes. They arrive by ``record_id``."""
-    trips = records.where(usable()).withColumn("arrival", F.col("record_id").cast(ORDER))
-    return report_trips(trips, "arrival", airport_predicate(), zone=zone), None
+def tagged_lines(lines: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Streamed raw lines, each with the reports that count it and whether it is malformed. They arrive by ``line_id``."""
+    parsed = parse_trip_lines(lines)
+    return parsed.select("vendor_id", "pickup", "dropoff", "passenger_count", F.col("line_id").cast(ORDER).alias("arrival"),
+                         F.col("reason").isNotNull().alias("malformed"),
+                         F.when(F.col("reason").isNull(), report_tags(airport_line_predicate(), zone=zone)).alias("tags"))
+
+
+def tagged_records(records: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Streamed trips of the typed feed, each with the reports that count it. They arrive by ``record_id``."""
+    return records.where(usable()).select(
+        "vendor_id", "pickup", "dropoff", "passenger_count", F.col("record_id").cast(ORDER).alias("arrival"),
+        F.lit(None).cast("boolean").alias("malformed"), report_tags(airport_predicate(), zone=zone).alias("tags"))
 
 
 def added_deliveries(spark: SparkSession, state: str) -> list[int]:
@@ -90,50 +113,40 @@ def _place(state: str, number: int) -> str:
 
 def add_delivery(spark: SparkSession, number: int, trips: DataFrame, observation: Observation | None, output: str, state: str,
                  delay_s: int = 0, min_trips: int = LONG_TRIP_MIN_TRIPS) -> None:
-    """Bring both reports up to date with the ``trips`` of delivery ``number`` (see ``line_trips`` and ``record_trips``).
+    """Bring both reports up to date with the ``trips`` of delivery ``number`` (see ``line_trips``).
 
     Nothing changes if the delivery was added before, and an interrupted attempt can be repeated.
     """
-    before = max((n for n in added_deliveries(spark, state) if n < number), default=None)
-    known = {} if before is None else {r["report"]: r for r in map(json.loads, read_note(spark, f"{_place(state, before)}/{TOTALS}").splitlines())}
-    mark = {report: known[report].get("latest_event_s") if report in known else None for report in WINDOW_S}
-    trips = trips.withColumn("late", _ended(mark, delay_s)).persist()
-    seen = {r["report"]: r for r in trips.groupBy("report").agg(
-        F.max("event_s").alias("latest"), F.count("*").alias("counted"), F.count_if("late").alias("late")).collect()}
-    lines = observed_counts(observation) if observation else {"lines": 0, "malformed": 0}
-    totals = []
-    for report in WINDOW_S:
-        old, new = known.get(report), seen.get(report)
-        mark[report] = max((t for t in (mark[report], new and new["latest"]) if t is not None), default=None)
-        totals.append({"report": report, "latest_event_s": mark[report],
-                       **{c: (old[c] if old else 0) + (new[c] if new else 0) for c in ("counted", "late")},
-                       **{c: (old[c] if old else 0) + lines[c] for c in ("lines", "malformed")}})
-    single = trips.select(  # a trip as a window of its own
-        "report", "vendor_id", "window_start_s", F.lit(1).cast("long").alias("trips"), F.col("arrival").alias("first_order"),
-        F.col("pickup").alias("first_pickup"), F.col("arrival").alias("last_order"), F.col("dropoff").alias("last_dropoff"),
-        F.col("passenger_count").alias("passengers"), "late")
-    fresh, late = single.where("NOT late").drop("late"), single.where("late").drop("late")
-    windows = _merged(fresh if before is None else fresh.unionByName(_open_windows(spark, state, before))).persist()
-    closed = _ended(mark, delay_s)
-
     def write(folder: str) -> None:
-        window_lines(windows.where(closed), min_trips).repartition(1).write.partitionBy("report").text(f"{folder}/closed")
-        kept = windows.where(~closed).coalesce(1).withColumn("kind", F.lit("open"))
-        if any(row["late"] for row in seen.values()):
-            kept = kept.unionByName(late.withColumn("kind", F.lit("late")))
-        kept.write.partitionBy("kind").parquet(f"{folder}/kept")
-        write_note(spark, f"{folder}/{TOTALS}", "".join(json.dumps(row) + "\n" for row in totals))
-
-    try:
-        publish_once(spark, _place(state, number), write)
-    finally:
-        windows.unpersist()
-        trips.unpersist()
+        before = max((n for n in added_deliveries(spark, state) if n < number), default=None)
+        known = {} if before is None else {r["report"]: r for r in map(json.loads, read_note(spark, f"{_place(state, before)}/{TOTALS}").splitlines())}
+        latest = {report: known.get(report, {}).get("latest_event_s") for report in WINDOW_S}
+        counted, observed = _counted(trips.withColumn("late", _ended(_less(latest, delay_s))))
+        earlier = None if before is None else _kept_windows(spark, _place(state, before)).where(
+            ~_ended({report: known.get(report, {}).get("ended_s") for report in WINDOW_S}))
+        _windows(counted, earlier).write.partitionBy("kind").parquet(f"{folder}/kept")
+
+        seen, lines = observed_counts(observed), observed_counts(observation) if observation else {}
+        latest = {report: max((t for t in (at, seen.get(f"{report}.latest")) if t is not None), default=None) for report, at in latest.items()}
+        ended = _less(latest, delay_s)
+        write_note(spark, f"{folder}/{TOTALS}", "".join(json.dumps({
+            "report": report, "latest_event_s": latest[report], "ended_s": ended[report],
+            **{c: known.get(report, {}).get(c, 0) + seen.get(f"{report}.{c}", 0) for c in ("counted", "late")},
+            **{c: known.get(report, {}).get(c, 0) + lines.get(c, 0) for c in ("lines", "malformed")}}) + "\n" for report in WINDOW_S))
+        closed = _kept_windows(spark, folder).where(_ended(ended))
+        window_lines(closed, min_trips).coalesce(1).write.partitionBy("report").text(f"{folder}/closed")
+
+    publish_once(spark, _place(state, number), write)
     publish_parts(spark, f"{_place(state, number)}/closed", output, f"delivery-{number:012d}.csv")
 
 
-def _open_windows(spark: SparkSession, state: str, number: int) -> DataFrame:
-    kept = spark.read.schema(f"{OPEN_SCHEMA}, kind string").parquet(f"{_place(state, number)}/kept")
+def _less(latest: dict[str, int | None], delay_s: int) -> dict[str, int | None]:
+    return {report: None if at is None else at - delay_s for report, at in latest.items()}
+
+
+def _kept_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Windows stored with a delivery: those that it closed and those that stayed open."""
+    kept = spark.read.schema(f"{OPEN_SCHEMA}, kind string").parquet(f"{folder}/kept")
     return kept.where("kind = 'open'").drop("kind")
 
 
@@ -159,16 +172,19 @@ def text_reports_writer(spark: SparkSession, notes: str, output: str, state: str
     return delivery_writer(spark, notes, handle, f"{state}/_checkpoint")
 
 
-def feed_reports_writer(feed: DataFrame, trips_of: Callable[[DataFrame], tuple[DataFrame, Observation | None]], output: str,
-                        state: str, delay_s: int = 0) -> DataStreamWriter:
+def feed_reports_writer(feed: DataFrame, tagged: Callable[[DataFrame], DataFrame], output: str, state: str,
+                        delay_s: int = 0) -> DataStreamWriter:
     """Keep both reports under ``output`` up to date with a streamed table, where each micro-batch is a delivery.
 
-    ``trips_of`` is ``line_trips`` or ``record_trips``.
+    ``tagged`` is ``tagged_lines`` or ``tagged_records``. It is part of the stream, so that Spark analyses it once
+    and not for every delivery.
     """
     def handle(batch: DataFrame, number: int) -> None:
-        add_delivery(batch.sparkSession, number, *trips_of(batch), output, state, delay_s)
+        lines = Observation("trip_lines")
+        counted = batch.observe(lines, F.expr("count(malformed) AS lines"), F.expr("count_if(malformed) AS malformed"))
+        add_delivery(batch.sparkSession, number, tagged_trips(counted, "arrival"), lines, output, state, delay_s)
 
-    return feed.writeStream.foreachBatch(handle).option("checkpointLocation", f"{state}/_checkpoint")
+    return tagged(feed).writeStream.foreachBatch(handle).option("checkpointLocation", f"{state}/_checkpoint")
 
 
 def main(argv: list[str] | None = None) -> None:

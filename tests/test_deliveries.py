@@ -66,3 +66,26 @@ def test_repeated_delivery_changes_nothing(spark):
         kept = reports(spark, work)
         assert kept["airport_alarms"] in ([], ["1,2019-06-01 00:10:00,2019-06-01 00:50:00,25"])
     assert [r["late"] for r in read_totals(spark, f"{work}/state").collect()] == [0, 0]
+
+
+def test_a_delivery_takes_few_spark_jobs(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = [(i, "a.csv", i, line) for i, line in enumerate(FIRST + SECOND)]
+    lines = spark.createDataFrame(rows, "line_id long, file_name string, line_no long, line string")
+    add_delivery(spark, 0, *line_trips(lines.where("line_id < 4")), f"{work}/out", f"{work}/state")
+    spark.sparkContext.setJobGroup(work, "second delivery")
+    try:
+        add_delivery(spark, 1, *line_trips(lines.where("line_id >= 4")), f"{work}/out", f"{work}/state")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup(work)) <= 4
+    assert reports(spark, work)["airport_alarms"] == ["1,2019-06-01 00:10:00,2019-06-01 00:55:00,5", "1,2019-06-01 02:30:00,2019-06-01 02:45:00,8"]
+
+
+def test_a_longer_delay_does_not_repeat_windows(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = [(i, "a.csv", i, line) for i, line in enumerate(FIRST + THIRD)]
+    lines = spark.createDataFrame(rows, "line_id long, file_name string, line_no long, line string")
+    add_delivery(spark, 0, *line_trips(lines.where("line_id < 4")), f"{work}/out", f"{work}/state")
+    add_delivery(spark, 1, *line_trips(lines.where("line_id >= 4")), f"{work}/out", f"{work}/state", delay_s=3600)
+    assert reports(spark, work)["airport_alarms"] == ["1,2019-06-01 00:10:00,2019-06-01 00:55:00,5", "1,2019-06-01 02:30:00,2019-06-01 03:10:00,3"]
