@@ -26,6 +26,8 @@ PARTITION_COLUMN = "batch_no"
 PROGRESS_POLL_S = 1
 PARTITIONS = "spark.sql.shuffle.partitions"
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+CORES_PER_WINDOW_PARTITION = 4
 
 
 def read_deliveries(spark: SparkSession, landing: str, schema: T.StructType,
@@ -102,34 +104,38 @@ class LateRowTally(StreamingQueryListener):
         return None
 
 
-def start_query(writer: DataStreamWriter) -> StreamingQuery:
+def start_query(writer: DataStreamWriter, windows_only: bool = False) -> StreamingQuery:
     """Start a query with its state in one partition per core, kept in RocksDB.
 
     Every micro-batch opens and commits each partition of the state, and runs a task for each in every
     shuffle, however small the delivery is. With the 200 partitions that suit a large batch job, that takes
-    most of the time. RocksDB keeps the state on disk, where a commit costs no more as the state grows.
+    most of the time. RocksDB keeps the state on disk, where a commit writes only what has changed.
+    With ``windows_only`` the state holds a row per window, not one per trip. Spark adds up the trips of a
+    delivery before it deals them to the state, so a quarter of the partitions do, and fewer files are written.
     Both are settled by the first start of a query and stay in its checkpoint. The session's own settings
     are as before afterwards.
     """
     spark = SparkSession.active()
-    before = {key: spark.conf.get(key) for key in (PARTITIONS, STATE_STORE)}
-    spark.conf.set(PARTITIONS, min(int(before[PARTITIONS]), spark.sparkContext.defaultParallelism))
-    spark.conf.set(STATE_STORE, RECOMMENDED_CONF[STATE_STORE])
+    before = {PARTITIONS: spark.conf.get(PARTITIONS), STATE_STORE: spark.conf.get(STATE_STORE), CHANGELOG: spark.conf.get(CHANGELOG, None)}
+    cores = spark.sparkContext.defaultParallelism
+    spark.conf.set(PARTITIONS, min(int(before[PARTITIONS]), -(-cores // CORES_PER_WINDOW_PARTITION) if windows_only else cores))
+    for key in (STATE_STORE, CHANGELOG):
+        spark.conf.set(key, RECOMMENDED_CONF[key])
     try:
         return writer.start()
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
-def run_until_caught_up(*writers: DataStreamWriter) -> StreamRun:
+def run_until_caught_up(*writers: DataStreamWriter, windows_only: bool = False) -> StreamRun:
     """Start each query with an ``availableNow`` trigger and wait until all have processed everything.
 
     ``availableNow`` processes the backlog, still one delivery per micro-batch,
     and then stops. A later call with the same checkpoints picks up only what
-    has landed since.
+    has landed since. ``windows_only`` is as in ``start_query``.
     """
-    queries: list[StreamingQuery] = [start_query(w.trigger(availableNow=True)) for w in writers]
+    queries: list[StreamingQuery] = [start_query(w.trigger(availableNow=True), windows_only) for w in writers]
     seen: dict[tuple, tuple[int, int]] = {}
     running = True
     while running:  # Spark keeps only the latest updates of a query, so they are noted while it runs
