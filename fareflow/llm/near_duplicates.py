@@ -240,14 +240,16 @@ def _paired_chunks(families: DataFrame, counts: DataFrame) -> DataFrame:
         "node", F.xxhash64("component", F.least("chunk", "other"), F.greatest("chunk", "other")).alias("cell"))
 
 
-def _entry_cells(entries: DataFrame, links: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Cells of sets that share an index entry: node, cell. ``links`` are the ``meetings`` of the same sets.
+def _entry_cells(entries: DataFrame, members: DataFrame, links: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Cells of the sets ``members`` that share an index entry: node, cell. ``links`` are their ``meetings``.
 
+    The sets of an entry are of one family, so the smallest of them tells whether the entry is needed.
     The few sets of a rare entry are a cell of their own. Sets that meet in frequent entries form families,
     which are cut into chunks. A rare entry within one such family needs no cell.
     """
     crowds = stored(components(links.where("frequent").select("a", "b")).join(sizes, "node"), "set-crowds")
-    rare = entries.groupBy("entry").agg(F.count("*").alias("n")).where(F.col("n").between(2, FREQUENT))
+    rare = entries.groupBy("entry").agg(F.min("set_id").alias("set_id"), F.count("*").alias("n")).where(
+        F.col("n").between(2, FREQUENT)).join(members, "set_id", "left_semi")
     few = entries.join(rare, "entry", "left_semi").groupBy("entry").agg(
         F.sort_array(F.collect_list("set_id")).alias("sets")).select("sets").distinct()
     few = stored(few.select(F.xxhash64("sets").alias("cell"), F.explode("sets").alias("node")).join(
@@ -273,9 +275,8 @@ def comparison_cells(entries: DataFrame, sizes: DataFrame) -> DataFrame:
         cells = _paired_chunks(families, counts)
     else:
         members = families.join(large, "component", "left_semi").select(F.col("node").alias("set_id"))
-        within = stored(entries.join(members, "set_id", "left_semi"), "large-families")
         met = links.join(members.withColumnRenamed("set_id", "a"), "a", "left_semi")
-        finer = stored(_entry_cells(within, met, sizes).join(families, "node"), "entry-cells")
+        finer = stored(_entry_cells(entries, members, met, sizes).join(families, "node"), "entry-cells")
         chosen = stored(finer.groupBy("component").agg(F.sum("n_shingles").alias("finer")).join(large, "component").where(
             "finer < sent").select("component"), "finer-families")
         cells = _paired_chunks(families, counts.join(chosen, "component", "left_anti")).union(
