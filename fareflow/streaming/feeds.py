@@ -28,6 +28,8 @@ PARTITIONS = "spark.sql.shuffle.partitions"
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 CORES_PER_WINDOW_PARTITION = 4
+LEAST_PART = "spark.sql.files.openCostInBytes"
+DELIVERY_PART = "1m"
 
 
 def read_deliveries(spark: SparkSession, landing: str, schema: T.StructType,
@@ -134,8 +136,21 @@ def run_until_caught_up(*writers: DataStreamWriter, windows_only: bool = False)
     ``availableNow`` processes the backlog, still one delivery per micro-batch,
     and then stops. A later call with the same checkpoints picks up only what
     has landed since. ``windows_only`` is as in ``start_query``.
+
+    A delivery is read by itself, and Spark cuts no file into parts under 4 MB by default, which would leave
+    most cores idle. Until the run ends, the session allows parts of 1 MB. Spark looks this up for every read.
     """
-    queries: list[StreamingQuery] = [start_query(w.trigger(availableNow=True), windows_only) for w in writers]
+    spark = SparkSession.active()
+    before = spark.conf.get(LEAST_PART, None)
+    spark.conf.set(LEAST_PART, DELIVERY_PART)
+    try:
+        return _caught_up([start_query(w.trigger(availableNow=True), windows_only) for w in writers])
+    finally:
+        spark.conf.unset(LEAST_PART) if before is None else spark.conf.set(LEAST_PART, before)
+
+
+def _caught_up(queries: list[StreamingQuery]) -> StreamRun:
+    """Wait until all ``queries`` have stopped and add up what they reported."""
     seen: dict[tuple, tuple[int, int]] = {}
     running = True
     while running:  # Spark keeps only the latest updates of a query, so they are noted while it runs

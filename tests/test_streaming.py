@@ -273,3 +273,15 @@ def test_state_of_windows_has_few_partitions(spark):
     feeds.run_until_caught_up(writer, windows_only=True)
     partitions = [name for name in os.listdir(f"{work}/ck/state/0") if name.isdigit()]
     assert len(partitions) == -(-spark.sparkContext.defaultParallelism // 4)
+
+
+def test_a_delivery_of_a_few_megabytes_is_read_by_several_tasks(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = spark.range(0, 30_000, numPartitions=1).selectExpr("id AS line_id", "'a.csv' AS file_name", "id AS line_no", "sha2(string(id), 256) AS line")
+    rows.write.parquet(f"{work}/landing/batch_no=0")
+    before, parts = spark.conf.get(feeds.LEAST_PART), []
+    lines = feeds.read_line_deliveries(spark, f"{work}/landing")
+    feeds.run_until_caught_up(lines.writeStream.option("checkpointLocation", f"{work}/ck").foreachBatch(
+        lambda batch, _: parts.append((batch.rdd.getNumPartitions(), batch.count()))))
+    assert len(parts) == 1 and parts[0][0] > 1 and parts[0][1] == 30_000
+    assert spark.conf.get(feeds.LEAST_PART) == before
