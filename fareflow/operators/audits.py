vendor_peak_trips: count each day's trips without a join

Symptom: the job shuffled several times what it reads, and summed the starts and ends of trips twice.
Evidence: over 654 thousand records it wrote 89.7 MB and read 128.7 MB of shuffle data in 9 stages. The trips carried over from earlier days came from a second copy of the same sums, joined back to every second.
Fix: carried trips add the same number to every count of a day, so they don't move its peak. Each day is summed up to one row first, and they are added to that row. No join or broadcast is left.
Effect: at 1 GB of input CPU 242 -> 198 s, shuffle 0.89 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 826 -> 600 s, shuffle 5.15 -> 4.25 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 470 -> 436 MB; with hot keys, at 1 GB of input CPU 242 -> 209 s, shuffle 0.89 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -107,23 +107,26 @@ def vendor_peak_trips(trips: DataFrame) -> DataFrame:
 
     A trip is under way from its pickup up to, but not including, its dropoff. ``trips`` must hold each trip
     once; trips without a vendor or that do not end after they start are left out. Starts and ends are first
-    summed per second. Each day then starts from the trips still under way, so a large vendor is spread over its days.
+    summed per second, then each day is counted from zero, so a large vendor is spread over its days. The trips
+    still under way from earlier days add the same number to every count of a day. So the day's peak stays at the
+    same pickup, and they are added once, to the row of the day.
     """
     moves = trips.where("vendor_id IS NOT NULL AND dropoff > pickup").select("vendor_id", F.inline(F.array(
         F.struct(F.col("pickup").alias("at"), F.lit(1).alias("starts"), F.lit(1).alias("change")),
         F.struct(F.col("dropoff").alias("at"), F.lit(0).alias("starts"), F.lit(-1).alias("change")))))
     seconds = moves.groupBy("vendor_id", "at").agg(F.sum("starts").alias("starts"), F.sum("change").alias("change")).withColumn(
         "pickup_day", clock_day(F.col("at")))
-    earlier_days = Window.partitionBy("vendor_id").orderBy("pickup_day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = seconds.groupBy("vendor_id", "pickup_day").agg(F.sum("change").alias("change")).select(
-        "vendor_id", "pickup_day", F.coalesce(F.sum("change").over(earlier_days), F.lit(0)).alias("carried"))
     within_day = Window.partitionBy("vendor_id", "pickup_day").orderBy("at").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    return (
-        seconds.join(carried, ["vendor_id", "pickup_day"])
-        .withColumn("under_way", F.col("carried") + F.sum("change").over(within_day))
-        .where("starts > 0")
+    at_pickup = F.when(F.col("starts") > 0, F.col("since_midnight"))
+    days = (
+        seconds.withColumn("since_midnight", F.sum("change").over(within_day))
         .groupBy("vendor_id", "pickup_day")
-        .agg(F.max("under_way").alias("peak_trips"),
-             F.min_by("at", F.struct(-F.col("under_way"), "at")).alias("peak_at"))
+        .agg(F.sum("change").alias("change"),
+             F.max(at_pickup).alias("peak"),
+             F.min_by("at", F.when(F.col("starts") > 0, F.struct(-F.col("since_midnight"), "at"))).alias("peak_at"))
     )
+    earlier_days = Window.partitionBy("vendor_id").orderBy("pickup_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.coalesce(F.sum("change").over(earlier_days), F.lit(0))
+    return days.withColumn("peak_trips", F.col("peak") + carried).where("peak IS NOT NULL").select(
+        "vendor_id", "pickup_day", "peak_trips", "peak_at")

@@ -144,3 +144,18 @@ def test_rate_code_variants_airport_flag(spark, odd_dir):
     got = U.rate_code_variants(read_trip_records(spark, odd_dir))
     flagged = got.where(F.col("airport")).collect()
     assert [r.rate_code for r in flagged] == ["2"]
+
+
+def test_peak_trips_counts_each_move_once_and_carries_trips_over_days(spark):
+    trips = spark.sql("""SELECT vendor_id, CAST(pickup AS TIMESTAMP_NTZ) AS pickup, CAST(dropoff AS TIMESTAMP_NTZ) AS dropoff FROM VALUES
+        (1, '2019-06-01 23:00:00', '2019-06-04 08:00:00'), (1, '2019-06-01 23:30:00', '2019-06-03 00:00:00'),
+        (1, '2019-06-03 00:00:00', '2019-06-03 01:00:00'), (1, '2019-06-03 02:00:00', '2019-06-03 03:00:00'),
+        (1, '2019-06-05 09:00:00', '2019-06-05 09:00:00'), (1, '2019-06-05 10:00:00', NULL),
+        (2, '2019-06-01 09:00:00', '2019-06-01 10:00:00'), (NULL, '2019-06-01 09:00:00', '2019-06-01 10:00:00')
+        AS t(vendor_id, pickup, dropoff)""")
+    peaks = U.vendor_peak_trips(trips)
+    assert sorted((r.vendor_id, r.pickup_day, r.peak_trips, str(r.peak_at)) for r in peaks.collect()) == [
+        (1, "2019-06-01", 2, "2019-06-01 23:30:00"), (1, "2019-06-03", 2, "2019-06-03 00:00:00"),
+        (2, "2019-06-01", 1, "2019-06-01 09:00:00")]
+    plan = peaks._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and plan.count("Generate") == 1
