@@ -15,6 +15,7 @@
 from __future__ import annotations
 
 import uuid
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -165,9 +166,13 @@ def ingest_stream_writer(lines: DataFrame, trips_output: str, rejects_output: st
 
 
 def one_attempt_per_epoch(rows: DataFrame) -> DataFrame:
-    """Keep the rows of the first visible attempt of every epoch."""
-    first = rows.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
-    return rows.join(first, ["epoch", "attempt"], "left_semi")
+    """Keep the rows of the first visible attempt of every epoch.
+
+    The folder names tell which attempts are repeats, so the rows are read only once and repeats not at all.
+    """
+    attempts = sorted({tuple(path.split("/")[-3:-1]) for path in rows.inputFiles()})
+    repeats = ["/".join(later) for first, later in pairwise(attempts) if first[0] == later[0]]
+    return rows.where(~F.format_string("epoch=%s/attempt=%s", "epoch", "attempt").isin(repeats))
 
 
 def read_epochs_or_empty(spark: SparkSession, output: str, schema: StructType) -> DataFrame:

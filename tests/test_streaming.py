@@ -285,3 +285,14 @@ def test_a_delivery_of_a_few_megabytes_is_read_by_several_tasks(spark):
         lambda batch, _: parts.append((batch.rdd.getNumPartitions(), batch.count()))))
     assert len(parts) == 1 and parts[0][0] > 1 and parts[0][1] == 30_000
     assert spark.conf.get(feeds.LEAST_PART) == before
+
+
+def test_a_repeated_epoch_counts_once_and_is_read_once(spark):
+    out = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/out"
+    schema = T.StructType([T.StructField("id", T.LongType())])
+    for epoch, attempt, ids in ((0, "a2", [1, 2]), (0, "a1", [1, 2]), (1, "a2", [3, None]), (2, "a1", []), (10, "a3", [4]), (10, "a4", [4])):
+        spark.createDataFrame([(i,) for i in ids], schema).write.parquet(f"{out}/epoch={epoch}/attempt={attempt}")
+    rows = jobs.read_epochs_or_empty(spark, out, schema)
+    assert sorted(r.id or 0 for r in rows.collect()) == [0, 1, 2, 3, 4]
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and plan.count("Relation") == 1
